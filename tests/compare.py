@@ -10,10 +10,12 @@ import pandas as pd
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
+    if hasattr(v, "asDict"):
+        v = v.asDict(recursive=False)
     if isinstance(v, (list, tuple, np.ndarray)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
@@ -28,14 +30,27 @@ def _norm(v):
         return v
     if isinstance(v, np.generic):
         return v.item()
-    if isinstance(v, float):
-        return round(v, 6)
     return v
 
 
+def _sort_key(row):
+    return tuple(
+        (x is None, str(type(x)), round(x, 3) if isinstance(x, float) else (x if x is not None else 0))
+        for x in row
+    )
+
+
 def rows_of(pdf: pd.DataFrame) -> list[tuple]:
     out = [tuple(_norm(x) for x in row) for row in pdf.itertuples(index=False, name=None)]
-    return sorted(out, key=lambda r: tuple((x is None, str(type(x)), x if x is not None else 0) for x in r))
+    return sorted(out, key=_sort_key)
+
+
+def _same(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, (float, int)):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-6)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_same(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 def spark_rows(df) -> list[tuple]:
@@ -51,4 +66,4 @@ def assert_same(spark_df, con, sql: str) -> None:
     want = duck_rows(con, sql)
     assert len(got) == len(want), (len(got), len(want))
     for i, (a, b) in enumerate(zip(got, want)):
-        assert a == b, (i, a, b)
+        assert _same(a, b), (i, a, b)
