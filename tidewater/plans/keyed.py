@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewater.operators import keyed
-from tidewater.session import use_utc
+from tidewater.session import fresh_dir, use_utc
 from tidewater.sources.tables import water_readings
 
 # Unique readings: rows with a level, one per seq (copies are whole-row equal).
@@ -141,8 +141,11 @@ SELECT id, seq, CAST(n AS BIGINT) AS n, CAST(s AS BIGINT) AS sum_vc FROM p WHERE
 
 
 def key_grouped_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Readings laid out by sensor, each sensor's rows together in arrival order."""
-    return keyed.key_grouped(water_readings(spark, data_dir))
+    """Writes readings so that each sensor's rows sit in one partition file, sorted
+    by arrival, and returns the written table."""
+    out = fresh_dir(spark, "key-grouped")
+    keyed.key_grouped(water_readings(spark, data_dir)).write.parquet(out)
+    return spark.read.parquet(out)
 
 
 KEY_GROUPED_READINGS_SQL = f"""
