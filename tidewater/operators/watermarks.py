@@ -28,7 +28,6 @@ from tidewater.operators.segments import (
     bounded_broadcast,
     plan_segments,
     running_max_before,
-    segment_window,
     unique_by_order,
 )
 
@@ -173,13 +172,15 @@ def timer_firings(df: DataFrame, deadline: int = 5, delay: int = 2) -> DataFrame
     advances = F.col("prev_max").isNull() | (max_now > F.col("prev_max"))
     fires = advances & (max_now - F.lit(delay) > F.lit(deadline))
     u = u.withColumn("_q", F.when(fires, F.col("seq")))
-    ahead = segment_window([], ["seq"]).rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    # A running minimum in descending order: a frame that runs to the end of the
+    # partition would be re-evaluated for every row.
+    ahead = Window.partitionBy(SEGMENT).orderBy(F.col("seq").desc()).rowsBetween(UNBOUNDED, Window.currentRow)
     u = u.withColumn("_next_in", F.min("_q").over(ahead))
     seg_next = u.groupBy(SEGMENT).agg(F.min("_q").alias("_seg_next"))
     after = seg_next.select(
         SEGMENT,
         F.min("_seg_next")
-        .over(Window.orderBy(SEGMENT).rowsBetween(1, Window.unboundedFollowing))
+        .over(Window.orderBy(F.col(SEGMENT).desc()).rowsBetween(UNBOUNDED, -1))
         .alias("_after"),
     )
     after = bounded_broadcast(after, segments.segments + 2)
