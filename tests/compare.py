@@ -5,9 +5,28 @@ from __future__ import annotations
 import datetime as dt
 import math
 
+import os
+
+import duckdb
 import numpy as np
 import pandas as pd
 
+TABLES = (
+    "water_readings relay_readings sensor_lines topic_records text_lines alarm_codes "
+    "operator_notes documents"
+).split()
+
+
+def duck(data_dir: str):
+    """DuckDB connection with a view per table of ``data_dir``."""
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    for t in TABLES:
+        path = os.path.join(data_dir, f"{t}.parquet")
+        if os.path.exists(path):
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    return con
+
 
 def _norm(v):
     if v is None or v is pd.NA or v is pd.NaT:

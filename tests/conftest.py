@@ -1,15 +1,8 @@
 import os
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = (
-    "water_readings relay_readings sensor_lines topic_records text_lines alarm_codes "
-    "operator_notes documents"
-).split()
-
-
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
 
@@ -42,13 +35,3 @@ def sf01() -> str:
 @pytest.fixture(scope="session")
 def odd() -> str:
     return os.path.join(data_root(), "odd")
-
-
-def duck(data_dir: str):
-    con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
-    for t in TABLES:
-        path = os.path.join(data_dir, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con

@@ -1,7 +1,6 @@
 import pytest
 
-from compare import assert_same
-from conftest import duck
+from compare import assert_same, duck
 from tidewater.plans import keyed as plans
 from tidewater.operators.segments import SEGMENT_ROWS_CONF
 

@@ -2,8 +2,7 @@ import math
 
 import pytest
 
-from compare import assert_same
-from conftest import duck
+from compare import assert_same, duck
 from tidewater.operators.segments import SEGMENT_ROWS_CONF
 from tidewater.plans import windows as plans
 

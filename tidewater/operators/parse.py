@@ -74,7 +74,7 @@ JSON_ENVELOPE = r"(?s)^[ \t\r\n]*\{.*\}[ \t\r\n]*\z"
 
 
 def _member_type(v: Column, name: str) -> Column:
-    return F.schema_of_variant(F.try_variant_get(v, f"$.{name}"))
+    return F.schema_of_variant(F.try_variant_get(v, f"$.{name}", "variant"))
 
 
 def json_reading(value: Column) -> Column:
