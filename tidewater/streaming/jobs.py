@@ -165,22 +165,27 @@ def native_sessions(readings: DataFrame, gap: str = "3 seconds", delay: str = "3
     )
 
 
-def live_proc_windows(readings: DataFrame, size: str = "10 seconds") -> DataFrame:
+def live_proc_windows(readings: DataFrame, size: str = "10 seconds", keep: str = "30 seconds") -> DataFrame:
     """Readings per key in windows of wall-clock processing time (the micro-batch
-    clock), as an update-mode aggregate."""
+    clock), as an update-mode aggregate. Windows older than ``keep`` behind the
+    clock leave the state."""
     return (
         readings.where(F.col("vc").isNotNull())
         .withColumn("processed_at", F.current_timestamp())
+        .withWatermark("processed_at", keep)
         .groupBy("id", F.window("processed_at", size).alias("w"))
         .agg(F.count(F.lit(1)).alias("n"))
         .select("id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "n")
     )
 
 
-def words_per_window(lines: DataFrame, time_col: str = "arrived_at", size: str = "1 minute") -> DataFrame:
-    """Word counts per tumbling window of arrival time (update mode)."""
+def words_per_window(
+    lines: DataFrame, time_col: str = "arrived_at", size: str = "1 minute", keep: str = "10 minutes"
+) -> DataFrame:
+    """Word counts per tumbling window of arrival time (update mode). Windows more
+    than ``keep`` behind the latest arrival leave the state."""
     return (
-        words(lines, "line", keep=(time_col,))
+        words(lines.withWatermark(time_col, keep), "line", keep=(time_col,))
         .groupBy(F.window(time_col, size).alias("w"), "word")
         .agg(F.count(F.lit(1)).alias("n"))
         .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "word", "n")
