@@ -27,3 +27,13 @@ def test_keyed_matches_reference(spark, sf001, name, sql, segment_rows):
         assert_same(getattr(plans, name)(spark, sf001), duck(sf001), sql)
     finally:
         spark.conf.unset(SEGMENT_ROWS_CONF)
+
+
+@pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
+def test_odd_tables_match_reference(spark, odd, name, sql):
+    """Nulls, repeated rows and repeated keys, with many segments per key."""
+    spark.conf.set(SEGMENT_ROWS_CONF, "300")
+    try:
+        assert_same(getattr(plans, name)(spark, odd), duck(odd), sql)
+    finally:
+        spark.conf.unset(SEGMENT_ROWS_CONF)

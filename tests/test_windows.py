@@ -56,3 +56,13 @@ def test_distinct_sensors_within_five_percent(spark, sf01):
     for hour, d in exact:
         est = got[hour.replace(tzinfo=None)]
         assert abs(est - d) <= 0.05 * d, (hour, est, d)
+
+
+@pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
+def test_odd_tables_match_reference(spark, odd, name, sql):
+    """Nulls, repeated rows and repeated keys, with many segments per key."""
+    spark.conf.set(SEGMENT_ROWS_CONF, "300")
+    try:
+        assert_same(getattr(plans, name)(spark, odd), duck(odd), sql)
+    finally:
+        spark.conf.unset(SEGMENT_ROWS_CONF)
