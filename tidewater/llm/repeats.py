@@ -83,7 +83,7 @@ def _packed(place: int, ids, keys, owner, start, size, marks=None) -> tuple:
     empty = (b"", b"", b"")
     return (
         place, ids[docs].tobytes(), keys[docs].tobytes(), counts.astype(np.int32).tobytes(),
-        *([x.tobytes() for x in marks] if marks else empty), start.astype(np.int32).tobytes(), size.astype(np.int32).tobytes(),
+        *([x.tobytes() for x in marks] if marks else empty), start.astype(np.int32).tobytes(), size.astype(np.uint16).tobytes(),
     )
 
 
@@ -157,7 +157,7 @@ def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in batch.to_pylist():
             counts = np.frombuffer(row["counts"], np.int32)
             ids, keys = (np.repeat(np.frombuffer(row[k], np.int64), counts) for k in ("ids", "keys"))
-            start, size = np.frombuffer(row["start"], np.int32), np.frombuffer(row["size"], np.int32)
+            start, size = np.frombuffer(row["start"], np.int32), np.frombuffer(row["size"], np.uint16).astype(np.int32)
             if not row["whole"]:
                 yield from _span_rows(row["place"], ids, keys, start, start + size, np.zeros(len(ids), bool))
                 continue
@@ -252,7 +252,7 @@ def with_repeats(docs: DataFrame, length: int = MIN_BYTES) -> DataFrame:
     id_ = F.coalesce(F.col("doc_id").cast("long"), F.lit(int(NO_ID)))
     keyed = docs.select(id_.alias("id"), F.xxhash64("text").alias("text_key"), F.col("doc_id").cast("long"), F.col("text").cast("string"))
     places = tables.partitions(docs.sparkSession)
-    settled = (
+    settled = tables.checkpointed(
         keyed.select("id", "text_key", "text").mapInArrow(_marker(length, places), _MARKS)
         .repartition(places, "place").mapInArrow(_settle, _SPANS)
     )
