@@ -250,10 +250,10 @@ def with_repeats(docs: DataFrame, length: int = MIN_BYTES) -> DataFrame:
     start in a document with a smaller doc_id. The spans may overlap.
     """
     id_ = F.coalesce(F.col("doc_id").cast("long"), F.lit(int(NO_ID)))
-    keyed = docs.select(id_.alias("id"), F.xxhash64("text").alias("text_key"), F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    keyed = docs.select(id_.alias("id"), F.xxhash64("text").alias("text_key"), F.col("text").cast("string"))
     places = tables.partitions(docs.sparkSession)
     settled = tables.checkpointed(
-        keyed.select("id", "text_key", "text").mapInArrow(_marker(length, places), _MARKS)
+        keyed.mapInArrow(_marker(length, places), _MARKS)
         .repartition(places, "place").mapInArrow(_settle, _SPANS)
     )
     opened = settled.where(F.length("open") > 0).groupBy("id", "text_key").agg(F.collect_list(F.struct("place", "open")).alias("opened"))
@@ -263,7 +263,8 @@ def with_repeats(docs: DataFrame, length: int = MIN_BYTES) -> DataFrame:
         .repartition(places, "place").mapInArrow(_comparer(length), _SPANS)
     )
     spans = settled.where(F.length("spans") > 0).union(compared).groupBy("id", "text_key").agg(F.collect_list("spans").alias("spans"))
-    return keyed.join(spans, ["id", "text_key"], "left").select("doc_id", "text", "spans")
+    # Both joins read the same columns, so the texts are shuffled once.
+    return keyed.join(spans, ["id", "text_key"], "left").select(F.nullif("id", F.lit(int(NO_ID))).alias("doc_id"), "text", "spans")
 
 
 def repeated_bytes(docs: DataFrame, length: int = MIN_BYTES) -> DataFrame:
