@@ -31,8 +31,12 @@ from tidewater.llm.suffixes import GAP, seen_before
 MIN_BYTES = 50
 ANCHOR_BYTES = 16
 NO_ID = np.iinfo(np.int64).max
+SLICE_BYTES = 2 << 20
 
-_MARKS = "place int, ids binary, keys binary, counts binary, whole binary, left binary, right binary, start binary, size binary"
+#: Stretches of a place are compared in so many parts, to bound the memory of a task.
+PARTS = 32
+
+_MARKS = "place int, ids binary, keys binary, counts binary, whole binary, left binary, right binary, part binary, start binary, size binary"
 _SPANS = "place int, id long, text_key long, spans binary, open binary"
 
 
@@ -80,7 +84,7 @@ def _stretches(data: np.ndarray, bounds: np.ndarray, length: int) -> dict[str, n
 
 def _packed(place: int, ids, keys, owner, start, size, marks=None) -> tuple:
     docs, counts = np.unique(owner, return_counts=True)
-    empty = (b"", b"", b"")
+    empty = (b"", b"", b"", b"")
     return (
         place, ids[docs].tobytes(), keys[docs].tobytes(), counts.astype(np.int32).tobytes(),
         *([x.tobytes() for x in marks] if marks else empty), start.astype(np.int32).tobytes(), size.astype(np.uint16).tobytes(),
@@ -91,7 +95,7 @@ def _marker(length: int, places: int):
     names = [x.split()[0] for x in _MARKS.split(", ")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in utf8.slices(batches, "text"):
+        for batch in utf8.slices(batches, "text", SLICE_BYTES):
             data, bounds = utf8.text_bytes(batch.column("text"))
             s = _stretches(data, bounds, length)
             if not s:
@@ -112,7 +116,7 @@ def _marker(length: int, places: int):
             cuts = np.searchsorted(np.sort(place), np.arange(places + 1))
             for p in np.flatnonzero(np.diff(cuts)):
                 part = left[cuts[p] : cuts[p + 1]]
-                marks = (s["whole"][part], s["left"][part], s["right"][part])
+                marks = (s["whole"][part], s["left"][part], s["right"][part], (s["anchor"][part] >> np.uint64(40)).astype(np.uint8) % PARTS)
                 rows.append(_packed(int(p), ids, keys, s["owner"][part], start[part], size[part], marks))
             yield pa.record_batch([pa.array(x, pa.int32() if k == 0 else pa.binary()) for k, x in enumerate(zip(*rows))], names)
 
@@ -162,7 +166,8 @@ def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield from _span_rows(row["place"], ids, keys, start, start + size, np.zeros(len(ids), bool))
                 continue
             marks = {k: np.frombuffer(row[k], t) for k, t in (("whole", np.uint64), ("left", np.uint32), ("right", np.uint32))}
-            for k, v in (marks | {"id": ids, "key": keys, "start": start, "size": size, "place": np.full(len(ids), row["place"])}).items():
+            place = row["place"] * PARTS + np.frombuffer(row["part"], np.uint8).astype(np.int64)
+            for k, v in (marks | {"id": ids, "key": keys, "start": start, "size": size, "place": place}).items():
                 parts[k].append(v)
     if not parts["id"]:
         return
@@ -175,14 +180,16 @@ def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rest = np.flatnonzero(~settled)
     is_open = np.zeros(len(order), dtype=bool)
     is_open[rest] = _shared(x["left"][rest], x["whole"][rest], x["id"][rest]) | _shared(x["right"][rest], x["whole"][rest], x["id"][rest])
-    for place in np.unique(x["place"]):
-        some = np.flatnonzero((settled | is_open) & (x["place"] == place))
-        yield from _span_rows(int(place), *(x[k][some] for k in ("id", "key", "start")), x["start"][some] + x["size"][some], is_open[some])
+    some = np.flatnonzero(is_open)
+    some = some[np.argsort(x["place"][some], kind="stable")]
+    for part in [np.flatnonzero(settled), *np.split(some, np.flatnonzero(np.diff(x["place"][some])) + 1)]:
+        if len(part):
+            yield from _span_rows(int(x["place"][part[0]]), *(x[k][part] for k in ("id", "key", "start")), x["start"][part] + x["size"][part], is_open[part])
 
 
 def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The bytes of open stretches."""
-    for batch in utf8.slices(batches, "text"):
+    for batch in utf8.slices(batches, "text", SLICE_BYTES):
         texts = batch.column("text").cast(pa.binary())
         rows = []
         for i, opened in enumerate(batch.column("opened").to_pylist()):
@@ -200,14 +207,17 @@ def _comparer(length: int):
         rows = pa.Table.from_batches([b for b in batches if b.num_rows] or [], _comparer_schema)
         if not rows.num_rows:
             return
-        ids, keys, start = (rows.column(k).to_numpy() for k in ("id", "text_key", "start"))
-        parts = rows.column("part").to_pylist()
-        data = np.frombuffer(bytes([GAP]).join(parts) + bytes([GAP]), np.uint8)
-        bounds = np.append(0, np.cumsum([len(x) + 1 for x in parts]))
-        found = seen_before(data, bounds, ids, length)
-        owner = np.searchsorted(bounds, found, side="right") - 1
-        begin = found - bounds[owner] + start[owner]
-        yield from _span_rows(0, ids[owner], keys[owner], begin, begin + length, np.zeros(len(found), bool))
+        rows = rows.sort_by("place").combine_chunks()
+        for of_place in np.split(np.arange(rows.num_rows), np.flatnonzero(np.diff(rows.column("place").to_numpy())) + 1):
+            some = rows.slice(of_place[0], len(of_place))
+            ids, keys, start = (some.column(k).to_numpy() for k in ("id", "text_key", "start"))
+            parts = some.column("part").to_pylist()
+            data = np.frombuffer(bytes([GAP]).join(parts) + bytes([GAP]), np.uint8)
+            bounds = np.append(0, np.cumsum([len(x) + 1 for x in parts]))
+            found = seen_before(data, bounds, ids, length)
+            owner = np.searchsorted(bounds, found, side="right") - 1
+            begin = found - bounds[owner] + start[owner]
+            yield from _span_rows(0, ids[owner], keys[owner], begin, begin + length, np.zeros(len(found), bool))
 
     return run
 
@@ -228,7 +238,7 @@ def _covered(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 def _report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in utf8.slices(batches, "text"):
+    for batch in utf8.slices(batches, "text", SLICE_BYTES):
         data, bounds, gone = _covered(batch)
         before = np.append(0, np.cumsum(gone))
         heads = gone & ~np.append(False, gone[:-1])
