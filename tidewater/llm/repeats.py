@@ -77,20 +77,29 @@ def _stretches(data: np.ndarray, bounds: np.ndarray, length: int) -> dict[str, n
         "begin": begin,
         "end": end,
         "anchor": short[at],
-        "whole": spans.of(begin, end),
-        **{k: (v >> np.uint64(32)).astype(np.uint32) for k, v in side.items()},
+        **{k: (v >> np.uint64(32)).astype(np.uint32) for k, v in (side | {"whole": spans.of(begin, end)}).items()},
     }
 
 
-def _packed(place: int, ids, keys, owner, start, size, marks=None) -> tuple:
+def _size_type(length: int) -> np.dtype:
+    """The smallest type that holds the size of any stretch."""
+    return np.min_scalar_type(2 * length)
+
+
+def _packed(length: int, place: int, ids, keys, owner, start, size, marks=None) -> tuple:
     docs, counts = np.unique(owner, return_counts=True)
     empty = (b"", b"", b"", b"")
     return (
         place, ids[docs].tobytes(), keys[docs].tobytes(), counts.astype(np.int32).tobytes(),
-        *([x.tobytes() for x in marks] if marks else empty), start.astype(np.int32).tobytes(), size.astype(np.uint16).tobytes(),
+        *([x.tobytes() for x in marks] if marks else empty), start.astype(np.int32).tobytes(), size.astype(_size_type(length)).tobytes(),
     )
 
 
+def _identity(whole: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """One 64-bit value for a stretch's bytes. Of its three marks at most one side is missing."""
+    return utf8.mix(((whole.astype(np.uint64) << np.uint64(32)) | left) ^ utf8.mix(right.astype(np.uint64)))
+
+
 def _marker(length: int, places: int):
     names = [x.split()[0] for x in _MARKS.split(", ")]
 
@@ -101,15 +110,16 @@ def _marker(length: int, places: int):
             if not s:
                 continue
             ids, keys = batch.column("id").to_numpy(), batch.column("text_key").to_numpy()
-            order = np.lexsort((ids[s["owner"]], s["whole"]))
-            groups = np.flatnonzero(np.append(True, np.diff(s["whole"][order]) != 0))
+            whole = _identity(s["whole"], s["left"], s["right"])
+            order = np.lexsort((ids[s["owner"]], whole))
+            groups = np.flatnonzero(np.append(True, np.diff(whole[order]) != 0))
             first = np.repeat(ids[s["owner"][order]][groups], np.diff(np.append(groups, len(order))))
             settled = np.zeros(len(order), dtype=bool)
             settled[order] = ids[s["owner"][order]] > first
             start, size = s["begin"] - bounds[s["owner"]], s["end"] - s["begin"]
             rows = []
             if settled.any():
-                rows.append(_packed(int(keys[0] % places), ids, keys, s["owner"][settled], start[settled], size[settled]))
+                rows.append(_packed(length, int(keys[0] % places), ids, keys, s["owner"][settled], start[settled], size[settled]))
             left = np.flatnonzero(~settled)
             place = (s["anchor"][left] % np.uint64(places)).astype(np.int64)
             left = left[np.argsort(place, kind="stable")]
@@ -117,7 +127,7 @@ def _marker(length: int, places: int):
             for p in np.flatnonzero(np.diff(cuts)):
                 part = left[cuts[p] : cuts[p + 1]]
                 marks = (s["whole"][part], s["left"][part], s["right"][part], (s["anchor"][part] >> np.uint64(40)).astype(np.uint8) % PARTS)
-                rows.append(_packed(int(p), ids, keys, s["owner"][part], start[part], size[part], marks))
+                rows.append(_packed(length, int(p), ids, keys, s["owner"][part], start[part], size[part], marks))
             yield pa.record_batch([pa.array(x, pa.int32() if k == 0 else pa.binary()) for k, x in enumerate(zip(*rows))], names)
 
     return run
@@ -154,18 +164,23 @@ def _shared(mark: np.ndarray, whole: np.ndarray, ids: np.ndarray) -> np.ndarray:
     return out & (mark != 0)
 
 
-def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Stretches held whole by an earlier document, and those that need a closer look."""
+def _settler(length: int):
+    """Finds stretches held whole by an earlier document, and those that need a closer look."""
+    return lambda batches: _settle(batches, _size_type(length))
+
+
+def _settle(batches: Iterator[pa.RecordBatch], size_type: np.dtype) -> Iterator[pa.RecordBatch]:
     parts: dict[str, list[np.ndarray]] = {k: [] for k in ("place", "id", "key", "whole", "left", "right", "start", "size")}
     for batch in batches:
         for row in batch.to_pylist():
             counts = np.frombuffer(row["counts"], np.int32)
             ids, keys = (np.repeat(np.frombuffer(row[k], np.int64), counts) for k in ("ids", "keys"))
-            start, size = np.frombuffer(row["start"], np.int32), np.frombuffer(row["size"], np.uint16).astype(np.int32)
+            start, size = np.frombuffer(row["start"], np.int32), np.frombuffer(row["size"], size_type).astype(np.int32)
             if not row["whole"]:
                 yield from _span_rows(row["place"], ids, keys, start, start + size, np.zeros(len(ids), bool))
                 continue
-            marks = {k: np.frombuffer(row[k], t) for k, t in (("whole", np.uint64), ("left", np.uint32), ("right", np.uint32))}
+            marks = {k: np.frombuffer(row[k], t) for k, t in (("whole", np.uint32), ("left", np.uint32), ("right", np.uint32))}
+            marks["whole"] = _identity(**marks)
             place = row["place"] * PARTS + np.frombuffer(row["part"], np.uint8).astype(np.int64)
             for k, v in (marks | {"id": ids, "key": keys, "start": start, "size": size, "place": place}).items():
                 parts[k].append(v)
@@ -264,7 +279,7 @@ def with_repeats(docs: DataFrame, length: int = MIN_BYTES) -> DataFrame:
     places = tables.partitions(docs.sparkSession)
     settled = tables.checkpointed(
         keyed.mapInArrow(_marker(length, places), _MARKS)
-        .repartition(places, "place").mapInArrow(_settle, _SPANS)
+        .repartition(places, "place").mapInArrow(_settler(length), _SPANS)
     )
     opened = settled.where(F.length("open") > 0).groupBy("id", "text_key").agg(F.collect_list(F.struct("place", "open")).alias("opened"))
     compared = (

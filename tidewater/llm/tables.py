@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidewater.session import shared_dir
 
@@ -28,3 +29,8 @@ def checkpointed(df: DataFrame) -> DataFrame:
 def partitions(spark: SparkSession) -> int:
     """The session's number of shuffle partitions, the knob that follows the size of the data."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def words(text: str | Column) -> Column:
+    """The words of a text, cut at ASCII white space; none if it is null."""
+    return F.array_remove(F.split(F.coalesce(text, F.lit("")), "[\\x20\\x09-\\x0D]+"), "")
