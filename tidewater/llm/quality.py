@@ -7,19 +7,21 @@ policy or asking what a rule contributes needs the bits alone and never the text
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm import tables
 
 #: Each rule's failure condition over the measurements. A rule's bit is its place here; add new ones at the end.
-RULES = {
-    "few_words": "n_words < 50",
-    "repeated_windows": "100 * n_repeat_words > 50 * n_words",
-    "many_symbols": "10 * n_symbols > n_words",
-    "repeated_lines": "10 * n_dup_lines > 3 * n_lines",
-    "odd_word_length": "word_chars < 2 * n_words or word_chars > 12 * n_words",
-    "shouting": "2 * n_capitals > word_chars",
+RULES: dict[str, Callable[[Column], Column]] = {
+    "few_words": lambda m: m["n_words"] < 50,
+    "repeated_windows": lambda m: 100 * m["n_repeat_words"] > 50 * m["n_words"],
+    "many_symbols": lambda m: 10 * m["n_symbols"] > m["n_words"],
+    "repeated_lines": lambda m: 10 * m["n_dup_lines"] > 3 * m["n_lines"],
+    "odd_word_length": lambda m: (m["word_chars"] < 2 * m["n_words"]) | (m["word_chars"] > 12 * m["n_words"]),
+    "shouting": lambda m: 2 * m["n_capitals"] > m["word_chars"],
 }
 
 #: Versioned policies: the rules whose failure rejects a document.
@@ -36,21 +38,43 @@ def mask(policy: str) -> int:
     return sum(1 << list(RULES).index(rule) for rule in POLICIES[policy])
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, also where it stands inside a lambda or a filter."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def _removed(text: Column, pattern: str) -> Column:
-    return F.length(text) - F.length(F.regexp_replace(text, pattern, ""))
+    return (F.length(text) - F.length(F.regexp_replace(text, pattern, ""))).cast("long")
 
 
-def _repeat_words(words: Column, hashes: Column) -> Column:
-    """How many words stand in windows whose hash occurs more than once."""
-    placed = F.array_sort(F.transform(hashes, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
+def _repeat_words(words: Column) -> Column:
+    """How many words stand in windows that occur more than once."""
+    last = F.size(words) - WINDOW_WORDS
+    starts = F.when(last >= 0, F.sequence(F.lit(0), last)).otherwise(F.array().cast("array<int>"))
+    hashes = F.transform(starts, lambda i: F.xxhash64(*(F.get(words, i + k) for k in range(WINDOW_WORDS))))
 
     def inside(s: Column) -> Column:
         same = F.filter(s, lambda x, k: (F.get(s, k - 1)["h"] == x["h"]) | F.coalesce(F.get(s, k + 1)["h"] == x["h"], F.lit(False)))
         return F.size(F.array_distinct(F.flatten(F.transform(same, lambda x: F.sequence(x["i"], x["i"] + WINDOW_WORDS - 1)))))
 
-    # The sorted array is bound to a variable, so it is made once for each text.
-    counted = F.get(F.transform(F.array(placed), inside), F.lit(0))
-    return F.when(F.size(F.array_distinct(hashes)) == F.size(hashes), 0).otherwise(counted)
+    def count(h: Column) -> Column:
+        placed = F.sort_array(F.transform(h, lambda x, i: F.struct(x.alias("h"), i.alias("i"))))
+        return F.when(F.size(F.array_distinct(h)) == F.size(h), 0).otherwise(_with(placed, inside))
+
+    return _with(hashes, count)
+
+
+def _measures(text: Column) -> Column:
+    lines = F.filter(F.split(text, "\n"), lambda x: x.rlike("[^\\x20\\x09-\\x0D]"))
+    return _with(tables.words(text), lambda words: _with(lines, lambda rows: F.struct(
+        F.size(words).cast("long").alias("n_words"),
+        F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
+        _removed(text, "[#*$%&|<>]").alias("n_symbols"),
+        _removed(text, "[A-Z]").alias("n_capitals"),
+        F.size(rows).cast("long").alias("n_lines"),
+        (F.size(rows) - F.size(F.array_distinct(rows))).cast("long").alias("n_dup_lines"),
+        _repeat_words(words).cast("long").alias("n_repeat_words"),
+    )))
 
 
 def ledger(docs: DataFrame) -> DataFrame:
@@ -58,32 +82,15 @@ def ledger(docs: DataFrame) -> DataFrame:
 
     A null text measures as an empty one.
     """
-    text = F.coalesce(F.col("text"), F.lit(""))
-    lines = F.filter(F.split(text, "\n"), lambda x: x.rlike("[^\\x20\\x09-\\x0D]"))
-    split = docs.withColumn("words_", tables.words("text")).withColumn("lines_", lines)
-    words = F.col("words_")
-    windows = F.transform(
-        F.when(F.size(words) >= WINDOW_WORDS, F.sequence(F.lit(0), F.size(words) - WINDOW_WORDS)).otherwise(F.array().cast("array<int>")),
-        lambda i: F.xxhash64(*(F.get(words, i + k) for k in range(WINDOW_WORDS))),
-    )
-    hashed = split.withColumn("windows_", windows)
-    measures = F.struct(
-        F.size(words).cast("long").alias("n_words"),
-        F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
-        _removed(text, "[#*$%&|<>]").cast("long").alias("n_symbols"),
-        _removed(text, "[A-Z]").cast("long").alias("n_capitals"),
-        F.size("lines_").cast("long").alias("n_lines"),
-        (F.size("lines_") - F.size(F.array_distinct("lines_"))).cast("long").alias("n_dup_lines"),
-        _repeat_words(words, F.col("windows_")).cast("long").alias("n_repeat_words"),
-    )
-    names = ("n_words", "word_chars", "n_symbols", "n_capitals", "n_lines", "n_dup_lines", "n_repeat_words")
-    measured = hashed.withColumn("ledger", measures)
-    bits = "0L"
-    for i, condition in enumerate(RULES.values()):
-        for name in names:
-            condition = " ".join(f"ledger.{name}" if word == name else word for word in condition.split())
-        bits += f" | if({condition}, {1 << i}L, 0L)"
-    return measured.withColumn("ledger", F.col("ledger").withField("failures", F.expr(bits))).drop("words_", "lines_", "windows_")
+
+    def entry(m: Column) -> Column:
+        bits = F.lit(0).cast("long")
+        for i, fails in enumerate(RULES.values()):
+            bits = bits.bitwiseOR(F.when(fails(m), 1 << i).otherwise(0).cast("long"))
+        names = ("n_words", "word_chars", "n_symbols", "n_capitals", "n_lines", "n_dup_lines", "n_repeat_words")
+        return F.struct(*(m[x].alias(x) for x in names), bits.alias("failures"))
+
+    return docs.withColumn("ledger", _with(_measures(F.coalesce(F.col("text"), F.lit(""))), entry))
 
 
 def passes(failures: str | Column, policy: str) -> Column:
