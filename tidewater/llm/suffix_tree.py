@@ -14,6 +14,7 @@ few; every task gets their counts, so no task has to collect their occurrences.
 from __future__ import annotations
 
 import uuid
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,10 +24,10 @@ from pyspark.sql import functions as F
 
 from tidewater.llm import tables, utf8
 
-DEPTH = 4
+DEPTH = 5
 #: A context must make up this share of all training bytes to be remembered.
-LEAST_SHARE = 1e-4
-LEAST_DIVERGENCE = 0.02
+LEAST_SHARE = 2e-5
+LEAST_DIVERGENCE = 0.005
 #: Words of at least this share of all tokens are handed to every task with their counts.
 COMMON_SHARE = 1e-4
 HELD_OUT = "pmod(crc32(cast(cast(doc_id as string) as binary)), 7) = 2"
@@ -60,6 +61,27 @@ def _add_up(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarra
     return key[heads], np.add.reduceat(count, heads) if len(key) else count
 
 
+def _tally(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    keys = np.sort(keys)
+    heads = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else np.zeros(0, np.int64)
+    return keys[heads], np.diff(np.append(heads, len(keys)))
+
+
+def histories(data: np.ndarray) -> np.ndarray:
+    """Each byte with the DEPTH bytes before it as one number, the byte itself last.
+
+    What stands before the end mark of the text before is left out, as zeros.
+    """
+    stream = np.append(np.uint8(_END), np.maximum(data, 1)).astype(np.uint64)
+    code = stream.copy()
+    for back in range(1, DEPTH + 1):
+        code[back:] |= stream[:-back] << np.uint64(8 * back)
+    place = np.arange(len(stream))
+    last_end = np.append(0, np.maximum.accumulate(np.where(stream == _END, place, 0))[:-1])
+    length = np.minimum(place - last_end + 1, DEPTH + 1).astype(np.uint64)
+    return (code & ((np.uint64(1) << (length * np.uint64(8))) - np.uint64(1)))[1:]
+
+
 def _counter(places: int):
     """Counts words (kind 0) and byte strings of 1 to DEPTH + 1 bytes (kind: their length)."""
 
@@ -76,30 +98,21 @@ def _counter(places: int):
         })
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        strings = {n: ([], []) for n in range(1, DEPTH + 2)}
+        longest = [], []
         for batch in utf8.slices(batches, "text"):
             data, bounds = plain(batch.column("text"))
             words, _ = tokens(data, bounds)
-            keys, counts = np.unique(np.append(words, np.full(batch.num_rows, _END_WORD)), return_counts=True)
-            yield rows(0, keys, counts.astype(np.int64))
-            data = np.append(np.uint8(_END), data).astype(np.uint64)
-            code = np.zeros(len(data), dtype=np.uint64)
-            last_end = np.maximum.accumulate(np.where(data == _END, np.arange(len(data)), 0))
-            last_end = np.append(0, last_end[:-1])
+            yield rows(0, *_tally(np.append(words, np.full(batch.num_rows, _END_WORD))))
+            keys, counts = _tally(histories(data))
+            longest[0].append(keys)
+            longest[1].append(counts)
+            if len(longest[0]) > 8:
+                longest = tuple([x] for x in _add_up(*longest))
+        if longest[0]:
+            keys, counts = _add_up(*longest)
             for n in range(1, DEPTH + 2):
-                # A string ends at each place; an end mark may only be its first or last byte.
-                code[n - 1 :] |= data[: len(data) - n + 1] << np.uint64(8 * (n - 1))
-                usable = last_end <= np.arange(len(data)) - n + 1 if n > 1 else np.ones(len(data), bool)
-                usable[: max(n - 1, 1)] = False
-                found = np.unique(code[usable], return_counts=True)
-                strings[n][0].append(found[0])
-                strings[n][1].append(found[1])
-                if len(strings[n][0]) > 16:
-                    merged = _add_up(*strings[n])
-                    strings[n] = [merged[0]], [merged[1]]
-        for n, (keys, counts) in strings.items():
-            if keys:
-                yield rows(n, *_add_up(keys, counts))
+                reach = (keys >> np.uint64(8 * (n - 1))) != 0
+                yield rows(n, *_add_up([keys[reach] & np.uint64((1 << 8 * n) - 1)], [counts[reach]]))
 
     return run
 
@@ -158,15 +171,17 @@ class SuffixTree:
                 known[context] = smooth
         states = sorted({c[:i] for c in known for i in range(len(c) + 1)}, key=lambda c: (len(c), c))
         index = {c: i for i, c in enumerate(states)}
+        children = defaultdict(list)
+        for context in states[1:]:
+            children[context[:-1]].append((context[-1], index[context]))
         self.after = np.zeros((len(states), 256), dtype=np.int32)
         self.logs = np.empty((len(states), 256), dtype=np.float32)
         for i, context in enumerate(states):
             if i:
                 self.after[i] = self.after[index[self._suffix(context, index)]]
             self.logs[i] = np.log10(known[context if context in known else self._suffix(context, known)])
-            for byte in range(256):
-                if (longer := context + bytes([byte])) in index:
-                    self.after[i, byte] = index[longer]
+            for byte, longer in children[context]:
+                self.after[i, byte] = longer
 
     @staticmethod
     def _suffix(context: bytes, among: dict) -> bytes:
