@@ -46,7 +46,7 @@ _EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "m
 _CLOSED_BY_BLOCK = {"p", "li", "dt", "dd"}
 ARTICLE = {"article", "main"}
 
-#: The least and the most that a tag takes from the score; a word adds 1.
+#: The least and the most that a tag takes from the score; a word adds 1. Tags not learned take the least.
 LEAST, MOST = 0.01, 5.0
 
 
@@ -113,7 +113,7 @@ def extract(html: str | None, weights: dict[str, float]) -> str:
             close()
         elif value == "br":
             pending.append(" ")
-        penalty += weights.get(value, MOST / 2)
+        penalty += weights.get(value, LEAST)
     close()
     best, best_from, best_to, total, start = 0.0, 0, 0, 0.0, 0
     for i, (cost, words) in enumerate(scores):
