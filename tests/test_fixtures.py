@@ -165,6 +165,9 @@ def test_line_parsing(spark, line, outcome, parsed):
         ('{"id":"s1","ts":1', False),
         ("s1 1 10", False),
         ('{"id":"s1","ts":1,"vc":1} trailing', False),
+        ('{"id":"s1","ts":1,"vc":1} {"id":"s2","ts":2,"vc":2}', False),
+        ('{"id":"s1","ts":1,"vc":1} }', False),
+        ('{"id":"s1","ts":1,"vc":1}, garbage {}', False),
         (None, False),
     ],
 )

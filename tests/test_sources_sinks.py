@@ -26,19 +26,19 @@ def test_jdbc_sink_retries_a_failed_batch(spark):
 
     def flaky(batch):
         calls.append(batch.count())
-        if len(calls) < 3:
+        if len(calls) < 4:
             raise RuntimeError("connection refused")  # a made-up failure for the test
 
-    with_retries(flaky, attempts=3, wait_s=0)(spark.range(5).withColumn("id", F.col("id")), 0)
-    assert calls == [5, 5, 5]
+    with_retries(flaky, retries=3, wait_s=0)(spark.range(5).withColumn("id", F.col("id")), 0)
+    assert calls == [5, 5, 5, 5]
 
 
-def test_jdbc_sink_gives_up_after_attempts(spark):
+def test_jdbc_sink_gives_up_after_retries(spark):
     def broken(batch):
         raise RuntimeError("down")  # a made-up failure for the test
 
     try:
-        with_retries(broken, attempts=3, wait_s=0)(spark.range(1), 0)
+        with_retries(broken, retries=3, wait_s=0)(spark.range(1), 0)
     except RuntimeError:
         return
     raise AssertionError("the failure was not raised")

@@ -70,9 +70,6 @@ def validation_report(df: DataFrame, line: str = "line") -> DataFrame:
 
 # JSON readings -------------------------------------------------------------
 
-JSON_ENVELOPE = r"(?s)^[ \t\r\n]*\{.*\}[ \t\r\n]*\z"
-
-
 def _member_type(v: Column, name: str) -> Column:
     return F.schema_of_variant(F.try_variant_get(v, f"$.{name}", "variant"))
 
@@ -82,10 +79,14 @@ def json_reading(value: Column) -> Column:
     exactly one object whose ``id`` is a string, ``ts`` a 64-bit JSON integer and
     ``vc`` a 32-bit JSON integer (no quotes, fraction or exponent). Member order,
     white space and extra members do not matter."""
-    v = F.try_parse_json(value)
+    # The parser stops after the first value. Followed by the text's own hash in an
+    # array, a text that is anything but one value no longer yields that hash.
+    mark = F.md5(value.cast("binary"))
+    pair = F.try_parse_json(F.concat(F.lit("["), value, F.lit(',"'), mark, F.lit('"]')))
+    v = F.try_variant_get(pair, "$[0]", "variant")
     ok = (
-        value.rlike(JSON_ENVELOPE)
-        & v.isNotNull()
+        (F.try_variant_get(pair, "$[1]", "string") == mark)
+        & F.try_variant_get(pair, "$[2]", "variant").isNull()
         & F.schema_of_variant(v).startswith("OBJECT")
         & (_member_type(v, "id") == F.lit("STRING"))
         & (_member_type(v, "ts") == F.lit("BIGINT"))

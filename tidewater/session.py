@@ -29,14 +29,17 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and intermediate tables.
 
     Taken from ``spark.checkpoint.dir`` (or the context's checkpoint folder). Only
-    when neither is set, as in a local session, a private temporary folder is
-    created and registered as the checkpoint folder.
+    when neither is set and the session is local, a private temporary folder is
+    created and registered as the checkpoint folder; executors of a cluster would not
+    share it, so there it is an error.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         path = jdir.get() if jdir.isDefined() else None
     if not path:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         path = tempfile.mkdtemp(prefix="tidewater-")
         spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")

@@ -26,16 +26,16 @@ def jdbc_append(url: str, table: str, properties: dict, batch_rows: int = 100) -
     return write
 
 
-def with_retries(write: Callable[[DataFrame], None], attempts: int = 3, wait_s: float = 1.0):
-    """``foreachBatch`` sink calling ``write`` up to ``attempts`` times per batch."""
+def with_retries(write: Callable[[DataFrame], None], retries: int = 3, wait_s: float = 1.0):
+    """``foreachBatch`` sink calling ``write`` once per batch and again after a failure, up to ``retries`` times."""
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        for attempt in range(1, attempts + 1):
+        for attempt in range(retries + 1):
             try:
                 write(batch)
                 return
             except Exception:
-                if attempt == attempts:
+                if attempt == retries:
                     raise
                 time.sleep(wait_s)
 

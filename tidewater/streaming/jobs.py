@@ -179,19 +179,33 @@ def live_proc_windows(readings: DataFrame, size: str = "10 seconds", keep: str =
     )
 
 
-def words_per_window(
-    lines: DataFrame, time_col: str = "arrived_at", size: str = "1 minute", keep: str = "10 minutes"
-) -> DataFrame:
-    """Word counts per tumbling window of arrival time (update mode). Windows more
-    than ``keep`` behind the latest arrival leave the state."""
+def words_per_window(lines: DataFrame, time_col: str = "arrived_at", size: str = "1 minute") -> DataFrame:
+    """Word counts per tumbling window of arrival time."""
     return (
-        words(lines.withWatermark(time_col, keep), "line", keep=(time_col,))
+        words(lines, "line", keep=(time_col,))
         .groupBy(F.window(time_col, size).alias("w"), "word")
         .agg(F.count(F.lit(1)).alias("n"))
         .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "word", "n")
     )
 
 
+def window_words_sink(out_dir: str, size: str = "1 minute") -> Callable[[DataFrame, int], None]:
+    """``foreachBatch`` sink that stores each batch's own word counts under its batch id.
+
+    No state is kept, so a line counts however late it arrives; ``added_up`` gives the
+    counts so far."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        words_per_window(batch, size=size).write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
+
+    return write
+
+
+def added_up(spark: SparkSession, out_dir: str, keys: list[str]) -> DataFrame:
+    """The sums of ``n`` over all stored batches."""
+    return spark.read.parquet(out_dir).groupBy(*keys).agg(F.sum("n").alias("n"))
+
+
 # Changelogs and side outputs ---------------------------------------------------------
 
 
@@ -279,10 +293,38 @@ def ingest_topic_sink(out_dir: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def unique_lines_stream(lines: DataFrame, time_col: str = "arrived_at", delay: str = "1 hour") -> DataFrame:
-    """Drop repeated deliveries of a line (equal ``seq``) within the watermark;
-    copies carry the same arrival time, so they always fall within it."""
-    return lines.withWatermark(time_col, delay).dropDuplicatesWithinWatermark(["seq"])
+def once_each(write: Callable[[DataFrame, int], None], seen_dir: str) -> Callable[[DataFrame, int], None]:
+    """``foreachBatch`` sink that passes every ``seq`` to ``write`` once, however late a row or its copy arrives.
+
+    Each batch stores the ``seq`` values it passed on. Rows above all stored ones are new;
+    only the others are looked up. A retried batch ignores what it stored itself."""
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        fresh = batch.dropDuplicates(["seq"])
+        if batch_id > 0:
+            seen = batch.sparkSession.read.parquet(seen_dir).where(F.col("batch_id") < batch_id).select("seq")
+            mark = seen.agg(F.max("seq")).first()[0]
+            if mark is not None:
+                behind = F.col("seq") <= mark
+                fresh = fresh.where(~behind).unionByName(fresh.where(behind).join(seen, "seq", "left_anti"))
+        fresh = fresh.persist()
+        write(fresh, batch_id)
+        fresh.select("seq").write.mode("overwrite").parquet(f"{seen_dir}/batch_id={batch_id}")
+        fresh.unpersist()
+
+    return sink
+
+
+def hour_folders_sink(out_dir: str) -> Callable[[DataFrame, int], None]:
+    """``foreachBatch`` sink for raw lines as text files, in a folder for each UTC hour of
+    arrival and in that one for each batch, which a retry replaces."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        lines = hour_folder_lines(batch).withColumn("batch_id", F.lit(batch_id))
+        folders = lines.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        folders.partitionBy("bucket", "batch_id").text(out_dir)
+
+    return write
 
 
 def hour_folder_lines(lines: DataFrame) -> DataFrame:
