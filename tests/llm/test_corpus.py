@@ -2,6 +2,7 @@
 
 import hashlib
 import math
+import os
 import random
 import re
 from collections import Counter
@@ -9,6 +10,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tidewater.llm import (
     components, contamination, language, main_text, mixing, passages, quality, repeats, simhash, suffix_tree, token_totals,
@@ -170,6 +172,20 @@ def test_scores(docs, nothing):
     assert suffix_tree.scores(nothing.selectExpr("doc_id", "text", "true as held_out")).count() == 0
 
 
+def test_histories_hold_the_bytes_before_each_byte():
+    texts = [b"abcdefghij\n", b"\n", b"kl m\n"]
+    want = [(b"\n" + t)[max(0, i - suffix_tree.DEPTH) : i + 1] for t in texts for i in range(1, len(t) + 1)]
+    got = suffix_tree.histories(np.frombuffer(b"".join(texts), np.uint8))
+    assert [int.from_bytes(w, "big") for w in want] == got.tolist()
+
+
+def test_suffix_tree_predicts_unseen_texts_better_than_words(spark):
+    docs = spark.read.parquet(f"{os.environ['TEST_DATA_DIR']}/sf0.1/documents.parquet")
+    marked = docs.select("doc_id", "text", F.expr(suffix_tree.HELD_OUT).alias("held_out"))
+    unseen = suffix_tree.scores(marked).where("held_out").agg(F.sum("score"), F.sum("base_score")).first()
+    assert unseen[0] > unseen[1]
+
+
 def test_token_totals_follow_changes(spark, tmp_path):
     kind = "doc_id long, source string, lang string, tokenizer string, n_tokens long"
     old = spark.createDataFrame([(1, "a", "en", "v1", 5), (2, "a", None, "v1", 7), (3, "b", "en", "v1", 1)], kind)

@@ -24,14 +24,17 @@ from pyspark.sql import functions as F
 
 from tidewater.llm import tables, utf8
 
-DEPTH = 5
+DEPTH = 7
 #: A context must make up this share of all training bytes to be remembered.
-LEAST_SHARE = 2e-5
-LEAST_DIVERGENCE = 0.005
+LEAST_SHARE = 5e-6
+#: Its divergence from what its own suffix predicts, times its share of all bytes, must reach this.
+LEAST_GAIN = 2e-6
 #: Words of at least this share of all tokens are handed to every task with their counts.
 COMMON_SHARE = 1e-4
 HELD_OUT = "pmod(crc32(cast(cast(doc_id as string) as binary)), 7) = 2"
 
+#: A task passes its counts on when it holds this many different strings.
+_MOST_STRINGS = 1 << 23
 _END = 10
 _END_WORD = np.uint64(1)
 _LANE = 1024
@@ -97,6 +100,11 @@ def _counter(places: int):
             "keys": pa.array([keys[x].tobytes() for x in part], pa.binary()), "counts": pa.array([counts[x].tobytes() for x in part], pa.binary()),
         })
 
+    def strings(keys: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
+        for n in range(1, DEPTH + 2):
+            reach = (keys >> np.uint64(8 * (n - 1))) != 0
+            yield rows(n, *_add_up([keys[reach] & np.uint64((1 << 8 * n) - 1)], [counts[reach]]))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         longest = [], []
         for batch in utf8.slices(batches, "text"):
@@ -108,11 +116,11 @@ def _counter(places: int):
             longest[1].append(counts)
             if len(longest[0]) > 8:
                 longest = tuple([x] for x in _add_up(*longest))
+                if len(longest[0][0]) > _MOST_STRINGS:
+                    yield from strings(longest[0][0], longest[1][0])
+                    longest = [], []
         if longest[0]:
-            keys, counts = _add_up(*longest)
-            for n in range(1, DEPTH + 2):
-                reach = (keys >> np.uint64(8 * (n - 1))) != 0
-                yield rows(n, *_add_up([keys[reach] & np.uint64((1 << 8 * n) - 1)], [counts[reach]]))
+            yield from strings(*_add_up(*longest))
 
     return run
 
@@ -166,8 +174,9 @@ class SuffixTree:
         known = {b"": (counts[b""] + 0.5) / (counts[b""].sum() + 128)}
         for context in sorted(counts, key=len)[1:]:
             found, shorter = counts[context], known[self._suffix(context, known)]
-            smooth = (found + 4 * shorter) / (found.sum() + 4)
-            if (smooth * np.log(smooth / shorter)).sum() >= LEAST_DIVERGENCE:
+            new = np.count_nonzero(found)
+            smooth = (found + new * shorter) / (found.sum() + new)
+            if found.sum() * (smooth * np.log(smooth / shorter)).sum() >= LEAST_GAIN * counts[b""].sum():
                 known[context] = smooth
         states = sorted({c[:i] for c in known for i in range(len(c) + 1)}, key=lambda c: (len(c), c))
         index = {c: i for i, c in enumerate(states)}
