@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tidewater.llm import tables, utf8
 
-DEPTH = 7
+DEPTH = 5
 #: A context must make up this share of all training bytes to be remembered.
 LEAST_SHARE = 5e-6
 #: Its divergence from what its own suffix predicts, times its share of all bytes, must reach this.
@@ -34,7 +34,7 @@ COMMON_SHARE = 1e-4
 HELD_OUT = "pmod(crc32(cast(cast(doc_id as string) as binary)), 7) = 2"
 
 #: A task passes its counts on when it holds this many different strings.
-_MOST_STRINGS = 1 << 23
+_MOST_STRINGS = 1 << 21
 _END = 10
 _END_WORD = np.uint64(1)
 _LANE = 1024
