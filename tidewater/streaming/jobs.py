@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -27,16 +27,14 @@ READINGS_SCHEMA = "seq bigint, id string, ts bigint, vc int, proc_time timestamp
 
 
 def landing_stream(
-    spark: SparkSession, landing: str, schema: str, max_files: int = 1, fmt: str = "parquet"
+    spark: SparkSession, landing: str, schema: str, max_files: int | None = None, fmt: str = "parquet"
 ) -> DataFrame:
-    """New files of a landing folder as an unbounded stream, at most ``max_files``
-    files per micro-batch, oldest first."""
-    return (
-        spark.readStream.format(fmt)
-        .schema(schema)
-        .option("maxFilesPerTrigger", max_files)
-        .load(landing)
-    )
+    """New files of a landing folder as an unbounded stream, oldest first.
+
+    A micro-batch takes all new files, or ``max_files`` at most. Keyed folds skip rows that
+    come behind their key's last one, so they need a limit that keeps arrival order."""
+    files = spark.readStream.format(fmt).schema(schema)
+    return (files.option("maxFilesPerTrigger", max_files) if max_files else files).load(landing)
 
 
 def text_stream(spark: SparkSession, path: str, max_files: int = 1) -> DataFrame:
@@ -165,18 +163,18 @@ def native_sessions(readings: DataFrame, gap: str = "3 seconds", delay: str = "3
     )
 
 
-def live_proc_windows(readings: DataFrame, size: str = "10 seconds", keep: str = "30 seconds") -> DataFrame:
-    """Readings per key in windows of wall-clock processing time (the micro-batch
-    clock), as an update-mode aggregate. Windows older than ``keep`` behind the
-    clock leave the state."""
-    return (
-        readings.where(F.col("vc").isNotNull())
-        .withColumn("processed_at", F.current_timestamp())
-        .withWatermark("processed_at", keep)
-        .groupBy("id", F.window("processed_at", size).alias("w"))
-        .agg(F.count(F.lit(1)).alias("n"))
-        .select("id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "n")
-    )
+def live_windows_sink(out_dir: str, size: str = "10 seconds") -> Callable[[DataFrame, int], None]:
+    """``foreachBatch`` sink that counts each key's readings in windows of wall-clock processing
+    time, the time at which the batch runs. ``added_up`` gives the counts so far."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        windows = batch.where(F.col("vc").isNotNull()).groupBy("id", F.window(F.current_timestamp(), size).alias("w"))
+        counts = windows.agg(F.count(F.lit(1)).alias("n"))
+        counts.select("id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "n").write.mode(
+            "overwrite"
+        ).parquet(f"{out_dir}/batch_id={batch_id}")
+
+    return write
 
 
 def words_per_window(lines: DataFrame, time_col: str = "arrived_at", size: str = "1 minute") -> DataFrame:
@@ -206,24 +204,7 @@ def added_up(spark: SparkSession, out_dir: str, keys: list[str]) -> DataFrame:
     return spark.read.parquet(out_dir).groupBy(*keys).agg(F.sum("n").alias("n"))
 
 
-# Changelogs and side outputs ---------------------------------------------------------
-
-
-def changelog_sink(out_dir: str) -> Callable[[DataFrame, int], None]:
-    """``foreachBatch`` sink for update-mode results: each batch's changed rows go
-    to ``out_dir/batch_id=N``, replaced if the batch is retried."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
-
-    return write
-
-
-def latest(spark: SparkSession, out_dir: str, keys: list[str]) -> DataFrame:
-    """Final state of an update-mode changelog: the last version of every key."""
-    log = spark.read.parquet(out_dir)
-    w = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
-    return log.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r", "batch_id")
+# Side outputs -----------------------------------------------------------------------
 
 
 def late_split_sink(
