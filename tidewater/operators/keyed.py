@@ -11,7 +11,7 @@ over many tasks instead of one.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tidewater.operators.readings import with_level
@@ -223,58 +223,45 @@ def count_window_tumbling(
 # the small per-segment summaries.
 
 
-def _merge_top(current: list[int], values, k: int) -> list[int]:
-    merged = sorted(list(current) + [int(x) for x in values], reverse=True)
-    return merged[:k]
+def _largest_so_far(df: DataFrame, value: str, in_order: WindowSpec, k: int) -> DataFrame:
+    """``df`` with ``_top``: the ``k`` largest values through each row, in descending order.
+
+    The largest is a running maximum. What a row pushes out of it, the smaller of the row's
+    value and the maximum before it, feeds the running maximum of the next place, and so on."""
+    fed = F.col(value)
+    for i in range(k):
+        df = df.withColumn("_fed", fed)
+        df = df.withColumn(f"_top{i}", F.max("_fed").over(in_order.rowsBetween(UNBOUNDED, CURRENT)))
+        df = df.withColumn("_was", F.lag(f"_top{i}").over(in_order))
+        fed = F.when(F.col("_was").isNotNull(), F.least("_was", "_fed"))
+    places = [f"_top{i}" for i in range(k)]
+    return df.withColumn("_top", F.array_compact(F.array(*places))).drop("_fed", "_was", *places)
 
 
 def running_top_k(
     df: DataFrame, key: str = "id", order: str = "seq", value: str = "vc", k: int = 3
 ) -> DataFrame:
     """Per reading: the ``k`` largest levels of its key so far, in descending order,
-    duplicates kept; all of them while fewer than ``k`` have arrived."""
+    duplicates kept; all of them while fewer than ``k`` have arrived.
+
+    Each segment hands its own ``k`` largest on; the same running maxima over these few rows
+    give what the key's earlier segments held."""
     r = with_level(df, value)
     segments = plan_segments(r, order)
     d = drop_copies(layout(r, [key], segments), [key], [order]).select(key, order, value, SEGMENT)
+    d = _largest_so_far(d, value, Window.partitionBy(key, SEGMENT).orderBy(order), k).drop(value)
 
-    # top k of each (key, segment): a bounded per-group limit on the same layout
-    by_value = Window.partitionBy(key, SEGMENT).orderBy(F.col(value).desc(), F.col(order))
-    seg_top = (
-        d.withColumn("_r", F.row_number().over(by_value))
-        .where(F.col("_r") <= k)
-        .groupBy(key, SEGMENT)
-        .agg(F.sort_array(F.collect_list(value), asc=False).alias("_top"))
-    )
+    handed_on = d.groupBy(key, SEGMENT).agg(F.max_by("_top", order).alias("_top"))
+    handed_on = handed_on.select(key, SEGMENT, F.posexplode("_top").alias("_place", "_level"))
+    across = Window.partitionBy(key).orderBy(SEGMENT, "_place")
+    before = _largest_so_far(handed_on, "_level", across, k).withColumn("_before", F.lag("_top").over(across))
+    before = before.where(F.col("_place") == 0).select(key, SEGMENT, "_before")
 
-    def carry(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(SEGMENT)
-        state: list[int] = []
-        before = []
-        for top in pdf["_top"]:
-            before.append(list(state))
-            state = _merge_top(state, top, k)
-        return pd.DataFrame({key: pdf[key].values, SEGMENT: pdf[SEGMENT].values, "_before": before})
-
-    carried = seg_top.groupBy(key).applyInPandas(
-        carry, f"`{key}` string, {SEGMENT} bigint, _before array<int>"
+    levels = F.concat(F.coalesce("_before", F.slice("_top", 1, 0)), F.col("_top"))
+    return d.join(before, [key, SEGMENT]).select(
+        order, key, F.slice(F.sort_array(levels, asc=False), 1, k).alias("top3")
     )
 
-    def fold(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(order)
-        state = list(pdf["_before"].iloc[0]) if len(pdf) else []
-        out = []
-        for v in pdf[value].to_numpy():
-            v = int(v)
-            if len(state) < k:
-                state = sorted(state + [v], reverse=True)
-            elif v > state[-1]:
-                state = sorted(state[:-1] + [v], reverse=True)
-            out.append(list(state))
-        return pd.DataFrame({order: pdf[order].values, key: pdf[key].values, "top3": out})
-
-    joined = d.join(carried, [key, SEGMENT], "inner")
-    return joined.groupBy(key, SEGMENT).applyInPandas(fold, f"`{order}` bigint, `{key}` string, top3 array<int>")
-
 
 def running_histogram(df: DataFrame, key: str = "id", order: str = "seq", value: str = "vc") -> DataFrame:
     """Per reading: the key's whole map from level to occurrences so far.
