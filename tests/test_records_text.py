@@ -1,6 +1,7 @@
 import pytest
 
 from compare import assert_same, duck
+from tidewater.operators.records import clean_load
 from tidewater.plans import records, text
 
 CASES = [
@@ -33,6 +34,14 @@ def test_matches_reference(spark, folder, module, name, sql):
     assert_same(getattr(module, name)(spark, data_dir), duck(data_dir), sql)
 
 
+def test_clean_load_reports_removed_copies(spark, tmp_path):
+    rows = [(1, "a", 5, 3), (1, "a", 5, 3), (1, "a", 5, 3), (2, "a", 6, None), (2, "a", 6, None), (3, "b", 7, 1)]
+    df = spark.createDataFrame(rows, "seq long, id string, ts long, vc int").selectExpr("*", "now() AS proc_time")
+    paths = clean_load(df, str(tmp_path))
+    assert spark.read.parquet(paths["report"]).first().repeated_deliveries_removed == 2
+    assert spark.read.parquet(paths["readings"]).count() == 2
+
+
 def test_heavy_hitters_bounds(spark, sf01):
     got = {r.word: r.n_est for r in text.approx_top_words(spark, sf01).collect()}
     con = duck(sf01)

@@ -54,19 +54,15 @@ def clean_split(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     return clean, quarantine
 
 
-def clean_load(df: DataFrame, out_dir: str) -> dict:
-    """Write clean readings and the quarantine under ``out_dir``; report what was removed.
+def clean_load(df: DataFrame, out_dir: str) -> dict[str, str]:
+    """Write clean readings, the quarantine and a report under ``out_dir``; returns their paths.
 
-    Returns the two paths and the number of repeated deliveries dropped from the
-    clean table (rows with a level minus distinct sequence numbers among them)."""
+    The report has one row with ``repeated_deliveries_removed``, the repeated deliveries left
+    out of the clean table (rows with a level minus distinct sequence numbers among them)."""
     clean, quarantine = clean_split(df)
-    clean.write.parquet(f"{out_dir}/readings")
-    quarantine.write.parquet(f"{out_dir}/quarantine")
-    stats = df.where(F.col("vc").isNotNull()).agg(
-        F.count(F.lit(1)).alias("rows"), F.count_distinct("seq").alias("unique")
-    ).first()
-    return {
-        "readings": f"{out_dir}/readings",
-        "quarantine": f"{out_dir}/quarantine",
-        "repeated_deliveries_removed": int(stats["rows"] - stats["unique"]),
-    }
+    removed = F.count(F.lit(1)) - F.count_distinct("seq")
+    report = df.where(F.col("vc").isNotNull()).agg(removed.alias("repeated_deliveries_removed"))
+    tables = {"readings": clean, "quarantine": quarantine, "report": report}
+    for name, table in tables.items():
+        table.write.parquet(f"{out_dir}/{name}")
+    return {name: f"{out_dir}/{name}" for name in tables}
