@@ -179,6 +179,22 @@ def test_histories_hold_the_bytes_before_each_byte():
     assert [int.from_bytes(w, "big") for w in want] == got.tolist()
 
 
+def test_counts_do_not_depend_on_how_often_a_task_passes_them_on(monkeypatch):
+    batches = [pa.record_batch({"text": [prose(50)]}) for _ in range(30)]
+
+    def totals():
+        found = Counter()
+        for part in suffix_tree._counter(3)(iter(batches)):
+            for kind, keys, counts in zip(*(part.column(c).to_pylist() for c in ("kind", "keys", "counts"))):
+                for key, n in zip(np.frombuffer(keys, np.uint64).tolist(), np.frombuffer(counts, np.int64).tolist()):
+                    found[kind, key] += n
+        return found
+
+    at_once = totals()
+    monkeypatch.setattr(suffix_tree, "_MOST_STRINGS", 10)
+    assert totals() == at_once
+
+
 def test_suffix_tree_predicts_unseen_texts_better_than_words(spark):
     docs = spark.read.parquet(f"{os.environ['TEST_DATA_DIR']}/sf0.1/documents.parquet")
     marked = docs.select("doc_id", "text", F.expr(suffix_tree.HELD_OUT).alias("held_out"))
