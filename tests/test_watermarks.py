@@ -14,6 +14,7 @@ CASES = [
     ("watermark_lag_report", plans.WATERMARK_LAG_REPORT_SQL),
     ("event_timer_firings", plans.EVENT_TIMER_FIRINGS_SQL),
     ("allowed_lateness_refires", plans.ALLOWED_LATENESS_REFIRES_SQL),
+    ("late_window_corrections", plans.LATE_WINDOW_CORRECTIONS_SQL),
 ]
 
 

@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewater.functions.time import floor_to
+from tidewater.functions.time import floor_to, utc_day
 from tidewater.operators.readings import with_level
 from tidewater.operators.segments import (
     SEGMENT,
@@ -127,6 +127,40 @@ def window_results(kept: DataFrame, size: int = 10) -> DataFrame:
     ).withColumn("window_end", F.col("window_start") + F.expr(f"INTERVAL {size} SECONDS"))
 
 
+def window_corrections(df: DataFrame, out_dir: str, size: int = 10, delay: int = 3) -> DataFrame:
+    """Windows whose published count and level sum missed late readings, with the complete values.
+
+    Writes the results as published to ``out_dir/results``, a table with a folder for each day,
+    and then replaces the days that hold a corrected window; their other windows keep their values."""
+    level, on_time = F.col("vc").cast("bigint"), ~F.col("late")
+    complete = tag_windows(with_prev_max(df), size, delay).groupBy("id", "_ws").agg(
+        F.count(F.when(on_time, 1)).alias("published_n"),
+        F.sum(F.when(on_time, level)).alias("published_sum"),
+        F.count(F.lit(1)).alias("full_n"),
+        F.sum(level).alias("full_sum"),
+    )
+    complete = complete.select(
+        "id",
+        F.timestamp_seconds("_ws").alias("window_start"),
+        "published_n", "published_sum", "full_n", "full_sum",
+        utc_day(F.col("_ws")).alias("day"),
+    )
+    complete.write.parquet(f"{out_dir}/windows")
+    stored = df.sparkSession.read.parquet(f"{out_dir}/windows")
+
+    def results(windows: DataFrame, kind: str) -> DataFrame:
+        return windows.select("id", "window_start", F.col(f"{kind}_n").alias("n"), F.col(f"{kind}_sum").alias("sum_vc"), "day")
+
+    corrected = stored.where(F.col("full_n") > F.col("published_n"))
+    published = results(stored.where(F.col("published_n") > 0), "published")
+    published.write.partitionBy("day").parquet(f"{out_dir}/results")
+    replaced = results(stored.join(corrected.select("day").distinct(), "day", "left_semi"), "full")
+    replaced.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(
+        f"{out_dir}/results"
+    )
+    return corrected.drop("day")
+
+
 def late_rates(df: DataFrame, size: int = 10, delay: int = 3) -> DataFrame:
     """Per key: readings, out-of-order readings and readings too late for their window."""
     t = tag_windows(with_prev_max(df), size, delay)

@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tidewater.operators import keyed, parse, records
+from tidewater.operators import feeds, keyed, parse, records
 from tidewater.session import fresh_dir, use_utc
-from tidewater.sources.tables import read_table, relay_readings, sensor_lines, water_readings
+from tidewater.sources.tables import read_table, relay_readings, sensor_lines, topic_records, water_readings
 
 READING_COLUMNS = ["seq", "id", "ts", "vc", "proc_time"]
 
@@ -157,9 +156,29 @@ FROM p WHERE abs(CAST(vc AS BIGINT) - CAST(prev_vc AS BIGINT)) > 10
 """
 
 
-def raw_line_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unique raw lines with their UTC arrival-hour folder name."""
-    from tidewater.functions.time import utc_hour_bucket
-
-    lines = parse.unique_lines(sensor_lines(spark, data_dir))
-    return lines.select(utc_hour_bucket(F.col("arrived_at")).alias("bucket"), "line")
+def all_feeds_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loads the readings of both gateways, the line feed and the topics into one table, each reading
+    once with its deliveries by feed, and sets rejected deliveries aside."""
+    feeds_read = (water_readings, relay_readings, sensor_lines, topic_records)
+    deliveries = feeds.all_deliveries(*(table(spark, data_dir) for table in feeds_read))
+    return spark.read.parquet(feeds.load_feeds(deliveries, fresh_dir(spark, "all-feeds"))["readings"])
+
+
+ALL_FEEDS_LOAD_SQL = f"""
+WITH {LINE_OUTCOMES_CTES},
+j AS (SELECT TRY_CAST(record_value AS JSON) AS js
+      FROM (SELECT DISTINCT topic, kafka_partition, kafka_offset, record_value FROM topic_records)),
+d AS (SELECT 'main' AS feed, id, ts, vc FROM (SELECT DISTINCT seq, id, ts, vc FROM water_readings WHERE vc IS NOT NULL)
+      UNION ALL
+      SELECT 'relay', id, ts, vc FROM (SELECT DISTINCT seq, id, ts, vc FROM relay_readings WHERE vc IS NOT NULL)
+      UNION ALL
+      SELECT 'lines', id, ts, vc FROM o WHERE outcome = 'ok'
+      UNION ALL
+      SELECT 'topic', js ->> '$.id', TRY_CAST(js ->> '$.ts' AS BIGINT), TRY_CAST(js ->> '$.vc' AS INTEGER) FROM j
+      WHERE json_type(js) = 'OBJECT' AND json_type(js, '$.id') = 'VARCHAR'
+        AND json_type(js, '$.ts') IN ('BIGINT', 'UBIGINT') AND json_type(js, '$.vc') IN ('BIGINT', 'UBIGINT')
+        AND TRY_CAST(js ->> '$.ts' AS BIGINT) IS NOT NULL AND TRY_CAST(js ->> '$.vc' AS INTEGER) IS NOT NULL)
+SELECT id, ts, vc, count(*) FILTER (feed = 'main') AS n_main, count(*) FILTER (feed = 'relay') AS n_relay,
+       count(*) FILTER (feed = 'lines') AS n_lines, count(*) FILTER (feed = 'topic') AS n_topic
+FROM d GROUP BY id, ts, vc
+"""

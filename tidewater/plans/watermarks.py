@@ -160,3 +160,20 @@ SELECT id, to_timestamp(ws) AS window_start, to_timestamp(ws + 10) AS window_end
        CAST(firing AS INTEGER) AS firing, CAST(len(seqs) AS BIGINT) AS n, seqs
 FROM h
 """
+
+
+def late_window_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """10 s windows that were published without their late readings, with the complete values."""
+    use_utc(spark)
+    return wm.window_corrections(water_readings(spark, data_dir), fresh_dir(spark, "window-results"))
+
+
+LATE_WINDOW_CORRECTIONS_SQL = f"""
+WITH {PREV_MAX_CTES},
+t AS (SELECT id, vc, ts - ((ts % 10) + 10) % 10 AS ws, prev_max FROM p),
+l AS (SELECT *, coalesce(prev_max - 3 >= ws + 10, false) AS late FROM t)
+SELECT id, to_timestamp(ws) AS window_start, count(*) FILTER (NOT late) AS published_n,
+       CAST(sum(CAST(vc AS BIGINT)) FILTER (NOT late) AS BIGINT) AS published_sum,
+       count(*) AS full_n, CAST(sum(CAST(vc AS BIGINT)) AS BIGINT) AS full_sum
+FROM l GROUP BY id, ws HAVING bool_or(late)
+"""
