@@ -14,6 +14,7 @@ CASES = [
     ("count_window_tumbling", plans.COUNT_WINDOW_TUMBLING_SQL),
     ("global_window_trigger", plans.GLOBAL_WINDOW_TRIGGER_SQL),
     ("running_top3_levels", plans.RUNNING_TOP3_LEVELS_SQL),
+    ("running_level_histogram", plans.RUNNING_LEVEL_HISTOGRAM_SQL),
     ("key_grouped_readings", plans.KEY_GROUPED_READINGS_SQL),
 ]
 

@@ -10,7 +10,9 @@ over many tasks instead of one.
 
 from __future__ import annotations
 
-import pandas as pd
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -216,13 +218,6 @@ def count_window_tumbling(
     return inside.unionByName(straddling)
 
 
-# ---------------------------------------------------------------------------
-# Folds that no window function expresses: running top-k and running histogram.
-# Each (key, segment) is folded once in pandas, starting from the state that the
-# key's earlier segments leave behind; that carried state comes from a fold over
-# the small per-segment summaries.
-
-
 def _largest_so_far(df: DataFrame, value: str, in_order: WindowSpec, k: int) -> DataFrame:
     """``df`` with ``_top``: the ``k`` largest values through each row, in descending order.
 
@@ -263,46 +258,74 @@ def running_top_k(
     )
 
 
+#: Map entries that the histogram fold gathers before it hands a batch on.
+ENTRIES_A_BATCH = 1 << 18
+
+
+def _histograms(batches: Iterator[pa.RecordBatch], key: str, order: str) -> Iterator[pa.RecordBatch]:
+    """One map of counts for each row of ``(key, order, segment, level, counts so far or null)``.
+
+    Rows come sorted by key, segment and order; the first row of each key and segment brings
+    the counts that it starts from. Only the current map and one batch are in memory."""
+    names, group, counts = [order, key, "histogram"], None, {}
+    orders, keys, levels, numbers, ends = [], [], [], [], [0]
+
+    def batch() -> pa.RecordBatch:
+        maps = pa.MapArray.from_arrays(
+            pa.array(ends, pa.int32()), pa.array(levels, pa.int32()), pa.array(numbers, pa.int64())
+        )
+        return pa.RecordBatch.from_arrays([pa.array(orders, pa.int64()), pa.array(keys, pa.string()), maps], names)
+
+    for rows in batches:
+        for k, o, segment, level, before in zip(*(column.to_pylist() for column in rows.columns)):
+            if group != (k, segment):
+                group, counts = (k, segment), dict(before or ())
+            counts[level] = counts.get(level, 0) + 1
+            orders.append(o)
+            keys.append(k)
+            levels.extend(counts.keys())
+            numbers.extend(counts.values())
+            ends.append(len(levels))
+            if len(levels) >= ENTRIES_A_BATCH:
+                yield batch()
+                orders, keys, levels, numbers, ends = [], [], [], [], [0]
+    if orders:
+        yield batch()
+
+
 def running_histogram(df: DataFrame, key: str = "id", order: str = "seq", value: str = "vc") -> DataFrame:
     """Per reading: the key's whole map from level to occurrences so far.
 
-    The output holds one map per reading, so its size is rows times distinct
-    levels; the fold copies each map once, which is the cost of writing it.
-    """
-    r = with_level(df, value)
+    The output holds one map per reading, so its size is rows times distinct levels. A map is
+    folded within ``(key, segment)``, from the counts that the key's earlier segments leave:
+    running sums for each level, carried on to the key's next segments until they change."""
+    r = with_level(df, value).select(key, order, value)
     segments = plan_segments(r, order)
-    d = drop_copies(layout(r, [key], segments), [key], [order]).select(key, order, value, SEGMENT)
-    seg_counts = d.groupBy(key, SEGMENT, value).agg(F.count(F.lit(1)).alias("_c"))
-
-    def carry(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values([SEGMENT, value])
-        state: dict[int, int] = {}
-        rows = []
-        for seg, part in pdf.groupby(SEGMENT, sort=True):
-            rows.append((seg, dict(state)))
-            for v, c in zip(part[value].to_numpy(), part["_c"].to_numpy()):
-                state[int(v)] = state.get(int(v), 0) + int(c)
-        return pd.DataFrame(
-            {key: [pdf[key].iloc[0]] * len(rows), SEGMENT: [s for s, _ in rows], "_before": [m for _, m in rows]}
-        )
-
-    carried = seg_counts.groupBy(key).applyInPandas(
-        carry, f"`{key}` string, {SEGMENT} bigint, _before map<int,bigint>"
+    d = drop_copies(layout(r, [key], segments), [key], [order])
+
+    in_order = Window.partitionBy(key).orderBy(SEGMENT)
+    own = d.select(key, SEGMENT).distinct().withColumn("_place", F.row_number().over(in_order))
+    own = own.withColumn("_last", F.count(F.lit(1)).over(Window.partitionBy(key)).cast("int"))
+    level_in_order = Window.partitionBy(key, value).orderBy("_place")
+    changes = d.groupBy(key, SEGMENT, value).agg(F.count(F.lit(1)).alias("_c")).join(own, [key, SEGMENT])
+    changes = changes.select(
+        key, value, "_place", "_last",
+        F.sum("_c").over(level_in_order).alias("_sum"),
+        F.lead("_place").over(level_in_order).alias("_next"),
     )
-
-    def fold(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(order)
-        state = dict(pdf["_before"].iloc[0]) if len(pdf) else {}
-        out = []
-        for v in pdf[value].to_numpy():
-            v = int(v)
-            state[v] = state.get(v, 0) + 1
-            out.append(dict(state))
-        return pd.DataFrame({order: pdf[order].values, key: pdf[key].values, "histogram": out})
-
-    joined = d.join(carried, [key, SEGMENT], "inner")
-    return joined.groupBy(key, SEGMENT).applyInPandas(
-        fold, f"`{order}` bigint, `{key}` string, histogram map<int,bigint>"
+    until = F.coalesce("_next", "_last")
+    carried = changes.where(F.col("_place") < until).select(
+        key, F.explode(F.sequence(F.col("_place") + 1, until)).alias("_place"), F.struct(value, "_sum").alias("_entry")
+    )
+    before = carried.groupBy(key, "_place").agg(F.map_from_entries(F.collect_list("_entry")).alias("_before"))
+    before = before.join(own, [key, "_place"]).select(key, SEGMENT, "_before")
+
+    # Only the first row of a segment takes the map along.
+    first = F.row_number().over(segment_window([key], [order])) == 1
+    started = d.withColumn("_first", first).join(before, [key, SEGMENT], "left")
+    rows = started.select(key, order, SEGMENT, value, F.when(F.col("_first"), F.col("_before")).alias("_before"))
+    return rows.repartition(key, SEGMENT).sortWithinPartitions(key, SEGMENT, order).mapInArrow(
+        lambda batches: _histograms(batches, key, order), f"`{order}` bigint, `{key}` string, histogram map<int,bigint>"
     )
 
 

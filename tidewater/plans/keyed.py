@@ -83,6 +83,13 @@ def running_level_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return keyed.running_histogram(water_readings(spark, data_dir))
 
 
+RUNNING_LEVEL_HISTOGRAM_SQL = """
+WITH r AS (SELECT DISTINCT seq, id, vc FROM water_readings WHERE vc IS NOT NULL),
+n AS (SELECT a.seq, a.id, b.vc, count(*) AS n FROM r a JOIN r b ON a.id = b.id AND b.seq <= a.seq GROUP BY 1, 2, 3)
+SELECT seq, id, map(list(vc ORDER BY vc), list(n ORDER BY vc)) AS histogram FROM n GROUP BY seq, id
+"""
+
+
 def running_top3_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per reading, the sensor's three highest levels so far."""
     return keyed.running_top_k(water_readings(spark, data_dir), k=3)
