@@ -2,7 +2,7 @@ import pytest
 
 from compare import assert_same, duck
 from tidewater.operators.records import clean_load
-from tidewater.plans import records, text
+from tidewater.plans import records, series, text
 
 CASES = [
     (records, "union_reading_feeds", records.UNION_READING_FEEDS_SQL),
@@ -16,6 +16,9 @@ CASES = [
     (records, "sensor_line_readings", records.SENSOR_LINE_READINGS_SQL),
     (records, "sensor_lines_to_topic", records.SENSOR_LINES_TO_TOPIC_SQL),
     (records, "alerts_to_topic", records.ALERTS_TO_TOPIC_SQL),
+    (records, "all_feeds_load", records.ALL_FEEDS_LOAD_SQL),
+    (series, "minute_level_series", series.MINUTE_LEVEL_SERIES_SQL),
+    (series, "gateway_cross_check", series.GATEWAY_CROSS_CHECK_SQL),
     (text, "line_tokens", text.LINE_TOKENS_SQL),
     (text, "word_count_table", text.WORD_COUNT_SQL),
     (text, "top_words", text.TOP_WORDS_SQL),
@@ -62,12 +65,12 @@ def test_heavy_hitters_with_tiny_summaries(spark):
 
     words = ["a"] * 300 + ["b"] * 120 + [f"w{i}" for i in range(600)] + ["c"] * 30
     df = spark.createDataFrame([(w,) for w in words], "word string").repartition(4)
-    got = {r.word: r.n_est for r in heavy_hitters(df, share=0.1, capacity=15).collect()}
+    got = {r.word: r.n_est for r in heavy_hitters(df, share=0.1, tracked=64).collect()}
     total = len(words)
     assert set(got) >= {"a", "b"}
     for w, est in got.items():
         true = words.count(w)
-        assert true - total / 16 <= est <= true
+        assert true <= est <= true + total / 16
 
 
 def test_distinct_words_per_file(spark, sf01):

@@ -1,11 +1,8 @@
-"""Result tables and hourly text folders."""
+"""Result tables and folders of files."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from tidewater.functions.time import utc_hour_bucket
+from pyspark.sql import DataFrame, SparkSession
 
 
 def write_result(df: DataFrame, path: str, mode: str = "overwrite") -> None:
@@ -13,27 +10,15 @@ def write_result(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).parquet(path)
 
 
-def hourly_text_stream(
-    lines: DataFrame,
-    path: str,
-    checkpoint: str,
-    time_col: str = "arrived_at",
-    line_col: str = "line",
-    max_records_per_file: int = 1000,
-    interval: str = "10 seconds",
-):
-    """Write a stream of text lines into UTC hour folders ``bucket=yyyy-MM-dd--HH``.
+def move_folders(spark: SparkSession, source: str, target: str, name: str) -> None:
+    """Move every partition folder ``source/<column>=<value>`` to ``target/<value>/<name>``.
 
-    Files roll by record count and by trigger interval; the file sink's commit
-    log makes every line visible exactly once, across restarts."""
-    out = lines.select(F.col(line_col).alias("value"), utc_hour_bucket(F.col(time_col)).alias("bucket"))
-    return (
-        out.writeStream.format("text")
-        .option("path", path)
-        .option("checkpointLocation", checkpoint)
-        .option("lineSep", "\n")
-        .option("maxRecordsPerFile", max_records_per_file)
-        .partitionBy("bucket")
-        .trigger(processingTime=interval)
-        .start()
-    )
+    Works on any file system that Spark writes to. A folder that is in place already stays as it is."""
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    files = path(source).getFileSystem(spark._jsc.hadoopConfiguration())
+    for folder in files.listStatus(path(source)):
+        if folder.isDirectory():
+            place = path(f"{target}/{folder.getPath().getName().split('=', 1)[1]}", name)
+            files.mkdirs(place.getParent())
+            if not files.exists(place) and not files.rename(folder.getPath(), place):
+                raise OSError(f"could not move {folder.getPath()} to {place}")

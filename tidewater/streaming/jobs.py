@@ -17,10 +17,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidewater.functions.time import utc_hour_bucket
 from tidewater.operators import parse
-from tidewater.operators.text import words
+from tidewater.operators.text import running_counts_from_totals, word_counts, words
 from tidewater.operators.segments import plan_segments, running_max_before, unique_by_order
 from tidewater.operators.watermarks import tag_windows
 from tidewater.session import use_rocksdb_state, use_utc
+from tidewater.sinks.files import move_folders
 from tidewater.streaming import keyed_state
 
 READINGS_SCHEMA = "seq bigint, id string, ts bigint, vc int, proc_time timestamp"
@@ -37,11 +38,9 @@ def landing_stream(
     return (files.option("maxFilesPerTrigger", max_files) if max_files else files).load(landing)
 
 
-def text_stream(spark: SparkSession, path: str, max_files: int = 1) -> DataFrame:
+def text_stream(spark: SparkSession, path: str) -> DataFrame:
     """Lines of text files as a stream (``value``), one record per line."""
-    return (
-        spark.readStream.option("maxFilesPerTrigger", max_files).option("lineSep", "\n").text(path)
-    )
+    return spark.readStream.option("lineSep", "\n").text(path)
 
 
 def run(
@@ -105,16 +104,53 @@ def keyed_fold(readings: DataFrame, fold: str, key: str = "id") -> DataFrame:
     )
 
 
-def running_word_counts(lines: DataFrame, line: str = "value") -> DataFrame:
-    """At every word occurrence in a stream of lines, the word's count so far."""
-    use_rocksdb_state(lines.sparkSession)
-    return (
-        words(lines, line)
-        .groupBy("word")
-        .transformWithStateInPandas(
-            keyed_state.WordRunningCount(), keyed_state.WordRunningCount.SCHEMA, "append", "None"
-        )
-    )
+def running_words_sink(out_dir: str, line: str = "value") -> Callable[[DataFrame, int], None]:
+    """``foreachBatch`` sink that stores, for every word occurrence, the word's count so far under
+    ``out_dir/counts``.
+
+    A batch counts its words first, so a frequent word reaches the totals as one number for each
+    task. The totals after each batch are a table of their own under ``out_dir/totals``; the next
+    batch goes on from there, and a retried one replaces what it wrote."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        counts = word_counts(batch, line)
+        if batch_id > 0:
+            before = batch.sparkSession.read.parquet(f"{out_dir}/totals/batch_id={batch_id - 1}")
+        else:
+            before = counts.limit(0)
+        counts = counts.join(before.withColumnRenamed("n", "before"), "word", "full").na.fill(0, ["n", "before"]).persist()
+        running = running_counts_from_totals(counts.where(F.col("n") > 0))
+        running.write.mode("overwrite").parquet(f"{out_dir}/counts/batch_id={batch_id}")
+        totals = counts.select("word", (F.col("n") + F.col("before")).alias("n"))
+        totals.write.mode("overwrite").parquet(f"{out_dir}/totals/batch_id={batch_id}")
+        counts.unpersist()
+
+    return write
+
+
+def newest_readings_sink(out_dir: str) -> Callable[[DataFrame, int], None]:
+    """``foreachBatch`` sink that keeps a table of every sensor's newest reading: the largest ``ts``,
+    then the largest ``seq``, then the one with ``preferred`` true.
+
+    Each batch writes the whole table anew under its batch id, from the version before and its
+    own newest readings, so late readings, copies and retries change nothing.
+    ``newest_readings`` reads the current version."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.where(F.col("vc").isNotNull()).select("id", "ts", "seq", "preferred", "vc")
+        if batch_id > 0:
+            rows = rows.unionByName(batch.sparkSession.read.parquet(f"{out_dir}/batch_id={batch_id - 1}"))
+        newest = rows.groupBy("id").agg(F.max(F.struct("ts", "seq", "preferred", "vc")).alias("_r"))
+        newest.select("id", "_r.*").write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
+
+    return write
+
+
+def newest_readings(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The current version of the table that ``newest_readings_sink`` keeps."""
+    versions = spark.read.parquet(out_dir)
+    current = versions.agg(F.max("batch_id")).first()[0]
+    return versions.where(F.col("batch_id") == F.lit(current)).select("id", "ts", "vc", "seq")
 
 
 def event_timers(readings: DataFrame, deadline_ms: int = 5000, delay: str = "2 seconds") -> DataFrame:
@@ -297,24 +333,28 @@ def once_each(write: Callable[[DataFrame, int], None], seen_dir: str) -> Callabl
 
 
 def hour_folders_sink(out_dir: str) -> Callable[[DataFrame, int], None]:
-    """``foreachBatch`` sink for raw lines as text files, in a folder for each UTC hour of
-    arrival and in that one for each batch, which a retry replaces."""
+    """``foreachBatch`` sink for raw lines as text files in ``out_dir/<yyyy-MM-dd--HH>/<batch id>``,
+    by UTC hour of arrival. ``hour_folders`` reads them back.
+
+    A batch is written whole to a working folder and its hours are then moved to their places. A
+    retry finds the hours that were moved before in place and moves the others."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        lines = hour_folder_lines(batch).withColumn("batch_id", F.lit(batch_id))
-        folders = lines.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        folders.partitionBy("bucket", "batch_id").text(out_dir)
+        working = f"{out_dir}/_working/{batch_id}"
+        hour_folder_lines(batch).write.mode("overwrite").partitionBy("bucket").text(working)
+        move_folders(batch.sparkSession, working, out_dir, str(batch_id))
 
     return write
 
 
+def hour_folders(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The lines that ``hour_folders_sink`` wrote, with the name of their hour's folder."""
+    lines = spark.read.option("lineSep", "\n").text(f"{out_dir}/[0-9]*/*")
+    hour = F.element_at(F.split("_metadata.file_path", "/"), -3)
+    return lines.select(hour.alias("bucket"), F.col("value").alias("line"))
+
+
 def hour_folder_lines(lines: DataFrame) -> DataFrame:
     """Raw lines with their UTC arrival-hour folder, for the hourly text sink."""
     use_utc(lines.sparkSession)
     return lines.select(F.col("line").alias("value"), utc_hour_bucket(F.col("arrived_at")).alias("bucket"))
-
-
-def readings_json(readings: DataFrame) -> DataFrame:
-    """Readings as keyless JSON message values, for a topic sink."""
-    return readings.select(parse.to_json_record("id", "ts", "vc").alias("value"))
-

@@ -279,26 +279,6 @@ class HistogramChanges(_Fold):
         )
 
 
-class WordRunningCount(StatefulProcessor):
-    """At every occurrence of a word, its count so far. State: the count."""
-
-    SCHEMA = "word string, n long"
-
-    def init(self, handle):
-        self.count = handle.getValueState("count", "n long")
-
-    def handleInputRows(self, key, rows, timerValues):
-        k = sum(len(f) for f in rows)
-        if not k:
-            return
-        base = self.count.get()[0] if self.count.exists() else 0
-        self.count.update((base + k,))
-        yield pd.DataFrame({"word": key[0], "n": np.arange(base + 1, base + k + 1, dtype="int64")})
-
-    def close(self):
-        pass
-
-
 class EventTimer(StatefulProcessor):
     """Every reading sets its key's event-time timer at the absolute instant
     ``deadline_ms``; a firing emits ``(id, deadline, fired_at_watermark)``.
