@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tidewater.sinks.files import write_result
 from tidewater.sinks.jdbc import with_retries
+from tidewater.sinks.topics import publish, unique_messages
 from tidewater.sources.generator import sequence_table
 
 
@@ -42,3 +43,17 @@ def test_jdbc_sink_gives_up_after_retries(spark):
     except RuntimeError:
         return
     raise AssertionError("the failure was not raised")
+
+
+def test_published_records_survive_a_restart_once(spark):
+    """A folder stands in for the topic; row 2 is delivered again after the restart."""
+    work = tempfile.mkdtemp(prefix="tidewater-test-")
+    for start, end in ((0, 3), (2, 6)):
+        rows = spark.range(start, end).select(F.col("id").alias("seq"), F.format_string("v%d", "id").alias("value"))
+        rows.write.mode("append").parquet(f"{work}/in")
+        messages = spark.readStream.schema("seq bigint, value string").parquet(f"{work}/in")
+        query = publish(messages, "levels", f"{work}/checkpoint", {"path": f"{work}/topic"}, fmt="parquet")
+        query.processAllAvailable()
+        query.stop()
+    got = unique_messages(spark.read.parquet(f"{work}/topic")).orderBy("seq").collect()
+    assert [(r.seq, r.value) for r in got] == [(i, f"v{i}") for i in range(6)]

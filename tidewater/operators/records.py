@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.operators import parse
+
 READING_COLUMNS = ["seq", "id", "ts", "vc", "proc_time"]
 
 
@@ -66,3 +68,13 @@ def clean_load(df: DataFrame, out_dir: str) -> dict[str, str]:
     for name, table in tables.items():
         table.write.parquet(f"{out_dir}/{name}")
     return {name: f"{out_dir}/{name}" for name in tables}
+
+
+def line_messages(lines: DataFrame) -> DataFrame:
+    """Valid sensor lines as ``(seq, value)``, a compact JSON record to publish."""
+    return parse.parse_readings(lines).select("seq", parse.to_json_record("id", "ts", "vc").alias("value"))
+
+
+def alert_messages(alerts: DataFrame) -> DataFrame:
+    """Level jump alerts as ``(seq, value)``, a compact JSON record to publish."""
+    return alerts.select("seq", parse.to_json_record("id", "ts", "vc", "prev_vc").alias("value"))

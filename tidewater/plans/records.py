@@ -121,8 +121,7 @@ SELECT outcome, count(*) AS n_lines, min(seq) AS first_seq FROM o GROUP BY outco
 
 def sensor_lines_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid sensor lines as keyless JSON records, ready to publish to a topic."""
-    r = parse.parse_readings(parse.unique_lines(sensor_lines(spark, data_dir)))
-    return r.select("seq", parse.to_json_record("id", "ts", "vc").alias("value"))
+    return records.line_messages(parse.unique_lines(sensor_lines(spark, data_dir)))
 
 
 SENSOR_LINES_TO_TOPIC_SQL = f"""
@@ -144,8 +143,7 @@ SELECT seq, id, ts, vc FROM o WHERE outcome = 'ok'
 
 def alerts_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Level jump alerts as keyless JSON records, ready to publish to a topic."""
-    a = keyed.jump_alerts(water_readings(spark, data_dir), threshold=10)
-    return a.select("seq", parse.to_json_record("id", "ts", "vc", "prev_vc").alias("value"))
+    return records.alert_messages(keyed.jump_alerts(water_readings(spark, data_dir), threshold=10))
 
 
 ALERTS_TO_TOPIC_SQL = """

@@ -1,29 +1,32 @@
-"""Message-topic source and sink options (Kafka protocol).
+"""Message-topic source and sink.
 
-Spark's Kafka connector must be on the classpath to run these. Records carry no
-key; values are JSON text. Spark's Kafka sink delivers at least once: a retried
-micro-batch may write a record again, so consumers deduplicate on a stable field
-(``seq``) where exactly-once matters.
+By default these speak to Kafka, for which Spark's connector must be on the classpath;
+any other streaming format with the same columns can stand in, such as a folder of
+Parquet files. Records carry no key; values are JSON text. Delivery is at least once: a
+retried micro-batch may write a record again. Each record therefore carries the ``seq``
+of its reading as a header, and ``unique_messages`` drops repeats by it.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+TOPIC_SCHEMA = "topic string, partition int, offset bigint, key binary, value binary, timestamp timestamp"
 
 
 def topic_source(
-    spark: SparkSession, servers: str, topic: str, group_prefix: str, starting: str = "earliest"
+    spark: SparkSession, topic: str, group_prefix: str, options: dict[str, str], fmt: str = "kafka"
 ) -> DataFrame:
-    """Subscribe to one topic from the earliest offset under a consumer-group prefix."""
-    return (
-        spark.readStream.format("kafka")
-        .option("kafka.bootstrap.servers", servers)
-        .option("subscribe", topic)
-        .option("startingOffsets", starting)
-        .option("groupIdPrefix", group_prefix)
-        .load()
-    )
+    """Subscribe to one topic from the earliest offset under a consumer-group prefix.
+
+    ``options`` say where it is, such as ``kafka.bootstrap.servers`` or ``path``."""
+    source = spark.readStream.format(fmt)
+    if fmt != "kafka":
+        source = source.schema(TOPIC_SCHEMA)
+    subscription = {"subscribe": topic, "startingOffsets": "earliest", "groupIdPrefix": group_prefix}
+    return source.options(**subscription, **options).load()
 
 
 def topic_values(records: DataFrame, topic: str) -> DataFrame:
@@ -36,15 +39,23 @@ def topic_values(records: DataFrame, topic: str) -> DataFrame:
     )
 
 
-def publish(values: DataFrame, servers: str, topic: str, checkpoint: str, interval: str = "2 seconds"):
-    """Publish a stream of ``value`` strings to ``topic`` with no record key,
-    checkpointing every ``interval``."""
+def publish(
+    messages: DataFrame, topic: str, checkpoint: str, options: dict[str, str], fmt: str = "kafka", interval: str = "2 seconds"
+) -> StreamingQuery:
+    """Publish a stream of ``(seq, value)`` to ``topic`` with no record key, checkpointing every ``interval``."""
+    seq = F.struct(F.lit("seq").alias("key"), F.col("seq").cast("string").cast("binary").alias("value"))
+    records = messages.select("value", F.array(seq).alias("headers")).writeStream.format(fmt)
     return (
-        values.select("value")
-        .writeStream.format("kafka")
-        .option("kafka.bootstrap.servers", servers)
-        .option("topic", topic)
+        records.options(topic=topic, **options)
         .option("checkpointLocation", checkpoint)
         .trigger(processingTime=interval)
         .start()
     )
+
+
+def unique_messages(records: DataFrame) -> DataFrame:
+    """Published records as ``(seq, value)``, each ``seq`` once however often it was delivered."""
+    header = F.filter("headers", lambda h: h["key"] == "seq")[0]["value"]
+    return records.select(
+        header.cast("string").cast("bigint").alias("seq"), F.col("value").cast("string").alias("value")
+    ).dropDuplicates(["seq"])
