@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.text import space_split
 from tidewater.operators import keyed, parse, watermarks, windows
-from tidewater.operators.segments import SEGMENT_ROWS_CONF
+from tidewater.operators.segments import SEGMENT_ROWS_CONF, plan_segments
 
 # Twelve readings of two sensors, arriving out of event-time order.
 READINGS = [
@@ -176,3 +176,19 @@ def test_json_readings(spark, value, ok):
     df = spark.createDataFrame([(0, 1, value)], "kafka_partition int, kafka_offset long, value string")
     good, bad = parse.parse_json_readings(df)
     assert good.count() == (1 if ok else 0) and bad.count() == (0 if ok else 1)
+
+
+def test_a_stray_value_leaves_segments_even(spark):
+    rows = spark.range(1, 20001).select(F.col("id").alias("seq"))
+    stray = rows.unionByName(spark.createDataFrame([(10**15,), (-(10**15),)], "seq long"))
+    segments = plan_segments(stray, "seq", rows_per_segment=1000)
+    sizes = [r["count"] for r in stray.groupBy(segments.expr()).count().collect()]
+    assert max(sizes) <= 1100 and len(sizes) <= segments.segments
+
+
+def test_a_far_future_reading_closes_windows_once(spark):
+    """One reading thousands of years ahead ends all earlier windows without listing those between."""
+    rows = [(1, "a", 1, 5), (2, "a", 12, 5), (3, "b", 200_000_000_001, 5), (4, "a", 3, 5), (5, "b", 200_000_000_002, 5)]
+    df = spark.createDataFrame(rows, "seq long, id string, ts long, vc int")
+    got = watermarks.lateness_refires(df).select("id", "firing", "seqs").collect()
+    assert sorted((r.id, r.firing, list(r.seqs)) for r in got) == [("a", 1, [1]), ("a", 1, [2]), ("b", 1, [3, 5])]

@@ -11,8 +11,8 @@ about ``rows_per_segment`` rows, and every running value is computed in two part
    order. The summary has about ``rows / rows_per_segment`` rows per key, so it is
    small, and it is joined back to the rows on ``(key, segment)``.
 
-Segments have equal width in the order column, taken from one pass over it (min,
-max and count). The data is laid out once by ``(key, segment)``; later windows
+Segments have equal width in the order column, taken from one pass over it (outer
+quantiles and count). The data is laid out once by ``(key, segment)``; later windows
 and aggregates on that layout reuse it without another shuffle.
 """
 
@@ -36,34 +36,48 @@ CURRENT = Window.currentRow
 
 @dataclass(frozen=True)
 class Segments:
-    """Equal-width ranges of an integral order column."""
+    """Equal-width ranges of an integral order column; the outermost two are open-ended."""
 
     column: str
     width: int
-    rows: int
-    segments: int
+    first: int
+    last: int
+
+    @property
+    def segments(self) -> int:
+        return self.last - self.first + 1
 
     def expr(self) -> Column:
-        """Segment number of a row; non-decreasing in the order column."""
-        return F.expr(f"`{self.column}` div {self.width}L")
+        """Segment number of a row; non-decreasing in the order column, null where that is null."""
+        number = F.expr(f"`{self.column}` div {self.width}L")
+        within = F.greatest(F.least(number, F.lit(self.last)), F.lit(self.first))
+        return F.when(F.col(self.column).isNotNull(), within.cast("bigint"))
 
 
 def plan_segments(df: DataFrame, column: str, rows_per_segment: int | None = None) -> Segments:
-    """Choose segment widths for ``column`` of ``df`` from its min, max and count.
+    """Choose segment widths for ``column`` of ``df`` from its count and its outer quantiles.
 
     At least as many segments as the cluster has cores, so small inputs still run
-    in parallel; otherwise about ``rows_per_segment`` rows per segment.
+    in parallel; otherwise about ``rows_per_segment`` rows per segment. A few stray
+    values far outside join the outermost segments instead of stretching all of them.
     """
     spark = df.sparkSession
     if rows_per_segment is None:
         rows_per_segment = int(spark.conf.get(SEGMENT_ROWS_CONF, str(DEFAULT_SEGMENT_ROWS)))
-    lo, hi, n = df.agg(F.min(column), F.max(column), F.count(column)).first()
+    outer = F.percentile_approx(column, [0.001, 0.999], 100_000)
+    bounds, n = df.agg(outer, F.count(column)).first()
     if not n:
-        return Segments(column, 1, 0, 1)
+        return Segments(column, 1, 0, 0)
     wanted = max(spark.sparkContext.defaultParallelism, math.ceil(n / rows_per_segment))
-    span = (abs(int(hi)) + abs(int(lo))) if (lo < 0 < hi) else int(hi) - int(lo) + 1
-    width = max(1, math.ceil(span / wanted))
-    return Segments(column, width, int(n), wanted)
+    lo, hi = (int(b) for b in bounds)
+    width = max(1, math.ceil((hi - lo + 1) / wanted))
+    # A segment more on either side takes the rows beyond the quantiles.
+    return Segments(column, width, _div(lo, width) - 1, _div(hi, width) + 1)
+
+
+def _div(a: int, b: int) -> int:
+    """Integer division that rounds towards zero, as SQL does."""
+    return a // b if a >= 0 else -(-a // b)
 
 
 def bounded_broadcast(summary: DataFrame, max_rows: int) -> DataFrame:
@@ -104,16 +118,18 @@ def across_segments(keys: list[str]) -> Window:
 def running_max_before(
     df: DataFrame, order: str, value: str, out: str, segments: Segments
 ) -> DataFrame:
-    """Add ``out``: the largest ``value`` among rows with a smaller ``order``, over all
-    rows (null for the first). ``df`` comes from :func:`unique_by_order`.
+    """One row per ``order`` with ``out``: the largest ``value`` among rows with a smaller
+    ``order``, over all rows (null for the first).
 
-    The segment maxima are taken on the same layout, scanned in one small window
-    and broadcast back; the number of segments bounds their size.
+    Copies do not change a maximum, so the segments' maxima come straight from ``df``, by partial
+    aggregates; they are scanned in one small window and broadcast back. Only the rows
+    themselves are shuffled.
     """
-    d = df
     w = segment_window([], [order])
+    d = unique_by_order(df, order, segments)
     d = d.withColumn("_in_segment", F.max(value).over(w.rowsBetween(UNBOUNDED, -1)))
-    seg_max = d.groupBy(SEGMENT).agg(F.max(value).alias("_segment_max"))
+    seg_max = df.where(F.col(order).isNotNull()).groupBy(segments.expr().alias(SEGMENT))
+    seg_max = seg_max.agg(F.max(value).alias("_segment_max"))
     before = seg_max.select(
         SEGMENT,
         F.max("_segment_max")

@@ -28,7 +28,6 @@ from tidewater.operators.segments import (
     bounded_broadcast,
     plan_segments,
     running_max_before,
-    unique_by_order,
 )
 
 
@@ -43,8 +42,7 @@ def with_prev_max(
     readings of any key that arrived earlier (null for the first)."""
     r = with_level(df, value).select(*columns)
     segments = plan_segments(r, order)
-    u = unique_by_order(r, order, segments)
-    return running_max_before(u, order, ts, "prev_max", segments)
+    return running_max_before(r, order, ts, "prev_max", segments)
 
 
 def window_end(ts: Column, size: int) -> Column:
@@ -201,7 +199,7 @@ def timer_firings(df: DataFrame, deadline: int = 5, delay: int = 2) -> DataFrame
     """
     r = with_level(df).select("seq", "id", "ts", "vc")
     segments = plan_segments(r, "seq")
-    u = running_max_before(unique_by_order(r, "seq", segments), "seq", "ts", "prev_max", segments)
+    u = running_max_before(r, "seq", "ts", "prev_max", segments)
     max_now = F.greatest(F.col("prev_max"), F.col("ts"))
     advances = F.col("prev_max").isNull() | (max_now > F.col("prev_max"))
     fires = advances & (max_now - F.lit(delay) > F.lit(deadline))
@@ -234,8 +232,8 @@ def lateness_refires(df: DataFrame, size: int = 10, delay: int = 3, lateness: in
 
     The firing reading of window end ``e`` is the first reading whose running
     maximum reaches ``e + delay``. The running maximum is monotone, so each
-    watermark advance covers a range of window ends; exploding those ranges gives
-    one row per window end that is ever passed, a table bounded by the time span.
+    watermark advance covers a range of window ends; exploding the ends that readings
+    can have gives at most a few rows for each advance, however far it jumps.
     """
     p = with_prev_max(df)
     ma = F.greatest(F.col("prev_max"), F.col("ts"))
@@ -244,9 +242,13 @@ def lateness_refires(df: DataFrame, size: int = 10, delay: int = 3, lateness: in
     adv = p.where(F.col("prev_max").isNotNull() & (F.col("ts") > F.col("prev_max")))
     lo = floor_to(F.col("prev_max") - F.lit(delay), size) + F.lit(size)
     hi = floor_to(F.col("ts") - F.lit(delay), size)
-    reach = adv.where(lo <= hi).select(
-        F.explode(F.sequence(lo, hi, F.lit(size).cast("bigint"))).alias("_we"), F.col("seq").alias("_reach_seq")
-    )
+    # Readings kept so far lie at or before the old maximum, and later ones within the allowed
+    # lateness of the new one, so the ends in the middle of a long jump belong to no reading.
+    step = F.lit(size).cast("bigint")
+    near_old = F.sequence(lo, F.least(hi, floor_to(F.col("prev_max"), size) + F.lit(size)), step)
+    near_new = F.sequence(F.greatest(lo, floor_to(F.col("ts") - F.lit(delay + lateness), size)), hi, step)
+    ends = F.when(lo <= hi, F.array_union(near_old, near_new))
+    reach = adv.select(F.explode(ends).alias("_we"), F.col("seq").alias("_reach_seq"))
 
     w_all = Window.partitionBy("id", "_ws")
     w_first = Window.partitionBy("id", "_ws").orderBy("seq")

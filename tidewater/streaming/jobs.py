@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tidewater.functions.time import utc_hour_bucket
 from tidewater.operators import parse
 from tidewater.operators.text import running_counts_from_totals, word_counts, words
-from tidewater.operators.segments import plan_segments, running_max_before, unique_by_order
+from tidewater.operators.segments import plan_segments, running_max_before
 from tidewater.operators.watermarks import tag_windows
 from tidewater.session import use_rocksdb_state, use_utc
 from tidewater.sinks.files import move_folders
@@ -263,7 +263,7 @@ def late_split_sink(
             mark = prev.agg(F.max("mark")).first()[0]
         b = batch.where(F.col("vc").isNotNull()).select("seq", "id", "ts", "vc")
         segments = plan_segments(b, "seq")
-        b = running_max_before(unique_by_order(b, "seq", segments), "seq", "ts", "_in_batch", segments)
+        b = running_max_before(b, "seq", "ts", "_in_batch", segments)
         b = b.withColumn("prev_max", F.greatest(F.col("_in_batch"), F.lit(mark).cast("bigint")))
         t = tag_windows(b, size, delay, lateness).withColumn("window_start", F.timestamp_seconds("_ws")).persist()
         cols = ["seq", "id", "ts", "vc", "window_start"]
