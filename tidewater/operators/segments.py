@@ -64,7 +64,7 @@ def plan_segments(df: DataFrame, column: str, rows_per_segment: int | None = Non
     spark = df.sparkSession
     if rows_per_segment is None:
         rows_per_segment = int(spark.conf.get(SEGMENT_ROWS_CONF, str(DEFAULT_SEGMENT_ROWS)))
-    outer = F.percentile_approx(column, [0.001, 0.999], 100_000)
+    outer = F.percentile_approx(column, [0.001, 0.999], 10_000)
     bounds, n = df.agg(outer, F.count(column)).first()
     if not n:
         return Segments(column, 1, 0, 0)
