@@ -202,6 +202,37 @@ def test_suffix_tree_predicts_unseen_texts_better_than_words(spark):
     assert unseen[0] > unseen[1]
 
 
+def test_suffix_tree_scores_follow_its_rule(spark, docs):
+    """Against the rule written out for one context after another, with several ranges and units."""
+    learned = [b"\n" + " ".join((r[1] or "").split()).lower().encode() + b"\n" for r in ROWS if r[0] not in (2, 8)]
+    seen = {}
+    for text in learned:
+        for i in range(1, len(text)):
+            for k in range(min(i, suffix_tree.DEPTH) + 1):
+                seen.setdefault(text[i - k : i], Counter())[text[i]] += 1
+    total = sum(seen[b""].values())
+    known = {b"": [(seen[b""][x] + 0.5) / (total + 128) for x in range(256)]}
+    suffix = lambda c: next(c[i:] for i in range(len(c) + 1) if c[i:] in known)
+    for context in sorted(seen, key=len)[1:]:
+        found, shorter = seen[context], known[suffix(context)]
+        n, new = sum(found.values()), len(found)
+        smooth = [(found[x] + new * shorter[x]) / (n + new) for x in range(256)]
+        if n >= suffix_tree.LEAST_COUNT and n * sum(a * math.log(a / b) for a, b in zip(smooth, shorter)) >= suffix_tree.LEAST_GAIN:
+            known[context] = smooth
+    text = b"\n" + EDITED.encode() + b"\n"
+    want = sum(math.log10(known[suffix(text[max(0, i - suffix_tree.DEPTH) : i])][text[i]]) for i in range(1, len(text)))
+    marked = docs.selectExpr("doc_id", "text", "coalesce(doc_id, 0) in (2, 8) as held_out").union(spark.createDataFrame([(99, EDITED, True)], "a long, b string, c boolean"))
+    got = {r.doc_id: r.score for r in suffix_tree.scores(marked.repartition(3)).collect()}
+    assert got[99] == pytest.approx(want, abs=1e-3)
+
+
+def test_suffix_tree_remembers_rare_contexts_however_large_the_corpus(spark):
+    filler = spark.range(2000).select("id", F.lit(prose(1700)).alias("text"), F.lit(False).alias("held_out"))
+    rare = spark.range(5000, 5061).select("id", F.lit("qzxjvkwyq").alias("text"), (F.col("id") == 5060).alias("held_out"))
+    got = suffix_tree.scores(filler.union(rare).withColumnRenamed("id", "doc_id")).where("held_out").first()
+    assert got.score > -8
+
+
 def test_token_totals_follow_changes(spark, tmp_path):
     kind = "doc_id long, source string, lang string, tokenizer string, n_tokens long"
     old = spark.createDataFrame([(1, "a", "en", "v1", 5), (2, "a", None, "v1", 7), (3, "b", "en", "v1", 1)], kind)

@@ -1,47 +1,53 @@
 """Language-model scores of texts from a probabilistic suffix tree.
 
 The model predicts the next byte from the longest remembered suffix of the text so far.
-A context is remembered if it is frequent enough and its next bytes differ, by their
-divergence, from what its own suffix predicts. As a context must make up a fixed share of
-all bytes, the model's size has a bound that does not depend on the corpus.
+A context is remembered if it was seen often enough and its next bytes differ, by their
+divergence, from what its own suffix predicts. Both are absolute measures, so the model
+grows with the corpus and never has to fit into one task:
+
+* Each byte and the bytes before it, nearest first, are one number. In the order of
+  these numbers all places where a context occurs are neighbours, so the order is cut
+  into ranges of equal work and each task learns the contexts of one range.
+* The few contexts that reach over a cut are learned beforehand and given to all tasks.
+* Texts are taken in units. A unit asks each range once for each different number in it,
+  and says how often its training texts have it. The answers meet the unit's texts again.
 
 For comparison each text also gets the score of a plain word model with add-one
-smoothing. Its counts cover every word of the training texts, so they stay distributed:
-words meet their counts by hash, packed in arrays. Words that are frequent everywhere are
-few; every task gets their counts, so no task has to collect their occurrences.
+smoothing. Words are counted and looked up in the same way, by their hashes.
 """
 
 from __future__ import annotations
 
-import uuid
-from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm import tables, utf8
 
-DEPTH = 5
-#: A context must make up this share of all training bytes to be remembered.
-LEAST_SHARE = 5e-6
-#: Its divergence from what its own suffix predicts, times its share of all bytes, must reach this.
-LEAST_GAIN = 2e-6
-#: Words of at least this share of all tokens are handed to every task with their counts.
-COMMON_SHARE = 1e-4
+DEPTH = 7
+#: A context must have been seen so often to be remembered.
+LEAST_COUNT = 4
+#: Its divergence from what its own suffix predicts, times its count, must reach this.
+LEAST_GAIN = 8.0
 HELD_OUT = "pmod(crc32(cast(cast(doc_id as string) as binary)), 7) = 2"
 
 #: A task passes its counts on when it holds this many different strings.
 _MOST_STRINGS = 1 << 21
+_SLICE_BYTES = 2 << 20
+_UNIT_BYTES = 32 << 20
+#: For even ranges, one in so many different strings is looked at, in one in so many slices.
+_SAMPLE_STEP, _SAMPLE_SLICES = 1 << 12, 8
 _END = 10
 _END_WORD = np.uint64(1)
-_LANE = 1024
+_NEXT = np.uint64(0xFF)
+_TEXTS, _WORDS, _STRINGS = range(3)
 _COUNTS = "place int, kind int, keys binary, counts binary"
-_DOC = np.dtype([("id", "<i8"), ("has_id", "?"), ("held_out", "?"), ("n_tokens", "<i8"), ("n_known", "<i8"), ("base", "<f8"), ("score", "<f8")])
-_WORK = "place int, batch long, docs binary, n_docs int, owners binary, keys binary, counts binary, known binary, sums binary"
-_WORK_NAMES = [x.split()[0] for x in _WORK.split(", ")]
+_DOC = np.dtype([("id", "<i8"), ("has_id", "?"), ("held_out", "?"), ("size", "<i8")])
+_WORK = "place int, unit long, kind int, n long, keys binary, counts binary"
 
 
 def plain(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -85,12 +91,33 @@ def histories(data: np.ndarray) -> np.ndarray:
     return (code & ((np.uint64(1) << (length * np.uint64(8))) - np.uint64(1)))[1:]
 
 
-def _counter(places: int):
-    """Counts words (kind 0) and byte strings of 1 to DEPTH + 1 bytes (kind: their length)."""
+def nearest_first(codes: np.ndarray) -> np.ndarray:
+    """Histories with the nearest byte before each byte in front, then those further back; the byte itself stays last."""
+    turned = codes.byteswap()
+    return (turned << np.uint64(8)) | (turned >> np.uint64(56))
+
+
+def _strings(data: np.ndarray) -> np.ndarray:
+    return nearest_first(histories(data))
+
+
+def _context(keys: np.ndarray, length: int) -> np.ndarray:
+    """The nearest ``length`` bytes of each string's context, the others as zeros."""
+    return keys & np.uint64((1 << 64) - (1 << 8 * (8 - length)))
+
+
+def _sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for i, batch in enumerate(utf8.slices(batches, "text", _SLICE_BYTES)):
+        if i % _SAMPLE_SLICES == 0:
+            keys, _ = _tally(_strings(plain(batch.column("text"))[0]))
+            yield pa.record_batch({"key": keys[min(len(keys), _SAMPLE_STEP) // 2 :: _SAMPLE_STEP].view(np.int64)})
+
+
+def _counter(places: int, edges: np.ndarray = np.zeros(0, np.uint64)):
+    """Counts words, and next bytes between each two edges in the order of strings (as cell * 256 + byte)."""
 
     def rows(kind: int, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-        # Strings meet by context, so that each context has all its next bytes in one place.
-        place = (utf8.mix(keys >> np.uint64(8)) if kind else keys) % np.uint64(places)
+        place = utf8.mix(keys) % np.uint64(places)
         order = np.argsort(place, kind="stable")
         cuts = np.searchsorted(place[order], np.arange(places + 1, dtype=np.uint64))
         there = np.flatnonzero(np.diff(cuts))
@@ -100,198 +127,236 @@ def _counter(places: int):
             "keys": pa.array([keys[x].tobytes() for x in part], pa.binary()), "counts": pa.array([counts[x].tobytes() for x in part], pa.binary()),
         })
 
-    def strings(keys: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
-        for n in range(1, DEPTH + 2):
-            reach = (keys >> np.uint64(8 * (n - 1))) != 0
-            yield rows(n, *_add_up([keys[reach] & np.uint64((1 << 8 * n) - 1)], [counts[reach]]))
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        longest = [], []
-        for batch in utf8.slices(batches, "text"):
+        held = {_WORDS: ([], []), _STRINGS: ([], [])}
+        for batch in utf8.slices(batches, "text", _SLICE_BYTES):
             data, bounds = plain(batch.column("text"))
             words, _ = tokens(data, bounds)
-            yield rows(0, *_tally(np.append(words, np.full(batch.num_rows, _END_WORD))))
-            keys, counts = _tally(histories(data))
-            longest[0].append(keys)
-            longest[1].append(counts)
-            if len(longest[0]) > 8:
-                longest = tuple([x] for x in _add_up(*longest))
-                if len(longest[0][0]) > _MOST_STRINGS:
-                    yield from strings(longest[0][0], longest[1][0])
-                    longest = [], []
-        if longest[0]:
-            yield from strings(*_add_up(*longest))
+            keys, counts = _tally(_strings(data))
+            cells = (np.searchsorted(edges, keys, side="right").astype(np.uint64) << np.uint64(8)) | (keys & _NEXT)
+            for kind, found in ((_WORDS, _tally(np.append(words, np.full(batch.num_rows, _END_WORD)))), (_STRINGS, _add_up([cells], [counts]))):
+                for part, new in zip(held[kind], found):
+                    part.append(new)
+                if len(held[kind][0]) > 8:
+                    held[kind] = tuple([x] for x in _add_up(*held[kind]))
+                    if len(held[kind][0][0]) > _MOST_STRINGS:
+                        yield rows(kind, held[kind][0][0], held[kind][1][0])
+                        held[kind] = [], []
+        for kind, part in held.items():
+            if part[0]:
+                yield rows(kind, *_add_up(*part))
 
     return run
 
 
 def _sum_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The counts of next bytes; of words only how many there are, different ones (key 0) and all (key 1)."""
     parts: dict[tuple[int, int], tuple[list, list]] = {}
     for batch in batches:
         for place, kind, keys, counts in zip(*(c.to_pylist() for c in batch.columns)):
             part = parts.setdefault((place, kind), ([], []))
             part[0].append(np.frombuffer(keys, np.uint64))
             part[1].append(np.frombuffer(counts, np.int64))
-    for (place, kind), part in parts.items():
+    for (_, kind), part in parts.items():
         keys, counts = _add_up(*part)
-        yield pa.record_batch({"place": [place], "kind": [kind], "keys": [keys.tobytes()], "counts": [counts.tobytes()], "n": [len(keys)], "total": [int(counts.sum())]},
-                              schema=_SUMMED)
+        if kind == _WORDS:
+            keys, counts = np.arange(2, dtype=np.uint64), np.array([len(keys), counts.sum()])
+        yield pa.record_batch({"kind": np.full(len(keys), kind, np.int32), "key": keys.view(np.int64), "n": counts})
+
+
+def _edges(cuts: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each length from 1, the contexts that hold a cut: where they start and end in the order of strings."""
+    out = []
+    for length in range(1, DEPTH + 1):
+        start = np.unique(_context(cuts, length))
+        out.append((start, start + np.uint64(1 << 8 * (8 - length))))
+    return out
+
+
+def _remembered(count: np.ndarray, gain: np.ndarray) -> np.ndarray:
+    return (count >= LEAST_COUNT) & (gain >= LEAST_GAIN)
+
+
+def wide_contexts(cuts: np.ndarray, edges: np.ndarray, cells: np.ndarray, counts: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each length from 0, the contexts that hold a cut and the probabilities of all next bytes after them."""
+    sums = np.zeros((len(edges) + 2, 256))
+    np.add.at(sums, ((cells >> np.uint64(8)).astype(np.int64) + 1, (cells & _NEXT).astype(np.int64)), counts)
+    sums = np.cumsum(sums, axis=0)
+    out = [(np.zeros(1, np.uint64), (sums[-1:] + 0.5) / (sums[-1].sum() + 128))]
+    for length, (start, end) in enumerate(_edges(cuts), 1):
+        found = sums[np.searchsorted(edges, end, side="right")] - sums[np.searchsorted(edges, start, side="right")]
+        shorter = out[-1][1][np.searchsorted(out[-1][0], _context(start, length - 1))]
+        total, new = found.sum(axis=1, keepdims=True), np.count_nonzero(found, axis=1)[:, None]
+        smooth = (found + new * shorter) / np.maximum(total + new, 1)
+        gain = total * (smooth * np.log(np.where(total > 0, smooth, 1) / shorter)).sum(axis=1, keepdims=True)
+        is_real = (start >> np.uint64(8 * (8 - length))) & _NEXT != 0
+        out.append((start, np.where(_remembered(total, gain) & is_real[:, None], smooth, shorter)))
+    return out
+
+
+def probabilities(keys: np.ndarray, counts: np.ndarray, wide: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """For each string, how probable its last byte is after the longest remembered suffix of its context.
+
+    ``keys`` are sorted and hold all strings with counts of their range; contexts that
+    reach beyond it are in ``wide``. Strings never counted may be among them.
+    """
+    levels = [(keys, counts, None)]
+    for length in range(DEPTH - 1, -1, -1):
+        longer, n, _ = levels[-1]
+        short, to = np.unique(_context(longer, length) | (longer & _NEXT), return_inverse=True)
+        levels[-1] = longer, n, to
+        levels.append((short, np.bincount(to, weights=n, minlength=len(short)), None))
+    out = wide[0][1][0, (levels.pop()[0] & _NEXT).astype(np.int64)]
+    for length in range(1, DEPTH + 1):
+        string, n, to = levels.pop()
+        context, shorter = string >> np.uint64(8), out[to]
+        heads = np.flatnonzero(np.append(True, context[1:] != context[:-1]))
+        sizes = np.diff(np.append(heads, len(string)))
+        total, new = np.add.reduceat(n, heads), np.add.reduceat((n > 0).astype(np.int64), heads)
+        smooth = (n + np.repeat(new, sizes) * shorter) / np.repeat(np.maximum(total + new, 1), sizes)
+        # Bytes never seen after the context keep their proportions, so they count as one.
+        seen = np.where(n > 0, shorter, 0.0)
+        unseen = new / np.maximum(total + new, 1)
+        gain = np.add.reduceat(np.where(n > 0, smooth * np.log(np.where(n > 0, smooth, 1) / shorter), 0.0), heads)
+        gain += np.maximum(1 - np.add.reduceat(seen, heads), 0) * unseen * np.log(np.where(new > 0, unseen, 1))
+        is_real = (string[heads] >> np.uint64(8 * (8 - length))) & _NEXT != 0
+        out = np.where(np.repeat(_remembered(total, total * gain) & is_real, sizes), smooth, shorter)
+        starts, known = wide[length]
+        first, last = np.searchsorted(string, starts), np.searchsorted(string, starts | _NEXT, side="right")
+        for i in np.flatnonzero(last > first):
+            out[first[i] : last[i]] = known[i, (string[first[i] : last[i]] & _NEXT).astype(np.int64)]
+    return out
+
+
+def _pack(values: np.ndarray) -> bytes:
+    """Values compressed, first bytes first, then all second bytes and so on."""
+    return pa.compress(values.view(np.uint8).reshape(len(values), -1).T.tobytes(), "zstd", asbytes=True)
+
+
+def _unpack(packed: bytes, n: int, kind: str) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    raw = np.frombuffer(pa.decompress(packed, n * size, "zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(raw.reshape(size, n).T).view(kind).ravel()
+
+
+def _work(rows: list[tuple]) -> pa.RecordBatch:
+    kinds = [pa.int32(), pa.int64(), pa.int32(), pa.int64(), pa.binary(), pa.binary()]
+    return pa.record_batch([pa.array(x, t) for x, t in zip(zip(*rows), kinds)], [x.split()[0] for x in _WORK.split(", ")])
+
 
+def _owned_words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All words with the end of each text as one more, and the text of each."""
+    words, first = tokens(data, bounds)
+    texts = np.arange(len(bounds) - 1)
+    return np.append(words, np.full(len(texts), _END_WORD)), np.append(np.repeat(texts, np.diff(first)), texts)
 
-_SUMMED = pa.schema([("place", pa.int32()), ("kind", pa.int32()), ("keys", pa.binary()), ("counts", pa.binary()), ("n", pa.int64()), ("total", pa.int64())])
 
+def _asker(places: int, cuts: np.ndarray):
+    """Puts texts into units; each unit asks for its words and strings, with their counts in its training texts."""
+    ranges = {_WORDS: np.array([(p << 64) // places for p in range(1, places)], np.uint64), _STRINGS: cuts}
 
-def _frequent(n_bytes: int, n_tokens: int):
-    """Of the counts, those that the model or all tasks need: common words, and strings after common contexts."""
+    def rows(unit: int, docs: list, texts: list, asked: dict) -> Iterator[pa.RecordBatch]:
+        data = b"".join(texts)
+        yield _work([(unit % places, unit, _TEXTS, len(data), np.concatenate(docs).tobytes(), pa.compress(data, "zstd", asbytes=True))])
+        for kind, part in asked.items():
+            keys, counts = _add_up(*part)
+            bounds = np.concatenate([[0], np.searchsorted(keys, ranges[kind]), [len(keys)]])
+            yield _work([
+                (int(p), unit, kind, int(bounds[p + 1] - bounds[p]), _pack(np.diff(keys[bounds[p] : bounds[p + 1]], prepend=np.uint64(0))),
+                 _pack(counts[bounds[p] : bounds[p + 1]].astype(np.uint32)))
+                for p in np.flatnonzero(np.diff(bounds))
+            ])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for kind, keys, counts in zip(*(batch.column(c).to_pylist() for c in ("kind", "keys", "counts"))):
-                key, count = np.frombuffer(keys, np.uint64), np.frombuffer(counts, np.int64)
-                if kind:
-                    _, context = np.unique(key >> np.uint64(8), return_inverse=True)
-                    keep = np.bincount(context, weights=count)[context] >= LEAST_SHARE * n_bytes
-                else:
-                    keep = count >= COMMON_SHARE * n_tokens
-                yield pa.record_batch({"kind": np.full(keep.sum(), kind, np.int32), "key": key[keep].view(np.int64), "n": count[keep]})
+        task = TaskContext.get()
+        unit = (task.partitionId() if task else 0) << 32
+        docs, texts, asked = [], [], {_WORDS: ([], []), _STRINGS: ([], [])}
+        for batch in utf8.slices(batches, "text", _SLICE_BYTES):
+            data, bounds = plain(batch.column("text"))
+            doc = np.zeros(batch.num_rows, dtype=_DOC)
+            ids = batch.column("doc_id")
+            doc["id"], doc["has_id"] = ids.fill_null(0).to_numpy(), ids.is_valid().to_numpy(zero_copy_only=False)
+            doc["held_out"], doc["size"] = batch.column("held_out").to_numpy(zero_copy_only=False), np.diff(bounds)
+            docs.append(doc)
+            texts.append(data.tobytes())
+            words, owner = _owned_words(data, bounds)
+            for kind, keys, held_out in ((_WORDS, words, doc["held_out"][owner]), (_STRINGS, _strings(data), np.repeat(doc["held_out"], doc["size"]))):
+                (learned, counts), (others, _) = _tally(keys[~held_out]), _tally(keys[held_out])
+                asked[kind][0].extend([learned, others])
+                asked[kind][1].extend([counts, np.zeros(len(others), np.int64)])
+                if len(asked[kind][0]) > 8:
+                    asked[kind] = tuple([x] for x in _add_up(*asked[kind]))
+            if sum(map(len, texts)) >= _UNIT_BYTES:
+                yield from rows(unit, docs, texts, asked)
+                unit, docs, texts, asked = unit + 1, [], [], {_WORDS: ([], []), _STRINGS: ([], [])}
+        if docs:
+            yield from rows(unit, docs, texts, asked)
 
     return run
 
 
-class SuffixTree:
-    """An automaton over the remembered contexts and what leads to them.
+def _answerer(shared):
+    """Answers with the counts of words and the log10 probabilities of strings, in the order asked."""
 
-    ``after[state, byte]`` is the next state, ``logs[state, byte]`` the byte's log10
-    probability there.
-    """
-
-    def __init__(self, strings: dict[int, tuple[np.ndarray, np.ndarray]]):
-        counts: dict[bytes, np.ndarray] = {b"": np.zeros(256)}
-        for n, (keys, found) in sorted(strings.items()):
-            for key, count in zip(keys.tolist(), found.tolist()):
-                text = key.to_bytes(n, "big")
-                counts.setdefault(text[:-1], np.zeros(256))[text[-1]] += count
-        known = {b"": (counts[b""] + 0.5) / (counts[b""].sum() + 128)}
-        for context in sorted(counts, key=len)[1:]:
-            found, shorter = counts[context], known[self._suffix(context, known)]
-            new = np.count_nonzero(found)
-            smooth = (found + new * shorter) / (found.sum() + new)
-            if found.sum() * (smooth * np.log(smooth / shorter)).sum() >= LEAST_GAIN * counts[b""].sum():
-                known[context] = smooth
-        states = sorted({c[:i] for c in known for i in range(len(c) + 1)}, key=lambda c: (len(c), c))
-        index = {c: i for i, c in enumerate(states)}
-        children = defaultdict(list)
-        for context in states[1:]:
-            children[context[:-1]].append((context[-1], index[context]))
-        self.after = np.zeros((len(states), 256), dtype=np.int32)
-        self.logs = np.empty((len(states), 256), dtype=np.float32)
-        for i, context in enumerate(states):
-            if i:
-                self.after[i] = self.after[index[self._suffix(context, index)]]
-            self.logs[i] = np.log10(known[context if context in known else self._suffix(context, known)])
-            for byte, longer in children[context]:
-                self.after[i, byte] = longer
-
-    @staticmethod
-    def _suffix(context: bytes, among: dict) -> bytes:
-        return next(context[i:] for i in range(1, len(context) + 1) if context[i:] in among)
-
-    def score(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """The log10 probability of each text. Texts end with the end mark, which also precedes the first.
-
-        The state depends on the last bytes alone, so long texts are cut into lanes that
-        run side by side, each after a few bytes to find its state.
-        """
-        n_lanes = -(-len(data) // _LANE)
-        padded = np.full(n_lanes * _LANE + DEPTH, _END, dtype=np.uint8)
-        padded[DEPTH : DEPTH + len(data)] = data
-        lanes = np.lib.stride_tricks.as_strided(padded, (_LANE + DEPTH, n_lanes), (1, _LANE)).astype(np.int64)
-        after, logs = self.after.ravel(), self.logs.ravel()
-        state = np.zeros(n_lanes, dtype=np.int64)
-        out = np.empty((_LANE, n_lanes), dtype=np.float32)
-        for i, byte in enumerate(lanes):
-            at = state * 256 + byte
-            if i >= DEPTH:
-                out[i - DEPTH] = logs[at]
-            state = after[at].astype(np.int64)
-        return np.add.reduceat(out.T.ravel()[: len(data)], bounds[:-1], dtype=np.float64)
-
-
-def _scorer(shared, places: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree, common, counts = shared.value
-        for batch in utf8.slices(batches, "text"):
-            data, bounds = plain(batch.column("text"))
-            words, first = tokens(data, bounds)
-            owner = np.repeat(np.arange(batch.num_rows), np.diff(first))
-            at = np.minimum(np.searchsorted(common, words), max(0, len(common) - 1))
-            is_common = common[at] == words if len(common) else np.zeros(len(words), bool)
-            docs = np.zeros(batch.num_rows, dtype=_DOC)
-            ids = batch.column("doc_id")
-            docs["id"], docs["has_id"] = ids.fill_null(0).to_numpy(), ids.is_valid().to_numpy(zero_copy_only=False)
-            docs["held_out"] = batch.column("held_out").to_numpy(zero_copy_only=False)
-            docs["n_tokens"] = np.diff(first) + 1
-            docs["n_known"] = np.bincount(owner[is_common], minlength=len(docs))
-            docs["base"] = np.bincount(owner[is_common], weights=np.log10(counts[at[is_common]] + 1.0), minlength=len(docs))
-            docs["score"] = tree.score(data, bounds)
-            name = uuid.uuid4().int >> 65
-            rows = [(name % places, name, docs.tobytes(), len(docs), None, None, None, None, None)]
-            rare = np.flatnonzero(~is_common)
-            place = words[rare] % np.uint64(places)
-            order = np.argsort(place, kind="stable")
-            cuts = np.searchsorted(place[order], np.arange(places + 1, dtype=np.uint64))
-            for p in np.flatnonzero(np.diff(cuts)):
-                part = rare[order[cuts[p] : cuts[p + 1]]]
-                rows.append((int(p), name, None, len(docs), owner[part].astype(np.int32).tobytes(), words[part].tobytes(), None, None, None))
-            yield _work(rows)
+        parts: dict[tuple[int, int], list] = {}
+        for batch in batches:
+            for row in zip(*(c.to_pylist() for c in batch.columns)):
+                if row[2] == _TEXTS:
+                    yield _work([row])
+                else:
+                    parts.setdefault((row[0], row[2]), []).append(row)
+        while parts:
+            (place, kind), asked = parts.popitem()
+            keys = np.concatenate([np.cumsum(_unpack(row[4], row[3], "<u8"), dtype=np.uint64) for row in asked])
+            counts = np.concatenate([_unpack(row[5], row[3], "<u4") for row in asked])
+            key, to = np.unique(keys, return_inverse=True)
+            del keys
+            found = np.bincount(to, weights=counts, minlength=len(key))
+            found = found if kind == _WORDS else np.log10(probabilities(key, found, shared.value)).astype(np.float32)
+            at = 0
+            for _, unit, _, n, _, _ in asked:
+                yield _work([(place, unit, kind, n, None, _pack(found[to[at : at + n]]))])
+                at += n
 
     return run
 
 
-def _work(rows: list[tuple]) -> pa.RecordBatch:
-    kinds = [pa.int32(), pa.int64(), pa.binary(), pa.int32(), *[pa.binary()] * 5]
-    return pa.record_batch([pa.array(x, t) for x, t in zip(zip(*rows), kinds)], _WORK_NAMES)
+def _finish(n_tokens: int, n_distinct: int):
+    """Scores of each unit's texts from the answers, which stand in the order of its words and strings."""
 
+    def look_up(among: np.ndarray, values: np.ndarray, keys: np.ndarray) -> np.ndarray:
+        order = np.argsort(keys)
+        out = np.empty(len(keys))
+        out[order] = values[np.searchsorted(among, keys[order])]
+        return out
 
-def _look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Puts counts to rare words: for each batch of texts, how many are known and their sum of log10(count + 1)."""
-    asked, keys, counts = [], [], []
-    for batch in batches:
-        for row in batch.to_pylist():
-            if row["docs"] is not None:
-                yield _work([tuple(row.values())])
-            elif row["counts"] is not None:
-                keys.append(np.frombuffer(row["keys"], np.uint64))
-                counts.append(np.frombuffer(row["counts"], np.int64))
-            else:
-                asked.append(row)
-    key, count = _add_up(keys, counts) if keys else (np.zeros(1, np.uint64), np.zeros(1, np.int64))
-    for row in asked:
-        owner, word = np.frombuffer(row["owners"], np.int32), np.frombuffer(row["keys"], np.uint64)
-        at = np.minimum(np.searchsorted(key, word), len(key) - 1)
-        found = np.where(key[at] == word, count[at], 0)
-        known = np.bincount(owner[found > 0], minlength=row["n_docs"]).astype(np.int32)
-        sums = np.bincount(owner, weights=np.log10(found + 1.0), minlength=row["n_docs"])
-        yield _work([(row["place"], row["batch"], None, row["n_docs"], None, None, None, known.tobytes(), sums.tobytes())])
-
-
-def _finish(n_tokens: int, n_distinct: int, n_end: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts: dict[int, list] = {}
+        units: dict[int, list] = {}
         for batch in batches:
-            for name, docs, n, known, sums in zip(*(batch.column(c).to_pylist() for c in ("batch", "docs", "n_docs", "known", "sums"))):
-                part = parts.setdefault(name, [None, np.zeros(n, np.int64), np.zeros(n)])
-                if docs is not None:
-                    part[0] = np.frombuffer(docs, _DOC)
-                else:
-                    part[1] += np.frombuffer(known, np.int32)
-                    part[2] += np.frombuffer(sums, np.float64)
-        for docs, known, sums in parts.values():
-            base = docs["base"] + sums + np.log10(n_end + 1) - docs["n_tokens"] * np.log10(n_tokens + n_distinct + 1)
-            yield pa.record_batch({
-                "doc_id": pa.array(docs["id"], mask=~docs["has_id"]), "held_out": pa.array(docs["held_out"]), "n_tokens": docs["n_tokens"],
-                "n_known": docs["n_known"] + known + int(n_end > 0), "train_tokens": np.full(len(docs), n_tokens), "base_score": base, "score": docs["score"],
-            })
+            for row in zip(*(c.to_pylist() for c in batch.columns)):
+                units.setdefault(row[1], []).append(row)
+        while units:
+            answers = sorted(units.popitem()[1], key=lambda row: (row[2], row[0]))
+            docs, data = np.frombuffer(answers[0][4], _DOC), np.frombuffer(pa.decompress(answers[0][5], answers[0][3], "zstd", asbytes=True), np.uint8)
+            counts, logs = (np.concatenate([_unpack(row[5], row[3], t) for row in answers if row[2] == kind]) for kind, t in ((_WORDS, "<f8"), (_STRINGS, "<f4")))
+            bounds = np.append(0, np.cumsum(docs["size"]))
+            cuts = np.unique(np.append(np.searchsorted(bounds, np.arange(0, len(data), _SLICE_BYTES)), len(docs)))
+            slices = [(a, b, data[bounds[a] : bounds[b]], bounds[a : b + 1] - bounds[a]) for a, b in zip(cuts, cuts[1:])]
+            words = strings = np.zeros(0, np.uint64)
+            for _, _, text, ends in slices:
+                words = _tally(np.append(words, _owned_words(text, ends)[0]))[0]
+                strings = _tally(np.append(strings, _tally(_strings(text))[0]))[0]
+            for a, b, text, ends in slices:
+                said, owner = _owned_words(text, ends)
+                count, size = look_up(words, counts, said), np.bincount(owner, minlength=b - a)
+                some = docs[a:b]
+                yield pa.record_batch({
+                    "doc_id": pa.array(some["id"], mask=~some["has_id"]), "held_out": pa.array(some["held_out"]), "n_tokens": size,
+                    "n_known": np.bincount(owner[count > 0], minlength=b - a), "train_tokens": np.full(b - a, n_tokens),
+                    "base_score": np.bincount(owner, weights=np.log10(count + 1), minlength=b - a) - size * np.log10(n_tokens + n_distinct + 1),
+                    "score": np.add.reduceat(look_up(strings, logs, _strings(text)), ends[:-1]),
+                })
 
     return run
 
@@ -307,28 +372,21 @@ def scores(docs: DataFrame) -> DataFrame:
     """
     spark, places = docs.sparkSession, tables.partitions(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long"), F.coalesce("held_out", F.lit(False)).alias("held_out"), F.col("text").cast("string"))
-    counted = tables.checkpointed(
-        docs.where("not held_out").select("text").mapInArrow(_counter(places), _COUNTS)
-        .repartition(places, "place").mapInArrow(_sum_counts, _COUNTS + ", n long, total long")
-    )
-    sizes = {r.kind: r for r in counted.groupBy("kind").agg(F.sum("n").alias("n"), F.sum("total").alias("total")).collect()}
-    n_tokens, n_distinct = (sizes[0].total, sizes[0].n) if sizes else (0, 0)
-    frequent = counted.mapInArrow(_frequent(sizes[1].total if sizes else 0, n_tokens), "kind int, key long, n long").toArrow()
-    kind, key, n = (frequent.column(c).to_numpy() for c in ("kind", "key", "n"))
-    key = key.view(np.uint64)
-    tree = SuffixTree({k: (key[kind == k], n[kind == k]) for k in range(1, DEPTH + 2)})
-    by_key = np.argsort(key[kind == 0])
-    common, counts = key[kind == 0][by_key], n[kind == 0][by_key]
-    n_end = docs.where("not held_out").count()
-    shared = spark.sparkContext.broadcast((tree, common, counts))
-    words = counted.where("kind = 0").selectExpr(
-        "place", "0L as batch", "cast(null as binary) as docs", "0 as n_docs", "cast(null as binary) as owners", "keys", "counts",
-        "cast(null as binary) as known", "cast(null as binary) as sums",
+    sample = np.sort(docs.select("text").mapInArrow(_sample, "key long").toArrow().column("key").to_numpy().view(np.uint64))
+    cuts = np.unique(_context(sample[np.arange(1, places) * len(sample) // places], DEPTH)) if len(sample) else sample
+    edges = np.unique(np.concatenate([x for pair in _edges(cuts) for x in pair]))
+    counted = (
+        docs.where("not held_out").select("text").mapInArrow(_counter(places, edges), _COUNTS)
+        .repartition(places, "place").mapInArrow(_sum_counts, "kind int, key long, n long")
+        .groupBy("kind", "key").agg(F.sum("n").alias("n")).toArrow()
     )
-    asked = docs.mapInArrow(_scorer(shared, places), _WORK)
-    looked_up = asked.union(words).repartition(places, "place").mapInArrow(_look_up, _WORK)
-    return looked_up.repartition(places, "batch").mapInArrow(
-        _finish(n_tokens, n_distinct, n_end),
+    kind, key, n = (counted.column(c).to_numpy() for c in ("kind", "key", "n"))
+    n_distinct, n_tokens = (int(n[(kind == _WORDS) & (key == k)].sum()) for k in (0, 1))
+    wide = wide_contexts(cuts, edges, key[kind == _STRINGS].view(np.uint64), n[kind == _STRINGS])
+    shared = spark.sparkContext.broadcast(wide)
+    answered = docs.mapInArrow(_asker(places, cuts), _WORK).repartition(places, "place").mapInArrow(_answerer(shared), _WORK)
+    return answered.repartition(places, "unit").mapInArrow(
+        _finish(n_tokens, n_distinct),
         "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double",
     )
 
