@@ -107,6 +107,15 @@ def test_fuzzy_passages(docs, nothing):
     assert passages.repeated_passages(nothing).count() == 0
 
 
+def test_moved_passages_are_found(spark):
+    one, two, three = prose(150), prose(250), prose(250)
+    docs = spark.createDataFrame([(1, f"{two} {one} {three}"), (2, f"{one} {two} {three}")], "doc_id long, text string")
+    covered = set()
+    for r in passages.repeated_passages(docs).collect():
+        covered |= set(range(r.start, r.end))
+    assert len(covered) >= 645
+
+
 def test_quality_measures(docs, nothing):
     def measure(text):
         w, lines = re.findall(r"[^\x20\x09-\x0D]+", text or ""), [x for x in (text or "").split("\n") if x.strip(" \t\r\v\f")]
