@@ -116,6 +116,14 @@ def test_moved_passages_are_found(spark):
     assert len(covered) >= 645
 
 
+def test_equal_words_beside_a_loose_likeness_are_found(spark):
+    equal, form = prose(60), prose(100).split()
+    filled = " ".join(f"other{i}" if i // 10 % 2 == 0 else w for i, w in enumerate(form))
+    docs = spark.createDataFrame([(1, f"{equal} {' '.join(form)}"), (2, f"{equal} {filled}")], "doc_id long, text string")
+    (found,) = passages.repeated_passages(docs).collect()
+    assert (found.doc_id, found.start, found.source_start) == (2, 0, 0) and found.end >= 60 and found.similarity >= 0.8
+
+
 def test_quality_measures(docs, nothing):
     def measure(text):
         w, lines = re.findall(r"[^\x20\x09-\x0D]+", text or ""), [x for x in (text or "").split("\n") if x.strip(" \t\r\v\f")]
