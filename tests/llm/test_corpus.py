@@ -154,6 +154,15 @@ def test_main_text():
     assert main_text.extract(None, weights) == main_text.extract("<p>", weights) == ""
 
 
+@pytest.mark.parametrize("html", [
+    '<div class="content-sidebar-wrap"><main><p>Some text</p></main></div>', '<div class="has-sidebar"><p>Some text</p></div>',
+    '<form id="menu"><div class="sidebar"><article><p>Some text</p></article></div></form>', '<h2 id="social">Some text</h2>',
+    '<section id="related-work"><p>Some text</p></section>', '<main><p>Some text</p></main><div class="related"><article>Other</article></div>',
+])
+def test_main_text_keeps_articles_in_elements_with_other_names(html):
+    assert main_text.extract(html, {}) == "Some text"
+
+
 def test_mix_meets_targets(spark):
     made = [(i, "abc"[min(2, i % 10 // 4)] if i % 17 else None, i * 7 % 90) for i in range(4000)]
     got = mixing.planned(spark.createDataFrame(made, "doc_id long, source string, size_ long")).collect()

@@ -26,15 +26,19 @@ _TOKEN = re.compile(
     r"|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>|<[!?][^>]*>",
     re.S | re.I,
 )
-_NAMES = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
+_NAMES = re.compile(r"(?<![^\s\"'])(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 
 #: Elements that never hold article text.
 LEFT_OUT = {"head", "title", "nav", "footer", "aside", "form", "button", "select", "menu", "dialog"}
-#: Words in an element's class, id or role that say the same.
+#: Whole names in an element's class, id or role that say the same.
 LEFT_OUT_NAMES = {
     "ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "consent", "cookie",
     "cookies", "disqus", "footer", "header", "menu", "nav", "navbar", "navigation", "newsletter", "notice", "popup", "promo",
     "related", "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "widget",
+    "ad-banner", "ad-box", "ad-container", "ad-slot", "ad-wrapper", "comment-form", "comment-list", "comments-area", "cookie-banner",
+    "cookie-consent", "cookie-notice", "left-sidebar", "main-menu", "main-nav", "main-navigation", "nav-menu", "newsletter-signup",
+    "primary-sidebar", "related-articles", "related-posts", "right-sidebar", "share-buttons", "sidebar-left", "sidebar-right",
+    "site-footer", "site-header", "site-nav", "social-links", "social-share", "widget-area",
 }
 #: Elements that start and end a block of text.
 BLOCKS = {
@@ -43,6 +47,7 @@ BLOCKS = {
     "th", "thead", "tr", "ul",
 } | LEFT_OUT
 _EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
+_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 _CLOSED_BY_BLOCK = {"p", "li", "dt", "dd"}
 ARTICLE = {"article", "main"}
 
@@ -50,20 +55,45 @@ ARTICLE = {"article", "main"}
 LEAST, MOST = 0.01, 5.0
 
 
-def _named_out(attributes: str) -> bool:
-    if "=" not in attributes:
+def _named_out(name: str, attributes: str) -> bool:
+    """Whether a whole class, id or role says so. Ids of headings and sections are made from their titles and say nothing."""
+    if "=" not in attributes or name in _HEADINGS:
         return False
-    names = " ".join(a or b or c for a, b, c in _NAMES.findall(attributes)).lower()
-    return not LEFT_OUT_NAMES.isdisjoint(re.split(r"[^a-z0-9]+", names))
+    for kind, a, b, c in _NAMES.findall(attributes):
+        if not (kind.lower() == "id" and name == "section") and not LEFT_OUT_NAMES.isdisjoint((a or b or c).lower().replace("_", "-").split()):
+            return True
+    return False
+
+
+def _article_holders(tokens: list[re.Match]) -> set[int]:
+    """Which tokens open an element around the page's main element or, without one, around its longest article."""
+    opened: dict[str, list[int]] = {}
+    ends: dict[int, int] = {}
+    for i, token in enumerate(tokens):
+        name = (token[3] or "").lower()
+        if name and not token[2]:
+            opened.setdefault(name, []).append(i)
+        elif name and opened.get(name):
+            ends[opened[name].pop()] = i
+    starts = {"main": [], "article": []}
+    for i in [*ends, *(i for left in opened.values() for i in left)]:
+        if (name := tokens[i][3].lower()) in starts:
+            starts[name].append(i)
+    size = lambda i: tokens[ends.get(i, len(tokens) - 1)].start() - tokens[i].end()
+    at = max(starts["main"] or starts["article"], key=size, default=-1)
+    return {i for left in opened.values() for i in left if i < at} | {i for i, end in ends.items() if i < at < end}
 
 
 def parts(html: str) -> Iterator[tuple[str, str, bool]]:
     """Tags as ("tag", name, inside the article) and texts as ("text", text, inside).
 
-    What stands in elements that are left out is skipped; their own tags are not.
+    What stands in elements that are left out is skipped; their own tags are not. An
+    element around the page's article is never left out.
     """
     at, skipped, depth, article = 0, "", 0, 0
-    for token in _TOKEN.finditer(html):
+    tokens = list(_TOKEN.finditer(html))
+    holders = None
+    for i, token in enumerate(tokens):
         if not skipped and token.start() > at:
             yield "text", html[at : token.start()], article > 0
         at = token.end()
@@ -86,8 +116,10 @@ def parts(html: str) -> Iterator[tuple[str, str, bool]]:
         yield "tag", name, article > 0
         if closing or name in _EMPTY or name in ARTICLE | {"html", "body"}:
             continue
-        if name in LEFT_OUT or name == "header" and not article or _named_out(token[4]):
-            skipped, depth = name, 1
+        if name in LEFT_OUT or name == "header" and not article or _named_out(name, token[4]):
+            holders = _article_holders(tokens) if holders is None else holders
+            if i not in holders or name in _CLOSED_BY_BLOCK:
+                skipped, depth = name, 1
     if not skipped and at < len(html):
         yield "text", html[at:], article > 0
 
