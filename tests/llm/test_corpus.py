@@ -163,6 +163,16 @@ def test_main_text_keeps_articles_in_elements_with_other_names(html):
     assert main_text.extract(html, {}) == "Some text"
 
 
+def test_rare_tags_share_a_learned_weight(spark, monkeypatch):
+    page = "<x-teaser>a</x-teaser>" * 9 + "<article>" + "<p>b</p>" * 9 + "</article>" + "<q>c</q>" * 5
+    pages = spark.createDataFrame([(page,)], "html string")
+    assert main_text.tag_weights(pages)["other"] > 1
+    monkeypatch.setattr(main_text, "MOST_TAGS", 1)
+    weights = main_text.tag_weights(pages)
+    assert "q" not in weights and weights["other"] > 1
+    assert main_text.extract("<p>one two</p><x-teaser></x-teaser><p>three</p>", {"p": 0.01, "other": 3.0}) == "one two"
+
+
 def test_mix_meets_targets(spark):
     made = [(i, "abc"[min(2, i % 10 // 4)] if i % 17 else None, i * 7 % 90) for i in range(4000)]
     got = mixing.planned(spark.createDataFrame(made, "doc_id long, source string, size_ long")).collect()

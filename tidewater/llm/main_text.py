@@ -16,7 +16,7 @@ from html import unescape
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm import tables, utf8
@@ -50,8 +50,11 @@ _EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "m
 _HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 _CLOSED_BY_BLOCK = {"p", "li", "dt", "dd"}
 ARTICLE = {"article", "main"}
+#: Stands for all tags whose weight is not learned one by one.
+OTHER = "other"
+MOST_TAGS = 1000
 
-#: The least and the most that a tag takes from the score; a word adds 1. Tags not learned take the least.
+#: The least and the most that a tag takes from the score; a word adds 1.
 LEAST, MOST = 0.01, 5.0
 
 
@@ -127,6 +130,7 @@ def parts(html: str) -> Iterator[tuple[str, str, bool]]:
 def extract(html: str | None, weights: dict[str, float]) -> str:
     """The text of the best-scoring part, one line for each block; empty if no part scores."""
     blocks, scores, pending, penalty = [], [], [], 0.0
+    rest = weights.get(OTHER, LEAST)
 
     def close() -> None:
         nonlocal pending, penalty
@@ -145,7 +149,7 @@ def extract(html: str | None, weights: dict[str, float]) -> str:
             close()
         elif value == "br":
             pending.append(" ")
-        penalty += weights.get(value, LEAST)
+        penalty += weights.get(value, rest)
     close()
     best, best_from, best_to, total, start = 0.0, 0, 0, 0.0, 0
     for i, (cost, words) in enumerate(scores):
@@ -163,7 +167,7 @@ def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts: Counter = Counter()
     for batch in utf8.slices(batches, "html"):
         for html in batch.column("html").to_pylist():
-            counts.update((value if value in BLOCKS or value in _EMPTY or len(value) < 7 else "other", inside)
+            counts.update((value if value in BLOCKS or value in _EMPTY or len(value) < 7 else OTHER, inside)
                           for kind, value, inside in parts(html) if kind == "tag")
     if counts:
         names, inside = zip(*counts)
@@ -174,12 +178,16 @@ def tag_weights(pages: DataFrame) -> dict[str, float]:
     """What each tag takes from the score, learned from all pages that mark their article.
 
     A tag as common inside articles as elsewhere, or more so, takes the least.
+    Rare tags share one weight, that of OTHER.
     """
     labelled = pages.where(F.col("html").rlike("(?i)<(article|main)[\\s>]")).select("html")
-    counts = labelled.mapInArrow(_tally, "tag string, inside boolean, n long").groupBy("tag").agg(
+    counts = tables.checkpointed(labelled.mapInArrow(_tally, "tag string, inside boolean, n long").groupBy("tag").agg(
         F.sum(F.when(F.col("inside"), F.col("n")).otherwise(0)).alias("inside"), F.sum("n").alias("n")
-    )
-    rows = counts.orderBy(F.desc("n")).limit(1000).collect()
+    ))
+    common = counts.where(F.col("tag") != OTHER).orderBy(F.desc("n"), "tag").limit(MOST_TAGS).collect()
+    total = counts.agg(F.sum("inside").alias("inside"), F.sum("n").alias("n")).first()
+    rest = {k: (total[k] or 0) - sum(r[k] for r in common) for k in ("inside", "n")}
+    rows = common + ([Row(tag=OTHER, **rest)] if rest["n"] else [])
     inside, outside = sum(r.inside for r in rows) + 1, sum(r.n - r.inside for r in rows) + 1
     odds = {r.tag: np.log((r.n - r.inside + 0.5) / outside) - np.log((r.inside + 0.5) / inside) for r in rows}
     return {tag: float(np.clip(x, LEAST, MOST)) for tag, x in odds.items()} | dict.fromkeys(ARTICLE | {"br"}, LEAST)
