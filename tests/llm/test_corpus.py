@@ -108,7 +108,7 @@ def test_fuzzy_passages(docs, nothing):
 
 
 def test_moved_passages_are_found(spark):
-    one, two, three = prose(150), prose(250), prose(250)
+    one, two, three = prose(250), prose(150), prose(250)
     docs = spark.createDataFrame([(1, f"{two} {one} {three}"), (2, f"{one} {two} {three}")], "doc_id long, text string")
     covered = set()
     for r in passages.repeated_passages(docs).collect():
@@ -117,11 +117,13 @@ def test_moved_passages_are_found(spark):
 
 
 def test_equal_words_beside_a_loose_likeness_are_found(spark):
-    equal, form = prose(60), prose(100).split()
-    filled = " ".join(f"other{i}" if i // 10 % 2 == 0 else w for i, w in enumerate(form))
-    docs = spark.createDataFrame([(1, f"{equal} {' '.join(form)}"), (2, f"{equal} {filled}")], "doc_id long, text string")
-    (found,) = passages.repeated_passages(docs).collect()
-    assert (found.doc_id, found.start, found.source_start) == (2, 0, 0) and found.end >= 60 and found.similarity >= 0.8
+    made = []
+    for n in range(20):
+        equal, form = prose(60), prose(100).split()
+        filled = " ".join(f"other{i}" if i // 10 % 2 == 0 else w for i, w in enumerate(form))
+        made += [(n, f"{equal} {' '.join(form)}"), (100 + n, f"{equal} {filled}")]
+    found = passages.repeated_passages(spark.createDataFrame(made, "doc_id long, text string")).collect()
+    assert {r.doc_id for r in found if r.start == 0 and r.end >= 60 and r.similarity >= 0.8} == set(range(100, 120))
 
 
 def test_quality_measures(docs, nothing):
