@@ -23,6 +23,7 @@ from tidewater.operators.watermarks import tag_windows
 from tidewater.session import use_rocksdb_state, use_utc
 from tidewater.sinks.files import move_folders
 from tidewater.streaming import keyed_state
+from tidewater.streaming.versions import Versions, outside, with_numbers
 
 READINGS_SCHEMA = "seq bigint, id string, ts bigint, vc int, proc_time timestamp"
 
@@ -38,9 +39,10 @@ def landing_stream(
     return (files.option("maxFilesPerTrigger", max_files) if max_files else files).load(landing)
 
 
-def text_stream(spark: SparkSession, path: str) -> DataFrame:
-    """Lines of text files as a stream (``value``), one record per line."""
-    return spark.readStream.option("lineSep", "\n").text(path)
+def text_stream(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
+    """Lines of text files as a stream (``value``), one record per line; ``max_files`` as for a landing folder."""
+    files = spark.readStream.option("lineSep", "\n")
+    return (files.option("maxFilesPerTrigger", max_files) if max_files else files).text(path)
 
 
 def run(
@@ -109,20 +111,19 @@ def running_words_sink(out_dir: str, line: str = "value") -> Callable[[DataFrame
     ``out_dir/counts``.
 
     A batch counts its words first, so a frequent word reaches the totals as one number for each
-    task. The totals after each batch are a table of their own under ``out_dir/totals``; the next
-    batch goes on from there, and a retried one replaces what it wrote."""
+    task. The totals after each batch are kept under ``out_dir/totals``; the next batch goes on
+    from there, and a retried one replaces what it wrote."""
+    versions = Versions(f"{out_dir}/totals")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         counts = word_counts(batch, line)
-        if batch_id > 0:
-            before = batch.sparkSession.read.parquet(f"{out_dir}/totals/batch_id={batch_id - 1}")
-        else:
+        before = versions.before(batch.sparkSession, batch_id)
+        if before is None:
             before = counts.limit(0)
         counts = counts.join(before.withColumnRenamed("n", "before"), "word", "full").na.fill(0, ["n", "before"]).persist()
         running = running_counts_from_totals(counts.where(F.col("n") > 0))
         running.write.mode("overwrite").parquet(f"{out_dir}/counts/batch_id={batch_id}")
-        totals = counts.select("word", (F.col("n") + F.col("before")).alias("n"))
-        totals.write.mode("overwrite").parquet(f"{out_dir}/totals/batch_id={batch_id}")
+        versions.write(counts.select("word", (F.col("n") + F.col("before")).alias("n")), batch_id)
         counts.unpersist()
 
     return write
@@ -135,13 +136,15 @@ def newest_readings_sink(out_dir: str) -> Callable[[DataFrame, int], None]:
     Each batch writes the whole table anew under its batch id, from the version before and its
     own newest readings, so late readings, copies and retries change nothing.
     ``newest_readings`` reads the current version."""
+    versions = Versions(out_dir)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = batch.where(F.col("vc").isNotNull()).select("id", "ts", "seq", "preferred", "vc")
-        if batch_id > 0:
-            rows = rows.unionByName(batch.sparkSession.read.parquet(f"{out_dir}/batch_id={batch_id - 1}"))
+        before = versions.before(batch.sparkSession, batch_id)
+        if before is not None:
+            rows = rows.unionByName(before)
         newest = rows.groupBy("id").agg(F.max(F.struct("ts", "seq", "preferred", "vc")).alias("_r"))
-        newest.select("id", "_r.*").write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
+        versions.write(newest.select("id", "_r.*"), batch_id)
 
     return write
 
@@ -254,13 +257,12 @@ def late_split_sink(
     the previous batch and the running maximum of earlier rows in this batch. The
     batch's outputs and its new mark are written under its batch id with
     overwrite, so a retried batch replaces them."""
+    marks = Versions(f"{out_dir}/marks")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        mark = None
-        if batch_id > 0:
-            prev = spark.read.parquet(f"{out_dir}/marks").where(F.col("batch_id") < batch_id)
-            mark = prev.agg(F.max("mark")).first()[0]
+        before = marks.before(spark, batch_id)
+        mark = before.first()[0] if before is not None else None
         b = batch.where(F.col("vc").isNotNull()).select("seq", "id", "ts", "vc")
         segments = plan_segments(b, "seq")
         b = running_max_before(b, "seq", "ts", "_in_batch", segments)
@@ -271,11 +273,8 @@ def late_split_sink(
         t.where(F.col("late")).select(*cols).write.mode("overwrite").parquet(f"{out_dir}/late/batch_id={batch_id}")
         new_mark = t.agg(F.max("ts")).first()[0]
         t.unpersist()
-        marks = [x for x in (mark, new_mark) if x is not None]
-        high = max(marks) if marks else None
-        spark.createDataFrame([(high,)], "mark bigint").write.mode("overwrite").parquet(
-            f"{out_dir}/marks/batch_id={batch_id}"
-        )
+        high = max((x for x in (mark, new_mark) if x is not None), default=None)
+        marks.write(spark.createDataFrame([(high,)], "mark bigint"), batch_id)
 
     return write
 
@@ -313,20 +312,21 @@ def ingest_topic_sink(out_dir: str) -> Callable[[DataFrame, int], None]:
 def once_each(write: Callable[[DataFrame, int], None], seen_dir: str) -> Callable[[DataFrame, int], None]:
     """``foreachBatch`` sink that passes every ``seq`` to ``write`` once, however late a row or its copy arrives.
 
-    Each batch stores the ``seq`` values it passed on. Rows above all stored ones are new;
-    only the others are looked up. A retried batch ignores what it stored itself."""
+    The ``seq`` values passed on so far are kept as ranges, merged where they touch. Rows
+    above all of them are new; only the others are looked up. A batch reads the ranges that
+    the one before left, so a retried batch ignores its own."""
+    ranges = Versions(seen_dir)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         fresh = batch.dropDuplicates(["seq"])
-        if batch_id > 0:
-            seen = batch.sparkSession.read.parquet(seen_dir).where(F.col("batch_id") < batch_id).select("seq")
-            mark = seen.agg(F.max("seq")).first()[0]
-            if mark is not None:
-                behind = F.col("seq") <= mark
-                fresh = fresh.where(~behind).unionByName(fresh.where(behind).join(seen, "seq", "left_anti"))
+        seen = ranges.before(batch.sparkSession, batch_id)
+        mark = seen.agg(F.max("high")).first()[0] if seen is not None else None
+        if mark is not None:
+            behind = F.col("seq") <= mark
+            fresh = fresh.where(~behind).unionByName(outside(fresh.where(behind), seen))
         fresh = fresh.persist()
         write(fresh, batch_id)
-        fresh.select("seq").write.mode("overwrite").parquet(f"{seen_dir}/batch_id={batch_id}")
+        ranges.write(with_numbers(seen, fresh), batch_id)
         fresh.unpersist()
 
     return sink
