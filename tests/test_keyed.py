@@ -38,3 +38,27 @@ def test_odd_tables_match_reference(spark, odd, name, sql):
         assert_same(getattr(plans, name)(spark, odd), duck(odd), sql)
     finally:
         spark.conf.unset(SEGMENT_ROWS_CONF)
+
+
+def test_written_readings_keep_each_sensor_in_one_sorted_file(spark, sf001):
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(merging, "false")  # or all of these few rows end up in one file
+    try:
+        table = plans.key_grouped_readings(spark, sf001)
+    finally:
+        spark.conf.unset(merging)
+    places = {}
+    for file in table.inputFiles():
+        for seq, sensor in spark.read.parquet(file).coalesce(1).select("seq", "id").collect():
+            places.setdefault(sensor, []).append((file, seq))
+    assert len(places) > 1 and len({file for rows in places.values() for file, _ in rows}) > 1
+    for rows in places.values():
+        assert len({file for file, _ in rows}) == 1 and rows == sorted(rows)
+
+
+@pytest.mark.parametrize("job", [plans.running_reduce, plans.count_window_tumbling])
+def test_readings_are_scanned_once(spark, sf001, job):
+    result = job(spark, sf001)
+    result.collect()
+    plan = result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("FileScan") == 1

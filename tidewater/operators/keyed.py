@@ -39,6 +39,7 @@ def keyed_prefix(
     carry: tuple[str, ...] = (),
     segments: Segments | None = None,
     in_segment: dict | None = None,
+    counted: str | None = None,
 ) -> DataFrame:
     """Unique rows of ``df`` with running values per key, in ``order``.
 
@@ -50,9 +51,9 @@ def keyed_prefix(
     before the join, while the rows are still sorted. Unused columns are pruned by
     the optimizer.
 
-    Both the rows and the segment summary are read from one shuffle: the summary
-    aggregates whole rows, so its branch reads the same columns and Spark reuses
-    the exchange.
+    The rows and the segment summary share one scan and one shuffle if both need the
+    same columns; otherwise Spark prunes them apart. Where only the rows need ``value``,
+    naming it as ``counted`` (a column without nulls) makes the summary read it too.
     """
     cols = list(dict.fromkeys([*keys, order, value, *([first] if first else []), *carry]))
     df = df.select(*cols)
@@ -76,7 +77,7 @@ def keyed_prefix(
     row = F.struct(*[c for c in row_cols if c != order])
     unique = laid.groupBy(*keys, SEGMENT, order).agg(F.first(row).alias("_row"))
     summary = unique.groupBy(*keys, SEGMENT).agg(
-        F.count(F.lit(1)).alias("_n"),
+        F.count(F.col("_row")[counted] if counted else F.lit(1)).alias("_n"),
         F.sum(F.col("_row")[value].cast("bigint")).alias("_s"),
         F.max_by("_row", order).alias("_last"),
         F.min_by("_row", order).alias("_first"),
@@ -112,7 +113,9 @@ def running_reduce(
     the first-arrived time is not the smallest one.
     """
     p = keyed_prefix(with_level(df, value), [key], order, value, first=ts, carry=(ts,))
-    return p.select(order, key, F.col("first_value").alias("first_ts"), F.col("running_sum").alias("sum_vc"))
+    # The first row's own time is its first value; reading it here keeps the rows and the summary on one shuffle.
+    first_ts = F.when(F.col("position") == 1, F.col(ts)).otherwise(F.col("first_value"))
+    return p.select(order, key, first_ts.alias("first_ts"), F.col("running_sum").alias("sum_vc"))
 
 
 def running_sum(df: DataFrame, key: str = "id", order: str = "seq", value: str = "vc") -> DataFrame:
@@ -190,7 +193,7 @@ def count_window_tumbling(
     """
     frame = segment_window([key], [order]).rowsBetween(-(size - 1), CURRENT)
     frame_sum = F.sum(F.col(value).cast("bigint")).over(frame)
-    p = keyed_prefix(with_level(df, value), [key], order, value, in_segment={"_frame_sum": frame_sum})
+    p = keyed_prefix(with_level(df, value), [key], order, value, in_segment={"_frame_sum": frame_sum}, counted=value)
     pos = F.col("position")
     group_no = F.expr(f"(position - 1) div {size}") + 1
     first_pos = (group_no - 1) * size + 1

@@ -82,10 +82,7 @@ def run_to_end(*args, **kwargs) -> None:
 # Keyed folds ---------------------------------------------------------------------
 
 FOLDS = {
-    "running_sum": lambda: keyed_state.RunningSum(),
-    "running_reduce": lambda: keyed_state.RunningReduce(),
     "jump_alerts": lambda: keyed_state.JumpAlerts(10),
-    "top3": lambda: keyed_state.TopK(3),
     "count_sliding": lambda: keyed_state.CountSliding(5, 2),
     "count_tumbling": lambda: keyed_state.CountTumbling(3),
     "global_window": lambda: keyed_state.GlobalWindow(4),

@@ -45,51 +45,6 @@ class _Fold(StatefulProcessor):
         pass
 
 
-class RunningSum(_Fold):
-    """Per reading: the key's 64-bit level sum so far. State: one sum."""
-
-    SCHEMA = "seq long, id string, sum_vc long"
-
-    def init(self, handle):
-        super().init(handle)
-        self.total = handle.getValueState("total", "total long")
-
-    def handleInputRows(self, key, rows, timerValues):
-        pdf = new_rows(rows, self._last())
-        if pdf.empty:
-            return
-        base = self.total.get()[0] if self.total.exists() else 0
-        sums = pdf["vc"].astype("int64").cumsum().to_numpy() + base
-        self.total.update((int(sums[-1]),))
-        self._mark(pdf)
-        yield pd.DataFrame({"seq": pdf["seq"].to_numpy(), "id": key[0], "sum_vc": sums})
-
-
-class RunningReduce(_Fold):
-    """Per reading: the key's first-arrived ts and level sum so far."""
-
-    SCHEMA = "seq long, id string, first_ts long, sum_vc long"
-
-    def init(self, handle):
-        super().init(handle)
-        self.acc = handle.getValueState("acc", "first_ts long, total long")
-
-    def handleInputRows(self, key, rows, timerValues):
-        pdf = new_rows(rows, self._last())
-        if pdf.empty:
-            return
-        if self.acc.exists():
-            first_ts, base = self.acc.get()
-        else:
-            first_ts, base = int(pdf["ts"].iloc[0]), 0
-        sums = pdf["vc"].astype("int64").cumsum().to_numpy() + base
-        self.acc.update((int(first_ts), int(sums[-1])))
-        self._mark(pdf)
-        yield pd.DataFrame(
-            {"seq": pdf["seq"].to_numpy(), "id": key[0], "first_ts": np.int64(first_ts), "sum_vc": sums}
-        )
-
-
 class JumpAlerts(_Fold):
     """Readings whose level differs from the key's previous one by more than a
     threshold. State: the previous level."""
@@ -127,36 +82,6 @@ class JumpAlerts(_Fold):
             )
 
 
-class TopK(_Fold):
-    """Per reading: the key's k largest levels so far. State: at most k levels."""
-
-    SCHEMA = "seq long, id string, top3 array<int>"
-
-    def __init__(self, k: int = 3):
-        self.k = k
-
-    def init(self, handle):
-        super().init(handle)
-        self.top = handle.getValueState("top", "levels array<int>")
-
-    def handleInputRows(self, key, rows, timerValues):
-        pdf = new_rows(rows, self._last())
-        if pdf.empty:
-            return
-        state = list(self.top.get()[0]) if self.top.exists() else []
-        out = []
-        for v in pdf["vc"].to_numpy():
-            v = int(v)
-            if len(state) < self.k:
-                state = sorted(state + [v], reverse=True)
-            elif v > state[-1]:
-                state = sorted(state[:-1] + [v], reverse=True)
-            out.append(list(state))
-        self.top.update((state,))
-        self._mark(pdf)
-        yield pd.DataFrame({"seq": pdf["seq"].to_numpy(), "id": key[0], "top3": out})
-
-
 class CountSliding(_Fold):
     """At every ``slide``-th reading, the number of readings among the key's last
     ``size``. State: a counter and the last ``size`` readings."""
