@@ -24,6 +24,9 @@ MOST_COPIES = 3
 #: Expected copies are whole multiples of 1 / UNIT, so that sums of them are exact.
 UNIT = 1 << 24
 SEED = 7
+#: A source's documents of about one size are dealt out by so many hashes. The order of the
+#: documents depends on it, so it is the same for every session.
+HASHES = 256
 
 
 def targets(sources: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST_COPIES) -> DataFrame:
@@ -50,11 +53,11 @@ def targets(sources: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int =
     return full.select("source", "source_size", target.alias("target"))
 
 
-def _layer(n_hashes: int) -> dict[str, Column]:
+def _layer() -> dict[str, Column]:
     return {
         "source_": F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit("")),
         "class_": F.floor(4 * F.log2(F.col("size_") + 1)),
-        "hash_": F.pmod(F.xxhash64("doc_id"), F.lit(n_hashes)),
+        "hash_": F.pmod(F.xxhash64("doc_id"), F.lit(HASHES)),
     }
 
 
@@ -65,7 +68,7 @@ def planned(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOS
     size is not allowed. Empty documents may be taken and add nothing.
     """
     keys = ["source_", "class_", "hash_"]
-    rows = docs.withColumns(_layer(max(1, tables.partitions(docs.sparkSession) // 8)))
+    rows = docs.withColumns(_layer())
     layers = tables.checkpointed(rows.groupBy(*keys).agg(F.count("*").alias("n_"), F.sum("size_").alias("sum_"), F.first("source").alias("source")))
     sources = targets(layers.groupBy("source_", "source").agg(F.sum("sum_").alias("source_size")).drop("source_"), weights, most)
     named = sources.select(
