@@ -11,11 +11,6 @@ def floor_to(value: Column, width: int) -> Column:
     return value - F.pmod(value, F.lit(width))
 
 
-def seconds_to_timestamp(seconds: Column) -> Column:
-    """UTC instant ``seconds`` after the epoch."""
-    return F.timestamp_seconds(seconds)
-
-
 def utc_day(seconds: Column) -> Column:
     """UTC calendar day of epoch ``seconds``."""
     return F.date_from_unix_date(F.floor(seconds / F.lit(86400)).cast("int"))
@@ -26,7 +21,3 @@ def utc_hour_bucket(ts: Column) -> Column:
     secs = F.unix_seconds(ts)
     hour = F.pmod(F.floor(secs / F.lit(3600)), F.lit(24))
     return F.concat(utc_day(secs).cast("string"), F.lit("--"), F.lpad(hour.cast("string"), 2, "0"))
-
-
-def epoch_micros_to_seconds(micros: Column) -> Column:
-    return micros / F.lit(1_000_000.0)

@@ -33,11 +33,18 @@ def all_deliveries(main: DataFrame, relay: DataFrame, lines: DataFrame, topics:
 
 def load_feeds(deliveries: DataFrame, out_dir: str) -> dict[str, str]:
     """Write each reading once, with its number of deliveries in every feed, to ``out_dir/readings``
-    and the rejected deliveries with their feed to ``out_dir/quarantine``; returns both paths."""
+    and the rejected deliveries with their feed to ``out_dir/quarantine``; returns both paths.
+
+    The deliveries are read and parsed once and kept under ``out_dir/deliveries``."""
+    stored = f"{out_dir}/deliveries"
+    # Only a rejected delivery is looked at again as it came.
+    record = F.when(~F.col("accepted"), F.col("record"))
+    deliveries.withColumn("record", record).write.partitionBy("accepted").parquet(stored)
+    kept = deliveries.sparkSession.read.schema(deliveries.schema).parquet(stored)
     counts = [F.count(F.when(F.col("feed") == feed, 1)).alias(f"n_{feed}") for feed in FEEDS]
     tables = {
-        "readings": deliveries.where("accepted").groupBy("id", "ts", "vc").agg(*counts),
-        "quarantine": deliveries.where("NOT accepted").select("feed", "record"),
+        "readings": kept.where("accepted").groupBy("id", "ts", "vc").agg(*counts),
+        "quarantine": kept.where("NOT accepted").select("feed", "record"),
     }
     for name, table in tables.items():
         table.write.parquet(f"{out_dir}/{name}")

@@ -60,14 +60,16 @@ def clean_load(df: DataFrame, out_dir: str) -> dict[str, str]:
     """Write clean readings, the quarantine and a report under ``out_dir``; returns their paths.
 
     The report has one row with ``repeated_deliveries_removed``, the repeated deliveries left
-    out of the clean table (rows with a level minus distinct sequence numbers among them)."""
+    out of the clean table: the rows with a level that it does not have."""
+    spark = df.sparkSession
+    paths = {name: f"{out_dir}/{name}" for name in ("readings", "quarantine", "report")}
     clean, quarantine = clean_split(df)
-    removed = F.count(F.lit(1)) - F.count_distinct("seq")
-    report = df.where(F.col("vc").isNotNull()).agg(removed.alias("repeated_deliveries_removed"))
-    tables = {"readings": clean, "quarantine": quarantine, "report": report}
-    for name, table in tables.items():
-        table.write.parquet(f"{out_dir}/{name}")
-    return {name: f"{out_dir}/{name}" for name in tables}
+    clean.write.parquet(paths["readings"])
+    quarantine.write.parquet(paths["quarantine"])
+    # Both counts read next to nothing: the level alone, and the number of rows written.
+    removed = df.where(F.col("vc").isNotNull()).count() - spark.read.parquet(paths["readings"]).count()
+    spark.createDataFrame([(removed,)], "repeated_deliveries_removed bigint").write.parquet(paths["report"])
+    return paths
 
 
 def line_messages(lines: DataFrame) -> DataFrame:

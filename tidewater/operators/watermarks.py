@@ -45,10 +45,6 @@ def with_prev_max(
     return running_max_before(r, order, ts, "prev_max", segments)
 
 
-def window_end(ts: Column, size: int) -> Column:
-    return floor_to(ts, size) + F.lit(size)
-
-
 def is_late(prev_max: Column, end: Column, delay: int, lateness: int = 0) -> Column:
     """True when the watermark has passed ``end + lateness``; false for the first row."""
     return F.coalesce(prev_max - F.lit(delay) >= end + F.lit(lateness), F.lit(False))

@@ -1,4 +1,4 @@
-"""Generated sequences: ``"Number: i"`` for ``i`` from 0, bounded and rate-limited."""
+"""Generated sequences: ``"Number: i"`` for ``i`` from 0."""
 
 from __future__ import annotations
 
@@ -9,13 +9,3 @@ from pyspark.sql import functions as F
 def sequence_table(spark: SparkSession, count: int, prefix: str = "Number: ") -> DataFrame:
     """``count`` generated rows ``value = prefix + i``, spread over the cluster."""
     return spark.range(count).select(F.concat(F.lit(prefix), F.col("id").cast("string")).alias("value"))
-
-
-def sequence_stream(spark: SparkSession, count: int, per_second: int, prefix: str = "Number: ") -> DataFrame:
-    """The same rows as a stream at ``per_second`` rows per second. The rate source
-    numbers rows from 0; rows past ``count`` are filtered, so the caller stops the
-    query once ``count`` rows have been written."""
-    rate = spark.readStream.format("rate").option("rowsPerSecond", per_second).load()
-    return rate.where(F.col("value") < count).select(
-        F.concat(F.lit(prefix), F.col("value").cast("string")).alias("value")
-    )
