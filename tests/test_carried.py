@@ -5,7 +5,7 @@ import tempfile
 
 import pytest
 
-from tidewater.streaming.carried import FOLDS, carried_sink
+from tidewater.streaming.carried import COUNTED, FOLDS, carried_sink, counted_sink
 
 SCHEMA = "seq bigint, id string, ts bigint, vc int"
 
@@ -16,14 +16,15 @@ def readings(n=300):
     return [r for r in rows if r[1] != "s2" or r[0] > 150]
 
 
-@pytest.mark.parametrize("fold", FOLDS)
+@pytest.mark.parametrize("fold", [*FOLDS, *COUNTED])
 def test_batches_add_up_to_the_whole(spark, fold):
     rows = readings()
     out = tempfile.mkdtemp(prefix="tidewater-test-")
-    sink = carried_sink(fold, out)
+    sink = carried_sink(fold, out) if fold in FOLDS else counted_sink(fold, out)
+    run = FOLDS[fold].run if fold in FOLDS else COUNTED[fold][0]
     spark.conf.set("tidewater.segment.rows", "40")
     try:
-        want = FOLDS[fold].run(spark.createDataFrame(rows, SCHEMA)).collect()
+        want = run(spark.createDataFrame(rows, SCHEMA)).collect()
         cuts = [0, 1, 160, 300]
         for batch_id, (start, end) in enumerate(zip(cuts, cuts[1:])):
             part = [r for r in rows if start <= r[0] < end]

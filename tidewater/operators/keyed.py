@@ -40,6 +40,7 @@ def keyed_prefix(
     segments: Segments | None = None,
     in_segment: dict | None = None,
     counted: str | None = None,
+    start: DataFrame | None = None,
 ) -> DataFrame:
     """Unique rows of ``df`` with running values per key, in ``order``.
 
@@ -54,6 +55,9 @@ def keyed_prefix(
     The rows and the segment summary share one scan and one shuffle if both need the
     same columns; otherwise Spark prunes them apart. Where only the rows need ``value``,
     naming it as ``counted`` (a column without nulls) makes the summary read it too.
+
+    ``start`` has one row for each key with the rows ``n`` and the sum ``total`` that came
+    before ``df``; positions and sums go on from there.
     """
     cols = list(dict.fromkeys([*keys, order, value, *([first] if first else []), *carry]))
     df = df.select(*cols)
@@ -101,6 +105,10 @@ def keyed_prefix(
     )
     if first:
         out = out.withColumn("first_value", F.col("_key_first")[first])
+    if start is not None:
+        out = out.join(start.select(*keys, "n", "total"), keys, "left").na.fill(0, ["n", "total"])
+        out = out.withColumn("position", F.col("position") + F.col("n"))
+        out = out.withColumn("running_sum", F.col("running_sum") + F.col("total")).drop("n", "total")
     return out.drop("_rn_in", "_sum_in", "_lag_in", "_n", "_s_before", "_last_before", "_key_first")
 
 
@@ -142,10 +150,12 @@ def jump_alerts(
     )
 
 
-def histogram_changes(df: DataFrame, key: str = "id", order: str = "seq", value: str = "vc") -> DataFrame:
+def histogram_changes(
+    df: DataFrame, key: str = "id", order: str = "seq", value: str = "vc", start: DataFrame | None = None
+) -> DataFrame:
     """Per reading: how often its key has shown this level so far (the one entry of
     the key's level histogram that the reading changes)."""
-    p = keyed_prefix(with_level(df, value), [key, value], order, value)
+    p = keyed_prefix(with_level(df, value), [key, value], order, value, start=start)
     return p.select(order, key, value, F.col("position").alias("n"))
 
 
@@ -160,22 +170,24 @@ def final_histogram(df: DataFrame, key: str = "id", order: str = "seq", value: s
 
 
 def count_window_sliding(
-    df: DataFrame, key: str = "id", order: str = "seq", value: str = "vc", size: int = 5, slide: int = 2
+    df: DataFrame, key: str = "id", order: str = "seq", value: str = "vc", size: int = 5, slide: int = 2,
+    start: DataFrame | None = None,
 ) -> DataFrame:
     """Count windows of ``size`` readings sliding by ``slide`` per key: at every
     ``slide``-th reading, the number of readings among the key's last ``size``."""
-    p = keyed_prefix(with_level(df, value), [key], order, value)
+    p = keyed_prefix(with_level(df, value), [key], order, value, start=start)
     return p.where(F.col("position") % slide == 0).select(
         key, order, F.least(F.col("position"), F.lit(size)).cast("bigint").alias("n")
     )
 
 
 def global_window(
-    df: DataFrame, key: str = "id", order: str = "seq", value: str = "vc", every: int = 4
+    df: DataFrame, key: str = "id", order: str = "seq", value: str = "vc", every: int = 4,
+    start: DataFrame | None = None,
 ) -> DataFrame:
     """One endless window per key, never purged, firing at every ``every``-th
     reading with the number of readings and the sum of all levels so far."""
-    p = keyed_prefix(with_level(df, value), [key], order, value)
+    p = keyed_prefix(with_level(df, value), [key], order, value, start=start)
     return p.where(F.col("position") % every == 0).select(
         key, order, F.col("position").cast("bigint").alias("n"), F.col("running_sum").alias("sum_vc")
     )

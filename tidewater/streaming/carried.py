@@ -72,3 +72,34 @@ def carried_sink(fold: str, out_dir: str) -> Callable[[DataFrame, int], None]:
         new.unpersist()
 
     return write
+
+
+#: Batch operators that go on from a count and a sum for each of these keys.
+COUNTED = {
+    "count_sliding": (keyed.count_window_sliding, ["id"]),
+    "global_window": (keyed.global_window, ["id"]),
+    "histogram_changes": (keyed.histogram_changes, ["id", "vc"]),
+}
+
+
+def counted_sink(fold: str, out_dir: str) -> Callable[[DataFrame, int], None]:
+    """Like ``carried_sink``, for results that depend on how many readings came before and on their sum."""
+    (run, keys), versions = COUNTED[fold], Versions(f"{out_dir}/carried")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        new = batch.where(F.col("vc").isNotNull()).select("seq", "id", "vc").dropDuplicates(["seq"])
+        carried = start = versions.before(batch.sparkSession, batch_id)
+        if carried is not None:
+            n_carried = carried.count()
+            last = bounded_broadcast(carried.groupBy("id").agg(F.max("seq").alias("_last")), n_carried)
+            new = new.join(last, "id", "left").where("_last IS NULL OR seq > _last").drop("_last")
+            start = bounded_broadcast(carried, n_carried)
+        new = new.persist()
+        run(new, start=start).write.mode("overwrite").parquet(f"{out_dir}/results/batch_id={batch_id}")
+
+        own = new.groupBy(*keys).agg(F.count("*").alias("n"), F.sum(F.col("vc").cast("bigint")).alias("total"), F.max("seq").alias("seq"))
+        both = own if carried is None else own.unionByName(carried)
+        versions.write(both.groupBy(*keys).agg(F.sum("n").alias("n"), F.sum("total").alias("total"), F.max("seq").alias("seq")), batch_id)
+        new.unpersist()
+
+    return write

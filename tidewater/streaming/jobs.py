@@ -83,10 +83,7 @@ def run_to_end(*args, **kwargs) -> None:
 
 FOLDS = {
     "jump_alerts": lambda: keyed_state.JumpAlerts(10),
-    "count_sliding": lambda: keyed_state.CountSliding(5, 2),
     "count_tumbling": lambda: keyed_state.CountTumbling(3),
-    "global_window": lambda: keyed_state.GlobalWindow(4),
-    "histogram_changes": lambda: keyed_state.HistogramChanges(),
 }
 
 

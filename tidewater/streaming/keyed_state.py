@@ -82,39 +82,6 @@ class JumpAlerts(_Fold):
             )
 
 
-class CountSliding(_Fold):
-    """At every ``slide``-th reading, the number of readings among the key's last
-    ``size``. State: a counter and the last ``size`` readings."""
-
-    SCHEMA = "id string, seq long, n long"
-
-    def __init__(self, size: int = 5, slide: int = 2):
-        self.size, self.slide = size, slide
-
-    def init(self, handle):
-        super().init(handle)
-        self.count = handle.getValueState("count", "n long")
-        self.recent = handle.getListState("recent", "seq long")
-
-    def handleInputRows(self, key, rows, timerValues):
-        pdf = new_rows(rows, self._last())
-        if pdf.empty:
-            return
-        base = self.count.get()[0] if self.count.exists() else 0
-        recent = [r[0] for r in self.recent.get()] if self.recent.exists() else []
-        pos = base + np.arange(1, len(pdf) + 1)
-        recent = (recent + [int(s) for s in pdf["seq"].to_numpy()])[-self.size :]
-        self.count.update((int(pos[-1]),))
-        self.recent.clear()
-        self.recent.put([(s,) for s in recent])
-        self._mark(pdf)
-        fire = pos % self.slide == 0
-        if fire.any():
-            yield pd.DataFrame(
-                {"id": key[0], "seq": pdf["seq"].to_numpy()[fire], "n": np.minimum(pos[fire], self.size)}
-            )
-
-
 class CountTumbling(_Fold):
     """Disjoint groups of ``size`` readings, summed as each completes. State: the
     group number and the open group (fewer than ``size`` readings)."""
@@ -147,63 +114,6 @@ class CountTumbling(_Fold):
             yield pd.DataFrame(out, columns=["id", "group_no", "last_seq", "sum_vc"])
 
 
-class GlobalWindow(_Fold):
-    """An endless window per key firing at every ``every``-th reading with the
-    count and sum so far. State: count and sum."""
-
-    SCHEMA = "id string, seq long, n long, sum_vc long"
-
-    def __init__(self, every: int = 4):
-        self.every = every
-
-    def init(self, handle):
-        super().init(handle)
-        self.acc = handle.getValueState("acc", "n long, total long")
-
-    def handleInputRows(self, key, rows, timerValues):
-        pdf = new_rows(rows, self._last())
-        if pdf.empty:
-            return
-        n0, s0 = self.acc.get() if self.acc.exists() else (0, 0)
-        pos = n0 + np.arange(1, len(pdf) + 1)
-        sums = s0 + pdf["vc"].astype("int64").cumsum().to_numpy()
-        self.acc.update((int(pos[-1]), int(sums[-1])))
-        self._mark(pdf)
-        fire = pos % self.every == 0
-        if fire.any():
-            yield pd.DataFrame({"id": key[0], "seq": pdf["seq"].to_numpy()[fire], "n": pos[fire], "sum_vc": sums[fire]})
-
-
-class HistogramChanges(_Fold):
-    """Per reading, the changed entry of the key's level histogram. State: a map
-    from level to count."""
-
-    SCHEMA = "seq long, id string, vc int, n long"
-
-    def init(self, handle):
-        super().init(handle)
-        self.counts = handle.getMapState("counts", "level int", "n long")
-
-    def handleInputRows(self, key, rows, timerValues):
-        pdf = new_rows(rows, self._last())
-        if pdf.empty:
-            return
-        local: dict[int, int] = {}
-        out = []
-        for v in pdf["vc"].to_numpy():
-            v = int(v)
-            if v not in local:
-                local[v] = self.counts.getValue((v,))[0] if self.counts.containsKey((v,)) else 0
-            local[v] += 1
-            out.append(local[v])
-        for v, c in local.items():
-            self.counts.updateValue((v,), (c,))
-        self._mark(pdf)
-        yield pd.DataFrame(
-            {"seq": pdf["seq"].to_numpy(), "id": key[0], "vc": pdf["vc"].astype("int32").to_numpy(), "n": out}
-        )
-
-
 class EventTimer(StatefulProcessor):
     """Every reading sets its key's event-time timer at the absolute instant
     ``deadline_ms``; a firing emits ``(id, deadline, fired_at_watermark)``.
