@@ -5,6 +5,7 @@ import math
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -165,6 +166,26 @@ def test_main_text_keeps_articles_in_elements_with_other_names(html):
     assert main_text.extract(html, {}) == "Some text"
 
 
+@pytest.mark.parametrize("name", [
+    "ad-unit", "ads-box", "ad_slot-3", "sponsored-content", "cookie-bar", "subscribe-box", "post-comments", "comment-section", "wide sidebar-left",
+])
+def test_main_text_leaves_out_elements_by_parts_of_their_names(name):
+    html = f'<p>One two three</p><div class="{name}">Not this</div><p>four five</p>'
+    assert main_text.extract(html, {"p": 0.01, "div": 0.01}) == "One two three\nfour five"
+
+
+@pytest.mark.parametrize("piece", ["<a ", "<a<b", "<!x ", '<a x="', "<a x=\"y>", "<a =\'\">", "<div>", "</script ", "<p class=ad>x"])
+def test_main_text_of_long_broken_pages_takes_little_time(piece):
+    started = time.monotonic()
+    main_text.extract(piece * (1_000_000 // len(piece)), {})
+    assert time.monotonic() - started < 20
+
+
+def test_main_text_reads_tags_with_odd_quotes():
+    html = """<p title="a > b">One</p><p class=it's>two</p><a href='x"'>three</a> 4 < 5 <p title="left open>six"""
+    assert main_text.extract(html, {}) == """One\ntwo\nthree 4 < 5\nsix"""
+
+
 def test_rare_tags_share_a_learned_weight(spark, monkeypatch):
     page = "<x-teaser>a</x-teaser>" * 9 + "<article>" + "<p>b</p>" * 9 + "</article>" + "<q>c</q>" * 5
     pages = spark.createDataFrame([(page,)], "html string")

@@ -12,7 +12,9 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 from html import unescape
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,25 +23,31 @@ from pyspark.sql import functions as F
 
 from tidewater.llm import tables, utf8
 
-_TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|iframe)\b.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>|<[!?][^>]*>",
+#: Comments and elements without text, up to their end or that of the page, or the start of any other tag.
+_START = re.compile(
+    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|iframe)\b.*?(?:</\1\s*>|\Z)|<(?=/?[a-z]|[!?])",
     re.S | re.I,
 )
+_NAME = re.compile(r"(/?)([^\s/>]*)")
+_ATTRIBUTES = re.compile(r"(?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+')|=)*+(?=>)")
 _NAMES = re.compile(r"(?<![^\s\"'])(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 
 #: Elements that never hold article text.
 LEFT_OUT = {"head", "title", "nav", "footer", "aside", "form", "button", "select", "menu", "dialog"}
-#: Whole names in an element's class, id or role that say the same.
-LEFT_OUT_NAMES = {
+#: Parts of an element's class, id or role that say the same, if the whole name has no parts but these and those below.
+NOISE = {
     "ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "consent", "cookie",
     "cookies", "disqus", "footer", "header", "menu", "nav", "navbar", "navigation", "newsletter", "notice", "popup", "promo",
     "related", "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "widget",
-    "ad-banner", "ad-box", "ad-container", "ad-slot", "ad-wrapper", "comment-form", "comment-list", "comments-area", "cookie-banner",
-    "cookie-consent", "cookie-notice", "left-sidebar", "main-menu", "main-nav", "main-navigation", "nav-menu", "newsletter-signup",
-    "primary-sidebar", "related-articles", "related-posts", "right-sidebar", "share-buttons", "sidebar-left", "sidebar-right",
-    "site-footer", "site-header", "site-nav", "social-links", "social-share", "widget-area",
 }
+#: Parts that say where an element stands or how it looks.
+PLACES = {
+    "area", "articles", "bar", "block", "bottom", "box", "buttons", "container", "form", "inner", "left", "links", "list", "main",
+    "panel", "posts", "primary", "right", "secondary", "section", "signup", "site", "slot", "top", "unit", "wrap", "wrapper",
+}
+#: Parts that name the article. With one of LAYOUT they name a part of it or what holds it, such as page-header.
+TEXTS = {"article", "content", "entry", "page", "post", "story"}
+LAYOUT = {"banner", "header", "sidebar"}
 #: Elements that start and end a block of text.
 BLOCKS = {
     "address", "article", "blockquote", "body", "caption", "dd", "div", "dl", "dt", "fieldset", "figcaption", "figure", "h1", "h2",
@@ -58,31 +66,71 @@ MOST_TAGS = 1000
 LEAST, MOST = 0.01, 5.0
 
 
+class Tag(NamedTuple):
+    """A tag, or with an empty name something that is no text, and where it stands in the page."""
+
+    start: int
+    end: int
+    closing: bool
+    name: str
+    attributes: str
+
+
+def _tags(html: str) -> list[Tag]:
+    """All tags of a page, in time that grows with its length however broken it is.
+
+    A tag that the page never ends is text. Where quotes are left open up to the end of
+    the page, the tags from there on end at the next ">".
+    """
+    out, at, last, quoted = [], 0, html.rfind(">"), True
+    while found := _START.search(html, at):
+        start, at = found.span()
+        if at > start + 1:
+            out.append(Tag(start, at, False, "", ""))
+        elif at <= last and html[at] in "!?":
+            at = html.find(">", at) + 1
+            out.append(Tag(start, at, False, "", ""))
+        elif at <= last:
+            name = _NAME.match(html, at)
+            rest = _ATTRIBUTES.match(html, name.end()) if quoted else None
+            quoted = rest is not None
+            end = rest.end() if rest else html.find(">", name.end())
+            at = end + 1
+            out.append(Tag(start, at, bool(name[1]), name[2].lower(), html[name.end() : end]))
+    return out
+
+
+@lru_cache(4096)
+def _is_noise(name: str) -> bool:
+    parts = {part for part in name.replace("_", "-").split("-") if part and not part.isdigit()}
+    return not parts.isdisjoint(NOISE) and parts <= NOISE | PLACES | TEXTS and (parts.isdisjoint(TEXTS) or parts.isdisjoint(LAYOUT))
+
+
 def _named_out(name: str, attributes: str) -> bool:
-    """Whether a whole class, id or role says so. Ids of headings and sections are made from their titles and say nothing."""
+    """Whether a class, id or role says so. Ids of headings and sections are made from their titles and say nothing."""
     if "=" not in attributes or name in _HEADINGS:
         return False
-    for kind, a, b, c in _NAMES.findall(attributes):
-        if not (kind.lower() == "id" and name == "section") and not LEFT_OUT_NAMES.isdisjoint((a or b or c).lower().replace("_", "-").split()):
-            return True
-    return False
+    return any(
+        _is_noise(value)
+        for kind, a, b, c in _NAMES.findall(attributes) if not (kind.lower() == "id" and name == "section")
+        for value in (a or b or c).lower().split()
+    )
 
 
-def _article_holders(tokens: list[re.Match]) -> set[int]:
+def _article_holders(tokens: list[Tag]) -> set[int]:
     """Which tokens open an element around the page's main element or, without one, around its longest article."""
     opened: dict[str, list[int]] = {}
     ends: dict[int, int] = {}
     for i, token in enumerate(tokens):
-        name = (token[3] or "").lower()
-        if name and not token[2]:
-            opened.setdefault(name, []).append(i)
-        elif name and opened.get(name):
-            ends[opened[name].pop()] = i
+        if token.name and not token.closing:
+            opened.setdefault(token.name, []).append(i)
+        elif token.name and opened.get(token.name):
+            ends[opened[token.name].pop()] = i
     starts = {"main": [], "article": []}
     for i in [*ends, *(i for left in opened.values() for i in left)]:
-        if (name := tokens[i][3].lower()) in starts:
+        if (name := tokens[i].name) in starts:
             starts[name].append(i)
-    size = lambda i: tokens[ends.get(i, len(tokens) - 1)].start() - tokens[i].end()
+    size = lambda i: tokens[ends.get(i, len(tokens) - 1)].start - tokens[i].end
     at = max(starts["main"] or starts["article"], key=size, default=-1)
     return {i for left in opened.values() for i in left if i < at} | {i for i, end in ends.items() if i < at < end}
 
@@ -94,16 +142,14 @@ def parts(html: str) -> Iterator[tuple[str, str, bool]]:
     element around the page's article is never left out.
     """
     at, skipped, depth, article = 0, "", 0, 0
-    tokens = list(_TOKEN.finditer(html))
+    tokens = _tags(html)
     holders = None
     for i, token in enumerate(tokens):
-        if not skipped and token.start() > at:
-            yield "text", html[at : token.start()], article > 0
-        at = token.end()
-        name = (token[3] or "").lower()
+        if not skipped and token.start > at:
+            yield "text", html[at : token.start], article > 0
+        at, name, closing = token.end, token.name, token.closing
         if not name:
             continue
-        closing = bool(token[2])
         if skipped in _CLOSED_BY_BLOCK and name in BLOCKS:
             skipped = ""
             if closing:
@@ -119,7 +165,7 @@ def parts(html: str) -> Iterator[tuple[str, str, bool]]:
         yield "tag", name, article > 0
         if closing or name in _EMPTY or name in ARTICLE | {"html", "body"}:
             continue
-        if name in LEFT_OUT or name == "header" and not article or _named_out(name, token[4]):
+        if name in LEFT_OUT or name == "header" and not article or _named_out(name, token.attributes):
             holders = _article_holders(tokens) if holders is None else holders
             if i not in holders or name in _CLOSED_BY_BLOCK:
                 skipped, depth = name, 1
