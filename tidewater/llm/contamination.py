@@ -8,8 +8,9 @@ is never looked at.
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterable, Iterator
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,7 @@ WINDOW_WORDS = 10
 BLOCK_BYTES = 16 << 20
 
 _WORD = [i >= 128 or chr(i).isalnum() for i in range(256)]
+_FACTOR, _MASK = 0x9E3779B97F4A7C15, (1 << 64) - 1
 _TO_SPACES = bytes(utf8.LOWER[i] if _WORD[i] else 32 for i in range(256))
 
 
@@ -31,48 +33,98 @@ def plain_words(text: str | None) -> list[bytes]:
     return (text or "").encode().translate(_TO_SPACES).split()
 
 
-def windows(text: str | None, size: int = WINDOW_WORDS) -> set[bytes]:
-    """Every window of an item as text between spaces; a shorter item is one window."""
-    words = plain_words(text)
-    return {b" %b " % b" ".join(words[i : i + size]) for i in range(max(1, len(words) - size + 1))} if words else set()
+class Windows:
+    """Every window of a block of items, as positions in one byte buffer of words between spaces.
+
+    An item of fewer words is one window. Equal windows are kept once; ``named`` tells
+    whose they are.
+    """
+
+    def __init__(self, items: Iterable[tuple[str | None, str | None]], size: int = WINDOW_WORDS):
+        ids, lines, counts = [], [], []
+        for item_id, text in items:
+            if words := plain_words(text):
+                ids.append(item_id)
+                lines.append(b" %b " % b" ".join(words))
+                counts.append(len(words))
+        self.ids, self.text = pa.array(ids, pa.string()), b"".join(lines)
+        del lines
+        n_words = np.array(counts, dtype=np.int64)
+        n_windows = np.maximum(1, n_words - size + 1)
+        spaces = np.flatnonzero(np.frombuffer(self.text, np.uint8) == 32)
+        item = np.repeat(np.arange(len(ids), dtype=np.int32), n_windows)
+        start = np.arange(len(item)) + (np.cumsum(n_words + 1) - n_words - 1 - np.cumsum(n_windows) + n_windows)[item]
+        words = np.minimum(n_words, size)[item]
+        starts, ends = spaces[start], spaces[start + words] + 1
+        order, new = self._distinct(starts, ends)
+        self.starts, self.ends = starts[order][new].astype(np.int32), ends[order][new].astype(np.int32)
+        self.words = words[order][new].astype(np.int32)
+        self.owners, self.first_owner = item[order], np.append(np.flatnonzero(new), len(order)).astype(np.int32)
+
+    def _distinct(self, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """An order in which equal windows follow each other, and which of them differ from the one before."""
+        hashes = utf8.SpanHashes(np.frombuffer(self.text, np.uint8)).of(starts, ends)
+        order = np.argsort(hashes, kind="stable")
+        new = np.ones(len(order), dtype=bool)
+        new[1:] = hashes[order][1:] != hashes[order][:-1]
+        for i in np.flatnonzero(~new).tolist():
+            a, b = order[i - 1], order[i]
+            new[i] = self.text[starts[a] : ends[a]] != self.text[starts[b] : ends[b]]
+        return order, new
+
+    def named(self, found: set[int]) -> set[str | None]:
+        """The ids of the items that have any of these windows."""
+        owners = [self.owners[self.first_owner[w] : self.first_owner[w + 1]] for w in found]
+        return set(self.ids.take(pa.array(np.unique(np.concatenate(owners)))).to_pylist()) if owners else set()
 
 
 class Search:
-    """Finds patterns of like length in texts."""
+    """Finds the chosen windows in texts. Its tables are flat arrays, a few bytes for each byte of the items."""
 
-    def __init__(self, patterns: list[bytes]):
-        self.reach = min(map(len, patterns))
+    def __init__(self, windows: Windows, chosen: np.ndarray):
+        starts, ends = windows.starts[chosen], windows.ends[chosen]
+        self.reach = int((ends - starts).min())
         self.block = min(8, (self.reach + 1) // 2)
-        self.most = self.reach - self.block + 1
-        self.jump: dict[bytes, int] = {}
-        self.ending = defaultdict(list)
-        for p in patterns:
-            for i in range(self.most):
-                gram = p[i : i + self.block]
-                self.jump[gram] = min(self.jump.get(gram, self.most), self.most - 1 - i)
-            self.ending[p[self.most - 1 : self.reach]].append(p)
-
-    def find(self, text: bytes) -> Iterator[tuple[int, bytes]]:
-        jump, most, block, at, end = self.jump.get, self.most, self.block, self.most - 1, len(text) - self.block
+        self.most = min(255, self.reach - self.block + 1)
+        bits = max(12, int(4 * min(len(windows.text), len(chosen) * self.most)).bit_length())
+        self.drop = 64 - bits
+        jump = np.full(1 << bits, self.most, dtype=np.uint8)
+        data = np.frombuffer(windows.text, np.uint8)
+        for i in range(self.most):
+            grams = np.zeros(len(starts), dtype=np.uint64)
+            for k in range(self.block):
+                grams |= data[starts + i + k].astype(np.uint64) << np.uint64(8 * k)
+            jump[grams * np.uint64(_FACTOR) >> np.uint64(self.drop)] = self.most - 1 - i
+        self.jump = jump.tobytes()
+        text, reach = windows.text, self.reach
+        keys = np.fromiter((crc32(text[s : s + reach]) for s in starts.tolist()), np.uint32, len(starts))
+        self.shift = 32 - min(32, max(4, len(keys).bit_length()))
+        keys >>= np.uint32(self.shift)
+        order = np.argsort(keys, kind="stable")
+        self.bucket = array("i", np.searchsorted(keys[order], np.arange((1 << 32 - self.shift) + 1)).astype(np.int32).tobytes())
+        self.window, self.start, self.end = (array("i", x[order].astype(np.int32).tobytes()) for x in (chosen, starts, ends))
+
+    def find(self, text: bytes, items: bytes) -> Iterator[tuple[int, int]]:
+        """Where a window stands in ``text``, and which; ``items`` is the buffer of all windows."""
+        jump, most, block, drop, number = self.jump, self.most, self.block, self.drop, int.from_bytes
+        at, end = most - 1, len(text) - block
         while at <= end:
-            gram = text[at : at + block]
-            step = jump(gram, most)
+            step = jump[(number(text[at : at + block], "little") * _FACTOR & _MASK) >> drop]
             if step:
                 at += step
                 continue
             start = at - most + 1
-            for p in self.ending[gram]:
-                if text.startswith(p, start):
-                    yield start, p
+            key = crc32(text[start : start + self.reach]) >> self.shift
+            for i in range(self.bucket[key], self.bucket[key + 1]):
+                if text.startswith(items[self.start[i] : self.end[i]], start):
+                    yield start, self.window[i]
             at += 1
 
 
-def searches(patterns: list[bytes], size: int = WINDOW_WORDS) -> list[Search]:
+def searches(windows: Windows, size: int = WINDOW_WORDS) -> list[Search]:
     """One search for all whole windows, and others for short items by length, which allow smaller jumps only."""
-    groups = defaultdict(list)
-    for p in patterns:
-        groups[0 if p.count(b" ") > size else len(p).bit_length()].append(p)
-    return [Search(group) for group in groups.values()]
+    kind = np.where(windows.words == size, 0, np.frexp(windows.ends - windows.starts)[1])
+    return [Search(windows, np.flatnonzero(kind == k)) for k in np.unique(kind)]
 
 
 def _union(spans: np.ndarray, n_words: int) -> np.ndarray:
@@ -94,30 +146,28 @@ def marked(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW_WORDS, bloc
     added = {"n_words_": "bigint", "hits_": "binary", "n_hit_": "bigint", "items_": "array<string>"}
     out = docs.withColumns({name: F.lit(None).cast(kind) for name, kind in added.items()})
     for block in range(n_blocks):
-        owners = defaultdict(set)
-        for row in benchmark.where(F.pmod(F.xxhash64("text"), F.lit(n_blocks)) == block).select(F.col("item_id").cast("string"), "text").collect():
-            for window in windows(row.text, size):
-                owners[window].add(row.item_id)
-        out = out.mapInArrow(_marker(spark.sparkContext.broadcast((dict(owners), searches(list(owners), size)))), out.schema)
+        items = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == block)
+        windows = Windows(items.select(F.col("item_id").cast("string"), "text").toLocalIterator(), size)
+        out = out.mapInArrow(_marker(spark.sparkContext.broadcast((windows, searches(windows, size)))), out.schema)
     return out
 
 
 def _marker(shared):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        owners, finders = shared.value
+        windows, finders = shared.value
         for batch in utf8.slices(batches, "text"):
             n_words, hits, n_hit, items = [], [], [], []
             for text, old, named in zip(*(batch.column(c).to_pylist() for c in ("text", "hits_", "items_"))):
                 words = plain_words(text)
                 line = b" %b " % b" ".join(words)
-                found = [x for finder in finders for x in finder.find(line)]
+                found = [x for finder in finders for x in finder.find(line, windows.text)]
                 spans = np.frombuffer(old or b"", np.int32).reshape(-1, 2)
                 if found:
                     spaces = np.flatnonzero(np.frombuffer(line, np.uint8) == 32)
                     first = np.searchsorted(spaces, [at for at, _ in found])
-                    new = np.stack([first, first + [p.count(b" ") - 1 for _, p in found]], axis=1)
+                    new = np.stack([first, first + windows.words[[w for _, w in found]]], axis=1)
                     spans = _union(np.concatenate([spans, new]), len(words))
-                ids = set(named or ()).union(*(owners[p] for _, p in found)) - {None}
+                ids = set(named or ()) | windows.named({w for _, w in found}) - {None}
                 n_words.append(len(words))
                 hits.append(spans.tobytes())
                 n_hit.append(int((spans[:, 1] - spans[:, 0]).sum()))
