@@ -25,6 +25,7 @@ CASES = [
     (text, "word_count_per_file", text.WORD_COUNT_PER_FILE_SQL),
     (text, "word_count_documents", text.WORD_COUNT_DOCUMENTS_SQL),
     (text, "word_count_running", text.WORD_COUNT_RUNNING_SQL),
+    (text, "file_keywords", text.FILE_KEYWORDS_SQL),
 ]
 
 

@@ -15,6 +15,7 @@ CASES = [
     ("event_timer_firings", plans.EVENT_TIMER_FIRINGS_SQL),
     ("allowed_lateness_refires", plans.ALLOWED_LATENESS_REFIRES_SQL),
     ("late_window_corrections", plans.LATE_WINDOW_CORRECTIONS_SQL),
+    ("late_loss_by_delay", plans.LATE_LOSS_BY_DELAY_SQL),
 ]
 
 

@@ -272,3 +272,29 @@ def lateness_refires(df: DataFrame, size: int = 10, delay: int = 3, lateness: in
         F.sort_array("_seqs").alias("seqs"),
     )
     return out.dropDuplicates(["id", "window_start", "firing"])
+
+
+def loss_by_delay(df: DataFrame, size: int = 10, cell: int = 1 << 16) -> DataFrame:
+    """How many readings come too late, and how many windows they leave incomplete, at every
+    disorder tolerance: one row for 0 and for each whole number of seconds at which fewer are late.
+
+    A reading is late up to a tolerance of ``prev_max - window_end``. Readings are counted by that
+    number; the sums over all larger ones are taken within cells of it and carried across cells."""
+    p = with_prev_max(df).withColumn("_ws", floor_to(F.col("ts"), size))
+    p = p.withColumn("_most", F.col("prev_max") - F.col("_ws") - F.lit(size)).where(F.col("_most") >= 0)
+    counts = p.groupBy("id", "_ws", "_most").agg(F.count(F.lit(1)).alias("_n"))
+    latest = F.max("_most").over(Window.partitionBy("id", "_ws")) == F.col("_most")
+    counts = counts.withColumn("_last", latest.cast("bigint")).select("_most", "_n", "_last")
+    # The row of -1 stands for a tolerance of 0, at which every reading counted above is late.
+    none = df.sparkSession.range(1).selectExpr("-1L AS _most", "0L AS _n", "0L AS _last")
+    counts = counts.unionByName(none).groupBy("_most").agg(F.sum("_n").alias("_n"), F.sum("_last").alias("_last"))
+    counts = counts.withColumn("_cell", floor_to(F.col("_most"), cell))
+    beyond = lambda w, order: w.orderBy(F.col(order).desc()).rowsBetween(UNBOUNDED, -1)
+    within, across = beyond(Window.partitionBy("_cell"), "_most"), beyond(Window.partitionBy(), "_cell")
+    cells = counts.groupBy("_cell").agg(F.sum("_n").alias("_n"), F.sum("_last").alias("_last")).select(
+        "_cell", F.sum("_n").over(across).alias("_n_beyond"), F.sum("_last").over(across).alias("_last_beyond")
+    )
+    both = lambda c: F.coalesce(F.sum(c).over(within), F.lit(0)) + F.coalesce(F.col(f"{c}_beyond"), F.lit(0))
+    return counts.join(cells, "_cell").select(
+        (F.col("_most") + 1).alias("delay_s"), both("_n").alias("n_late"), both("_last").alias("n_windows")
+    )

@@ -100,3 +100,17 @@ def approx_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_words_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate number of distinct words per text file."""
     return text.distinct_words_by(text_lines(spark, data_dir), "file_name")
+
+
+def file_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten words that set each text file apart from the others, to label and search the files."""
+    return text.keywords(text_lines(spark, data_dir), "file_name", k=10)
+
+
+FILE_KEYWORDS_SQL = f"""
+WITH {TOKENS_CTE},
+c AS (SELECT file_name, word, count(*) AS n, count(*) OVER (PARTITION BY word) AS n_files FROM t GROUP BY file_name, word),
+s AS (SELECT *, n * ln((SELECT count(DISTINCT file_name) FROM text_lines) / n_files) AS score FROM c)
+SELECT file_name, word, n, n_files, score FROM s WHERE n_files < (SELECT count(DISTINCT file_name) FROM text_lines)
+QUALIFY row_number() OVER (PARTITION BY file_name ORDER BY round(score, 9) DESC, word COLLATE "binary") <= 10
+"""

@@ -177,3 +177,18 @@ SELECT id, to_timestamp(ws) AS window_start, count(*) FILTER (NOT late) AS publi
        count(*) AS full_n, CAST(sum(CAST(vc AS BIGINT)) AS BIGINT) AS full_sum
 FROM l GROUP BY id, ws HAVING bool_or(late)
 """
+
+
+def late_loss_by_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Late readings and incomplete 10-second windows for every disorder tolerance, to choose one."""
+    return wm.loss_by_delay(water_readings(spark, data_dir), size=10)
+
+
+LATE_LOSS_BY_DELAY_SQL = f"""
+WITH {PREV_MAX_CTES},
+l AS (SELECT id, ts - ((ts % 10) + 10) % 10 AS ws, prev_max - (ts - ((ts % 10) + 10) % 10 + 10) AS most FROM p),
+k AS (SELECT * FROM l WHERE most >= 0),
+d AS (SELECT CAST(0 AS BIGINT) AS delay_s UNION SELECT most + 1 FROM k)
+SELECT delay_s, count(most) AS n_late, count(DISTINCT CASE WHEN most IS NOT NULL THEN (id, ws) END) AS n_windows
+FROM d LEFT JOIN k ON most >= delay_s GROUP BY delay_s
+"""
