@@ -115,8 +115,9 @@ def ablation(entries: DataFrame, policy: str) -> DataFrame:
 
 
 def accepted(docs: DataFrame, policy: str = "web-1") -> DataFrame:
-    """The documents that pass a policy, columns unchanged."""
-    return ledger(docs).where(passes("ledger.failures", policy)).select(*docs.columns)
+    """The documents that pass a policy, all columns unchanged, also one named ``ledger``."""
+    whole = docs.select("text", F.struct("*").alias("_document"))
+    return ledger(whole).where(passes("ledger.failures", policy)).select("_document.*")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
