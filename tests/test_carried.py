@@ -5,7 +5,8 @@ import tempfile
 
 import pytest
 
-from tidewater.streaming.carried import COUNTED, FOLDS, carried_sink, counted_sink
+from tidewater.operators.keyed import count_window_tumbling
+from tidewater.streaming.carried import COUNTED, FOLDS, carried_sink, counted_sink, tumbling_sink
 
 SCHEMA = "seq bigint, id string, ts bigint, vc int"
 
@@ -16,12 +17,15 @@ def readings(n=300):
     return [r for r in rows if r[1] != "s2" or r[0] > 150]
 
 
-@pytest.mark.parametrize("fold", [*FOLDS, *COUNTED])
+@pytest.mark.parametrize("fold", [*FOLDS, *COUNTED, "count_tumbling"])
 def test_batches_add_up_to_the_whole(spark, fold):
     rows = readings()
     out = tempfile.mkdtemp(prefix="tidewater-test-")
-    sink = carried_sink(fold, out) if fold in FOLDS else counted_sink(fold, out)
-    run = FOLDS[fold].run if fold in FOLDS else COUNTED[fold][0]
+    if fold == "count_tumbling":
+        sink, run = tumbling_sink(out), count_window_tumbling
+    else:
+        sink = carried_sink(fold, out) if fold in FOLDS else counted_sink(fold, out)
+        run = FOLDS[fold].run if fold in FOLDS else COUNTED[fold][0]
     spark.conf.set("tidewater.segment.rows", "40")
     try:
         want = run(spark.createDataFrame(rows, SCHEMA)).collect()

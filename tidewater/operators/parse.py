@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.functions.numbers import strict_integer
+from tidewater.functions.numbers import any_integer, strict_integer
 from tidewater.functions.text import space_split
 
 OUTCOME_OK = "ok"
@@ -74,21 +74,29 @@ def _member_type(v: Column, name: str) -> Column:
     return F.schema_of_variant(F.try_variant_get(v, f"$.{name}", "variant"))
 
 
-def json_reading(value: Column) -> Column:
-    """Struct ``(id, ts, vc)`` of a JSON reading, or null when the value is not
-    exactly one object whose ``id`` is a string, ``ts`` a 64-bit JSON integer and
-    ``vc`` a 32-bit JSON integer (no quotes, fraction or exponent). Member order,
-    white space and extra members do not matter."""
+def _whole_object(value: Column) -> Column:
+    """The value as a variant if it is exactly one JSON object, or null."""
     # The parser stops after the first value. Followed by the text's own hash in an
     # array, a text that is anything but one value no longer yields that hash.
     mark = F.md5(value.cast("binary"))
     pair = F.try_parse_json(F.concat(F.lit("["), value, F.lit(',"'), mark, F.lit('"]')))
     v = F.try_variant_get(pair, "$[0]", "variant")
-    ok = (
+    whole = (
         (F.try_variant_get(pair, "$[1]", "string") == mark)
         & F.try_variant_get(pair, "$[2]", "variant").isNull()
         & F.schema_of_variant(v).startswith("OBJECT")
-        & (_member_type(v, "id") == F.lit("STRING"))
+    )
+    return F.when(whole, v)
+
+
+def json_reading(value: Column) -> Column:
+    """Struct ``(id, ts, vc)`` of a JSON reading, or null when the value is not
+    exactly one object whose ``id`` is a string, ``ts`` a 64-bit JSON integer and
+    ``vc`` a 32-bit JSON integer (no quotes, fraction or exponent). Member order,
+    white space and extra members do not matter."""
+    v = _whole_object(value)
+    ok = (
+        (_member_type(v, "id") == F.lit("STRING"))
         & (_member_type(v, "ts") == F.lit("BIGINT"))
         & (_member_type(v, "vc") == F.lit("BIGINT"))
         & F.try_variant_get(v, "$.vc", "int").isNotNull()
@@ -103,6 +111,27 @@ def json_reading(value: Column) -> Column:
     )
 
 
+def odd_json_reading(value: Column) -> Column:
+    """Like ``json_reading``, but ``ts`` and ``vc`` may be quoted, with a sign and digits of any script."""
+    v = _whole_object(value)
+
+    def number(name: str, type_name: str) -> Column:
+        text = F.try_variant_get(v, f"$.{name}", "string")
+        return F.when(_member_type(v, name).isin("STRING", "BIGINT"), any_integer(text, type_name))
+
+    id_ = F.when(_member_type(v, "id") == "STRING", F.try_variant_get(v, "$.id", "string"))
+    return F.struct(id_.alias("id"), number("ts", "bigint").alias("ts"), number("vc", "int").alias("vc"))
+
+
+def odd_line_reading(line: Column) -> Column:
+    """Struct ``(id, ts, vc)`` of a line whose fields stand between runs of spaces, tabs and commas,
+    with digits of any script. What can't be read is null."""
+    fields = F.split(F.regexp_replace(line, "^[ \\t,]+", ""), "[ \\t,]+")
+    return F.struct(
+        F.get(fields, 0).alias("id"), any_integer(F.get(fields, 1), "bigint").alias("ts"), any_integer(F.get(fields, 2), "int").alias("vc")
+    )
+
+
 def parse_json_readings(df: DataFrame, value: str = "value") -> tuple[DataFrame, DataFrame]:
     """Accepted readings ``(kafka_partition, kafka_offset, id, ts, vc)`` and the
     rejected records with their partition and offset."""

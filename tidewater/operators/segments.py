@@ -19,6 +19,7 @@ and aggregates on that layout reuse it without another shuffle.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -116,34 +117,32 @@ def across_segments(keys: list[str]) -> Window:
 
 
 def running_max_before(
-    df: DataFrame, order: str, value: str, out: str, segments: Segments
+    df: DataFrame, order: str, value: str, out: str, segments: Segments, keys: Sequence[str] = (), source: DataFrame | None = None
 ) -> DataFrame:
     """One row per ``order`` with ``out``: the largest ``value`` among rows with a smaller
-    ``order``, over all rows (null for the first).
+    ``order``, over all rows or over those equal in ``keys`` (null for the first).
 
     Copies do not change a maximum, so the segments' maxima come straight from ``df``, by partial
     aggregates; they are scanned in one small window and broadcast back. Only the rows
-    themselves are shuffled.
+    themselves are shuffled, and with keys the maxima if they are many. ``source`` has the same
+    rows where ``df`` is costly to compute twice.
     """
-    w = segment_window([], [order])
-    d = unique_by_order(df, order, segments)
+    keys = [*keys]
+    w = segment_window(keys, [order])
+    d = drop_copies(layout(df, keys, segments), keys, [order])
     d = d.withColumn("_in_segment", F.max(value).over(w.rowsBetween(UNBOUNDED, -1)))
-    seg_max = df.where(F.col(order).isNotNull()).groupBy(segments.expr().alias(SEGMENT))
+    source = df if source is None else source
+    seg_max = source.where(F.col(order).isNotNull()).groupBy(*keys, segments.expr().alias(SEGMENT))
     seg_max = seg_max.agg(F.max(value).alias("_segment_max"))
     before = seg_max.select(
+        *keys,
         SEGMENT,
-        F.max("_segment_max")
-        .over(Window.orderBy(SEGMENT).rowsBetween(UNBOUNDED, -1))
-        .alias("_before_segment"),
+        F.max("_segment_max").over(across_segments(keys).rowsBetween(UNBOUNDED, -1)).alias("_before_segment"),
     )
-    before = bounded_broadcast(before, segments.segments + 1)
+    if not keys:
+        before = bounded_broadcast(before, segments.segments + 1)
     return (
-        d.join(before, SEGMENT, "left")
+        d.join(before, [*keys, SEGMENT], "left")
         .withColumn(out, F.greatest(F.col("_before_segment"), F.col("_in_segment")))
         .drop("_before_segment", "_in_segment")
     )
-
-
-def unique_by_order(df: DataFrame, order: str, segments: Segments) -> DataFrame:
-    """One row per value of ``order`` (copies removed), laid out by order segment."""
-    return drop_copies(layout(df, [], segments), [], [order])

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidewater.operators import feeds, keyed, parse, records
+from tidewater.operators import feeds, keyed, parse, records, recovery
 from tidewater.session import fresh_dir, use_utc
 from tidewater.sources.tables import read_table, relay_readings, sensor_lines, topic_records, water_readings
 
@@ -180,3 +180,9 @@ SELECT id, ts, vc, count(*) FILTER (feed = 'main') AS n_main, count(*) FILTER (f
        count(*) FILTER (feed = 'lines') AS n_lines, count(*) FILTER (feed = 'topic') AS n_topic
 FROM d GROUP BY id, ts, vc
 """
+
+
+def rejected_readings_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings recovered from rejected sensor lines and topic records, loaded into a table of their own."""
+    records_ = recovery.quarantined(sensor_lines(spark, data_dir), topic_records(spark, data_dir))
+    return recovery.recover(records_, fresh_dir(spark, "recovered"))

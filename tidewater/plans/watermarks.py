@@ -192,3 +192,17 @@ d AS (SELECT CAST(0 AS BIGINT) AS delay_s UNION SELECT most + 1 FROM k)
 SELECT delay_s, count(most) AS n_late, count(DISTINCT CASE WHEN most IS NOT NULL THEN (id, ws) END) AS n_windows
 FROM d LEFT JOIN k ON most >= delay_s GROUP BY delay_s
 """
+
+
+#: Alerts of silent sensors: a sensor's newest times with the readings that set them and replaced them, each
+#: beside the first reading that took event time 302 seconds past it.
+SENSOR_OFFLINE_ALERTS_SQL = """
+WITH r AS (SELECT DISTINCT seq, id, ts FROM water_readings WHERE vc IS NOT NULL),
+m AS (SELECT seq, id, max(ts) OVER (ORDER BY seq) AS newest, max(ts) OVER (PARTITION BY id ORDER BY seq) AS last_ts FROM r),
+l AS (SELECT id, last_ts, min(seq) AS since FROM m GROUP BY id, last_ts),
+s AS (SELECT *, last_ts + 302 AS past, lead(since) OVER (PARTITION BY id ORDER BY since) AS until FROM l),
+a AS (SELECT newest, min(seq) AS reached FROM m GROUP BY newest)
+SELECT id, to_timestamp(last_ts) AS silent_since, greatest(since, reached) AS alert_seq
+FROM s ASOF JOIN a ON s.past < a.newest
+WHERE until IS NULL OR greatest(since, reached) < until
+"""

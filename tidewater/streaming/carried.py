@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.operators import keyed
+from tidewater.operators import keyed, silence
 from tidewater.operators.segments import bounded_broadcast
 from tidewater.streaming.versions import Versions
 
@@ -103,3 +103,72 @@ def counted_sink(fold: str, out_dir: str) -> Callable[[DataFrame, int], None]:
         new.unpersist()
 
     return write
+
+
+def tumbling_sink(out_dir: str, size: int = 3) -> Callable[[DataFrame, int], None]:
+    """Like ``carried_sink``, for disjoint groups of ``size`` readings of a sensor, each summed when complete.
+
+    The readings of a sensor's open group are carried, fewer than ``size``, and the number of its groups so far."""
+    versions = Versions(f"{out_dir}/carried")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        rows = batch.where(F.col("vc").isNotNull()).select("seq", "id", F.col("vc").cast("bigint").alias("vc")).dropDuplicates(["seq"])
+        carried = versions.before(spark, batch_id)
+        if carried is None:
+            carried = spark.createDataFrame([], "id string, seq bigint, done bigint, open array<struct<seq: bigint, vc: bigint>>")
+        n_carried = carried.count()
+        last = bounded_broadcast(carried.select("id", F.col("seq").alias("_last"), F.col("done").alias("_done")), n_carried)
+        rows = rows.join(last, "id", "left").where("_last IS NULL OR seq > _last").select("seq", "id", "vc")
+        rows = rows.unionByName(carried.select("id", F.inline("open"))).persist()
+        groups = keyed.count_window_tumbling(rows, size=size).join(last, "id", "left")
+        groups = groups.withColumn("group_no", F.col("group_no") + F.coalesce("_done", F.lit(0))).drop("_last", "_done")
+        path = f"{out_dir}/results/batch_id={batch_id}"
+        groups.write.mode("overwrite").parquet(path)
+
+        complete = spark.read.parquet(path).groupBy("id").agg(F.max("group_no").alias("done"), F.max("last_seq").alias("_end"))
+        after = rows.join(bounded_broadcast(complete, complete.count()), "id", "left")
+        left = F.when(F.col("_end").isNull() | (F.col("seq") > F.col("_end")), F.struct("seq", "vc"))
+        own = after.groupBy("id").agg(F.max("seq").alias("seq"), F.max("done").alias("done"), F.collect_list(left).alias("open"))
+        # The open groups of earlier batches are among the rows.
+        both = own.unionByName(carried.withColumn("open", F.array().cast(carried.schema["open"].dataType)))
+        versions.write(
+            both.groupBy("id").agg(
+                F.max("seq").alias("seq"), F.coalesce(F.max("done"), F.lit(0)).alias("done"), F.flatten(F.collect_list("open")).alias("open")
+            ),
+            batch_id,
+        )
+        rows.unpersist()
+
+    return write
+
+
+def offline_sink(out_dir: str, timeout: int = 300, delay: int = 2) -> Callable[[DataFrame, int], None]:
+    """``foreachBatch`` sink that stores the alerts of sensors gone silent under ``out_dir/results``.
+
+    Each sensor's newest reading is carried, so an alert comes with the batch whose readings show
+    the silence, also for sensors that it has no reading of. Readings that come behind those of
+    an earlier batch are skipped, and a batch that runs again replaces what it wrote."""
+    versions = Versions(f"{out_dir}/carried")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.where(F.col("vc").isNotNull()).select("seq", "id", "ts", "vc")
+        carried = versions.before(batch.sparkSession, batch_id)
+        through = carried.agg(F.max("through")).first()[0] if carried is not None else None
+        if through is not None:
+            rows = rows.where(F.col("seq") > through).unionByName(carried.select("seq", "id", "ts", "vc"))
+        rows = rows.persist()
+        alerts = silence.offline_alerts(rows, timeout, delay)
+        if through is not None:
+            alerts = alerts.where(F.col("alert_seq") > through)
+        alerts = alerts.select("id", F.timestamp_seconds("last_ts").alias("silent_since"), "alert_seq")
+        alerts.write.mode("overwrite").parquet(f"{out_dir}/results/batch_id={batch_id}")
+
+        newest = rows.groupBy("id").agg(F.max(F.struct("ts", (-F.col("seq")).alias("back"), "vc")).alias("_r"))
+        now = max((x for x in (through, rows.agg(F.max("seq")).first()[0]) if x is not None), default=None)
+        versions.write(
+            newest.select("id", (-F.col("_r.back")).alias("seq"), "_r.ts", "_r.vc", F.lit(now).cast("bigint").alias("through")), batch_id
+        )
+        rows.unpersist()
+
+    return write

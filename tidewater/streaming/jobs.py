@@ -33,7 +33,7 @@ def landing_stream(
 ) -> DataFrame:
     """New files of a landing folder as an unbounded stream, oldest first.
 
-    A micro-batch takes all new files, or ``max_files`` at most. Keyed folds skip rows that
+    A micro-batch takes all new files, or ``max_files`` at most. Keyed results skip rows that
     come behind their key's last one, so they need a limit that keeps arrival order."""
     files = spark.readStream.format(fmt).schema(schema)
     return (files.option("maxFilesPerTrigger", max_files) if max_files else files).load(landing)
@@ -79,25 +79,7 @@ def run_to_end(*args, **kwargs) -> None:
         raise q.exception()
 
 
-# Keyed folds ---------------------------------------------------------------------
-
-FOLDS = {
-    "jump_alerts": lambda: keyed_state.JumpAlerts(10),
-    "count_tumbling": lambda: keyed_state.CountTumbling(3),
-}
-
-
-def keyed_fold(readings: DataFrame, fold: str, key: str = "id") -> DataFrame:
-    """Apply a keyed fold to a stream of readings (rows with a level only)."""
-    spark = readings.sparkSession
-    use_rocksdb_state(spark)
-    processor = FOLDS[fold]()
-    return (
-        readings.where(F.col("vc").isNotNull())
-        .select("seq", key, "ts", "vc")
-        .groupBy(key)
-        .transformWithStateInPandas(processor, type(processor).SCHEMA, "append", "None")
-    )
+# Tables kept by a stream ---------------------------------------------------------
 
 
 def running_words_sink(out_dir: str, line: str = "value") -> Callable[[DataFrame, int], None]:

@@ -1,117 +1,9 @@
-"""Keyed state processors for ``transformWithStateInPandas``.
-
-Each processor keeps a small, bounded state per key and emits one result per
-reading, in arrival order (``seq``), however the stream is cut into micro-batches:
-the rows of a key in one batch are sorted by ``seq`` and folded from the stored
-state. A stored ``last_seq`` drops copies of a reading that straddle two batches
-(the stream delivers readings in ``seq`` order, so a copy never arrives after a
-larger ``seq`` of the same key).
-"""
+"""Keyed state of streams for ``transformWithStateInPandas``."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
 import pandas as pd
-from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
-
-
-def new_rows(rows: Iterator[pd.DataFrame], last_seq: int | None, order: str = "seq") -> pd.DataFrame:
-    """The key's rows of this batch in ``order``, copies and already-seen rows removed."""
-    frames = [f for f in rows if len(f)]
-    if not frames:
-        return pd.DataFrame()
-    pdf = pd.concat(frames, ignore_index=True).drop_duplicates(order).sort_values(order, kind="stable")
-    if last_seq is not None:
-        pdf = pdf[pdf[order] > last_seq]
-    return pdf.reset_index(drop=True)
-
-
-class _Fold(StatefulProcessor):
-    """Shared ``last_seq`` bookkeeping."""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.seen = handle.getValueState("last_seq", "last_seq long")
-
-    def _last(self):
-        return self.seen.get()[0] if self.seen.exists() else None
-
-    def _mark(self, pdf: pd.DataFrame) -> None:
-        self.seen.update((int(pdf["seq"].iloc[-1]),))
-
-    def close(self) -> None:
-        pass
-
-
-class JumpAlerts(_Fold):
-    """Readings whose level differs from the key's previous one by more than a
-    threshold. State: the previous level."""
-
-    SCHEMA = "seq long, id string, ts long, vc int, prev_vc int"
-
-    def __init__(self, threshold: int = 10):
-        self.threshold = threshold
-
-    def init(self, handle):
-        super().init(handle)
-        self.prev = handle.getValueState("prev", "vc int")
-
-    def handleInputRows(self, key, rows, timerValues):
-        pdf = new_rows(rows, self._last())
-        if pdf.empty:
-            return
-        vc = pdf["vc"].astype("int64").to_numpy()
-        prev = np.empty(len(vc), dtype="float64")
-        prev[0] = self.prev.get()[0] if self.prev.exists() else np.nan
-        prev[1:] = vc[:-1]
-        hit = ~np.isnan(prev) & (np.abs(vc - np.nan_to_num(prev)) > self.threshold)
-        self.prev.update((int(vc[-1]),))
-        self._mark(pdf)
-        out = pdf[hit]
-        if len(out):
-            yield pd.DataFrame(
-                {
-                    "seq": out["seq"].to_numpy(),
-                    "id": key[0],
-                    "ts": out["ts"].to_numpy(),
-                    "vc": out["vc"].astype("int32").to_numpy(),
-                    "prev_vc": prev[hit].astype("int32"),
-                }
-            )
-
-
-class CountTumbling(_Fold):
-    """Disjoint groups of ``size`` readings, summed as each completes. State: the
-    group number and the open group (fewer than ``size`` readings)."""
-
-    SCHEMA = "id string, group_no long, last_seq long, sum_vc long"
-
-    def __init__(self, size: int = 3):
-        self.size = size
-
-    def init(self, handle):
-        super().init(handle)
-        self.group = handle.getValueState("group", "done long, open_sum long, open_n int")
-
-    def handleInputRows(self, key, rows, timerValues):
-        pdf = new_rows(rows, self._last())
-        if pdf.empty:
-            return
-        done, open_sum, open_n = self.group.get() if self.group.exists() else (0, 0, 0)
-        out = []
-        for seq, vc in zip(pdf["seq"].to_numpy(), pdf["vc"].to_numpy()):
-            open_sum += int(vc)
-            open_n += 1
-            if open_n == self.size:
-                done += 1
-                out.append((key[0], done, int(seq), open_sum))
-                open_sum, open_n = 0, 0
-        self.group.update((done, open_sum, open_n))
-        self._mark(pdf)
-        if out:
-            yield pd.DataFrame(out, columns=["id", "group_no", "last_seq", "sum_vc"])
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor
 
 
 class EventTimer(StatefulProcessor):
