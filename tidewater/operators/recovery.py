@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.operators import parse
+from tidewater.sinks.files import folder_exists
 
 PLACE = ["source", "kafka_partition", "position"]
 
@@ -43,14 +43,11 @@ def recover(records: DataFrame, out_dir: str) -> DataFrame:
     be repeated, also after one that failed half way."""
     spark = records.sparkSession
     read = reread(records).persist()
-    found = read.where(F.col("id").isNotNull()).select(*PLACE, "id", "ts", "vc")
-    new = found
-    try:
-        new = found.join(spark.read.schema(found.schema).parquet(f"{out_dir}/readings").select(*PLACE), PLACE, "left_anti")
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
+    new = read.where(F.col("id").isNotNull()).select(*PLACE, "id", "ts", "vc")
+    table = spark.read.schema(new.schema)
+    if folder_exists(spark, f"{out_dir}/readings"):
+        new = new.join(table.parquet(f"{out_dir}/readings").select(*PLACE), PLACE, "left_anti")
     new.write.mode("append").parquet(f"{out_dir}/readings")
     read.where(F.col("id").isNull()).select(*PLACE, "record").write.mode("overwrite").parquet(f"{out_dir}/quarantine")
     read.unpersist()
-    return spark.read.schema(found.schema).parquet(f"{out_dir}/readings")
+    return table.parquet(f"{out_dir}/readings")

@@ -33,6 +33,12 @@ def remove_folder(spark: SparkSession, folder: str) -> None:
     path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
+def folder_exists(spark: SparkSession, folder: str) -> bool:
+    """Whether there is such a folder, on any file system that Spark reads."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path)
+
+
 def file_system(path: str) -> tuple[fs.FileSystem, str]:
     """The file system of a path or URI for use inside tasks, and the path on it."""
     if "://" in path or path.startswith("file:"):
