@@ -22,3 +22,7 @@ def tasks(df) -> int:
 
 def test_sliding_count_windows(readings):
     assert tasks(keyed.count_window_sliding(readings)) >= 50
+
+
+def test_histogram_changes(readings):
+    assert tasks(keyed.histogram_changes(readings)) >= 50
