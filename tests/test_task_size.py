@@ -26,3 +26,7 @@ def test_sliding_count_windows(readings):
 
 def test_histogram_changes(readings):
     assert tasks(keyed.histogram_changes(readings)) >= 50
+
+
+def test_late_side_output(readings):
+    assert tasks(watermarks.split_late(readings)[1]) >= 50
