@@ -30,3 +30,7 @@ def test_histogram_changes(readings):
 
 def test_late_side_output(readings):
     assert tasks(watermarks.split_late(readings)[1]) >= 50
+
+
+def test_allowed_lateness(readings):
+    assert tasks(watermarks.lateness_refires(readings)) >= 50

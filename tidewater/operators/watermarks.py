@@ -25,6 +25,7 @@ from tidewater.operators.readings import with_level
 from tidewater.operators.segments import (
     SEGMENT,
     UNBOUNDED,
+    Segments,
     bounded_broadcast,
     plan_segments,
     running_max_before,
@@ -37,11 +38,12 @@ def with_prev_max(
     order: str = "seq",
     ts: str = "ts",
     value: str = "vc",
+    segments: Segments | None = None,
 ) -> DataFrame:
     """Unique readings (``columns``) with ``prev_max``: the largest ``ts`` among
     readings of any key that arrived earlier (null for the first)."""
     r = with_level(df, value).select(*columns)
-    segments = plan_segments(r, order)
+    segments = segments or plan_segments(r, order)
     return running_max_before(r, order, ts, "prev_max", segments)
 
 
@@ -230,8 +232,12 @@ def lateness_refires(df: DataFrame, size: int = 10, delay: int = 3, lateness: in
     maximum reaches ``e + delay``. The running maximum is monotone, so each
     watermark advance covers a range of window ends; exploding the ends that readings
     can have gives at most a few rows for each advance, however far it jumps.
+
+    Readings are shuffled by window end once, for the join and for all windows, into as many
+    partitions as they have segments.
     """
-    p = with_prev_max(df)
+    segments = plan_segments(with_level(df), "seq")
+    p = with_prev_max(df, segments=segments)
     ma = F.greatest(F.col("prev_max"), F.col("ts"))
     t = tag_windows(p, size, delay, lateness).withColumn("_ma", ma).where(~F.col("late"))
 
@@ -246,10 +252,11 @@ def lateness_refires(df: DataFrame, size: int = 10, delay: int = 3, lateness: in
     ends = F.when(lo <= hi, F.array_union(near_old, near_new))
     reach = adv.select(F.explode(ends).alias("_we"), F.col("seq").alias("_reach_seq"))
 
-    w_all = Window.partitionBy("id", "_ws")
-    w_first = Window.partitionBy("id", "_ws").orderBy("seq")
+    w_all = Window.partitionBy("id", "_we")
+    w_first = w_all.orderBy("seq")
+    by_end = segments.segments, "_we"
     t = (
-        t.join(reach, "_we", "left")
+        t.repartition(*by_end).join(reach.repartition(*by_end), "_we", "left")
         .withColumn("_first_seq", F.min("seq").over(w_all))
         .withColumn("_first_ma", F.first("_ma").over(w_first))
     )
@@ -258,12 +265,12 @@ def lateness_refires(df: DataFrame, size: int = 10, delay: int = 3, lateness: in
     )
     t = t.withColumn("_fire", fire_at)
     t = t.withColumn("_key", F.when(F.col("_fire").isNull(), F.lit(None)).otherwise(F.greatest("_fire", "seq")))
-    w_fire = Window.partitionBy("id", "_ws").orderBy(F.col("_key").asc_nulls_last())
+    w_fire = w_all.orderBy(F.col("_key").asc_nulls_last())
     so_far = w_fire.rangeBetween(UNBOUNDED, Window.currentRow)
     t = t.withColumn("_seqs", F.collect_list("seq").over(so_far)).withColumn(
         "firing", F.dense_rank().over(w_fire).cast("int")
     )
-    out = t.select(
+    return t.select("id", "_ws", "_we", "firing", "_seqs").dropDuplicates(["id", "_we", "firing"]).select(
         "id",
         F.timestamp_seconds("_ws").alias("window_start"),
         F.timestamp_seconds("_we").alias("window_end"),
@@ -271,7 +278,6 @@ def lateness_refires(df: DataFrame, size: int = 10, delay: int = 3, lateness: in
         F.size("_seqs").cast("bigint").alias("n"),
         F.sort_array("_seqs").alias("seqs"),
     )
-    return out.dropDuplicates(["id", "window_start", "firing"])
 
 
 def loss_by_delay(df: DataFrame, size: int = 10, cell: int = 1 << 16) -> DataFrame:
