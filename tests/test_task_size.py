@@ -34,3 +34,8 @@ def test_late_side_output(readings):
 
 def test_allowed_lateness(readings):
     assert tasks(watermarks.lateness_refires(readings)) >= 50
+
+
+def test_sliding_time_windows_remove_copies_in_all_partitions(spark, readings):
+    unique = windows.readings(readings)
+    assert tasks(unique) == int(spark.conf.get("spark.sql.shuffle.partitions"))

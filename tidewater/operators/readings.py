@@ -15,10 +15,16 @@ def with_level(df: DataFrame, value: str = "vc") -> DataFrame:
     return df.where(F.col(value).isNotNull())
 
 
+def shuffle_partitions(df: DataFrame) -> int:
+    """The session's number of shuffle partitions. A repartition that names it keeps that many:
+    Spark merges partitions by their compressed size, and readings take many times that in memory."""
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def unique_deliveries(df: DataFrame, order: str = "seq") -> DataFrame:
     """One row per ``order`` value. Shuffles on ``order``, which is evenly spread,
-    so no key of the data can skew it."""
-    return df.dropDuplicates([order])
+    so no key of the data can skew it. Copies are few, so they are not looked for before."""
+    return df.repartition(shuffle_partitions(df), order).dropDuplicates([order])
 
 
 def readings(df: DataFrame, order: str = "seq", value: str = "vc") -> DataFrame:
