@@ -1,6 +1,8 @@
+import pyarrow as pa
 import pytest
 
 from compare import assert_same, duck
+from tidewater.operators import keyed
 from tidewater.plans import keyed as plans
 from tidewater.operators.segments import SEGMENT_ROWS_CONF
 
@@ -62,3 +64,20 @@ def test_readings_are_scanned_once(spark, sf001, job):
     result.collect()
     plan = result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
     assert plan.count("FileScan") == 1
+
+
+def test_histograms_go_on_over_batches_and_start_anew_with_a_segment():
+    """Neighbouring readings are folded and handed on together; levels stand in the order in which they came."""
+    kinds = [pa.string(), pa.int64(), pa.int64(), pa.int32(), pa.map_(pa.int32(), pa.int64())]
+    batches = [
+        pa.record_batch([pa.array(c, t) for c, t in zip(columns, kinds)], ["id", "seq", "segment", "vc", "before"])
+        for columns in [
+            (["a", "a"], [1, 2], [0, 0], [9, 7], [None, None]),
+            (["a", "a", "b"], [3, 4, 5], [0, 1, 1], [9, 8, 9], [None, [(9, 2), (7, 1)], None]),
+        ]
+    ]
+    (found,) = keyed._histograms(iter(batches), "id", "seq")
+    assert [(r["seq"], r["id"], r["histogram"]) for r in found.to_pylist()] == [
+        (1, "a", [(9, 1)]), (2, "a", [(9, 1), (7, 1)]), (3, "a", [(9, 2), (7, 1)]),
+        (4, "a", [(9, 2), (7, 1), (8, 1)]), (5, "b", [(9, 1)]),
+    ]

@@ -12,11 +12,13 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tidewater.operators.readings import with_level
+from tidewater.operators.readings import readings, with_level
 from tidewater.operators.segments import (
     CURRENT,
     SEGMENT,
@@ -165,8 +167,7 @@ def final_histogram(df: DataFrame, key: str = "id", order: str = "seq", value: s
     Copies are removed by a shuffle on the evenly spread order column; the count
     itself is a partial-then-final aggregate, so a hot key costs nothing extra.
     """
-    r = with_level(df, value).dropDuplicates([order])
-    return r.groupBy(key, value).agg(F.count(F.lit(1)).alias("n"))
+    return readings(df, order, value).groupBy(key, value).agg(F.count(F.lit(1)).alias("n"))
 
 
 def count_window_sliding(
@@ -273,7 +274,7 @@ def running_top_k(
     )
 
 
-#: Map entries that the histogram fold gathers before it hands a batch on.
+#: Map entries that the histogram fold works on at once, and gathers before it hands a batch on.
 ENTRIES_A_BATCH = 1 << 18
 
 
@@ -281,30 +282,46 @@ def _histograms(batches: Iterator[pa.RecordBatch], key: str, order: str) -> Iter
     """One map of counts for each row of ``(key, order, segment, level, counts so far or null)``.
 
     Rows come sorted by key, segment and order; the first row of each key and segment brings
-    the counts that it starts from. Only the current map and one batch are in memory."""
-    names, group, counts = [order, key, "histogram"], None, {}
-    orders, keys, levels, numbers, ends = [], [], [], [], [0]
+    the counts that it starts from. Neighbouring rows are folded at once: a table with a column
+    for each level holds ones where the rows have it, and its running sums are the counts."""
+    group, levels, counts, parts, held = None, np.zeros(0, np.int64), np.zeros(0, np.int64), [], 0
 
     def batch() -> pa.RecordBatch:
-        maps = pa.MapArray.from_arrays(
-            pa.array(ends, pa.int32()), pa.array(levels, pa.int32()), pa.array(numbers, pa.int64())
-        )
-        return pa.RecordBatch.from_arrays([pa.array(orders, pa.int64()), pa.array(keys, pa.string()), maps], names)
+        keys, orders, sizes, of_level, numbers = zip(*parts)
+        ends = np.append(0, np.cumsum(np.concatenate(sizes))).astype(np.int32)
+        maps = pa.MapArray.from_arrays(pa.array(ends), pa.array(np.concatenate(of_level)), pa.array(np.concatenate(numbers)))
+        return pa.RecordBatch.from_arrays([pa.concat_arrays(orders), pa.concat_arrays(keys), maps], [order, key, "histogram"])
 
     for rows in batches:
-        for k, o, segment, level, before in zip(*(column.to_pylist() for column in rows.columns)):
-            if group != (k, segment):
-                group, counts = (k, segment), dict(before or ())
-            counts[level] = counts.get(level, 0) + 1
-            orders.append(o)
-            keys.append(k)
-            levels.extend(counts.keys())
-            numbers.extend(counts.values())
-            ends.append(len(levels))
-            if len(levels) >= ENTRIES_A_BATCH:
-                yield batch()
-                orders, keys, levels, numbers, ends = [], [], [], [], [0]
-    if orders:
+        keys, orders, segments, values, befores = rows.columns
+        cuts = {0, *(end for column in (keys, segments) for end in pc.run_end_encode(column).run_ends.to_pylist())}
+        cuts, values = sorted(cuts), values.to_numpy(zero_copy_only=False).astype(np.int64)
+        for start, end in zip(cuts, cuts[1:]):
+            if group != (keys[start].as_py(), segments[start].as_py()):
+                group = keys[start].as_py(), segments[start].as_py()
+                levels, counts = np.array(befores[start].as_py() or [], np.int64).reshape(-1, 2).T
+            # Levels stand in the order in which they were first seen.
+            found, at = np.unique(values[start:end], return_index=True)
+            found = found[np.argsort(at)]
+            levels = np.append(levels, found[~np.isin(found, levels)])
+            counts = np.append(counts, np.zeros(len(levels) - len(counts), np.int64))
+            by_level = np.argsort(levels)
+            places = by_level[np.searchsorted(levels, values[start:end], sorter=by_level)]
+            step = max(1, ENTRIES_A_BATCH // len(levels))
+            for a in range(start, end, step):
+                b = min(end, a + step)
+                table = np.zeros((b - a, len(levels)), np.int64)
+                table[np.arange(b - a), places[a - start : b - start]] = 1
+                table[0] += counts
+                np.cumsum(table, axis=0, out=table)
+                counts, seen = table[-1].copy(), table > 0
+                of_level = np.broadcast_to(levels.astype(np.int32), table.shape)[seen]
+                parts.append((keys[a:b], orders[a:b], seen.sum(axis=1), of_level, table[seen]))
+                held += len(of_level)
+                if held >= ENTRIES_A_BATCH:
+                    yield batch()
+                    parts, held = [], 0
+    if parts:
         yield batch()
 
 
@@ -339,7 +356,7 @@ def running_histogram(df: DataFrame, key: str = "id", order: str = "seq", value:
     first = F.row_number().over(segment_window([key], [order])) == 1
     started = d.withColumn("_first", first).join(before, [key, SEGMENT], "left")
     rows = started.select(key, order, SEGMENT, value, F.when(F.col("_first"), F.col("_before")).alias("_before"))
-    return rows.repartition(key, SEGMENT).sortWithinPartitions(key, SEGMENT, order).mapInArrow(
+    return rows.repartition(segments.segments, key, SEGMENT).sortWithinPartitions(key, SEGMENT, order).mapInArrow(
         lambda batches: _histograms(batches, key, order), f"`{order}` bigint, `{key}` string, histogram map<int,bigint>"
     )
 
