@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tidewater.operators.readings import readings, with_level
+from tidewater.operators.readings import readings, shuffle_partitions, with_level
 from tidewater.operators.segments import (
     CURRENT,
     SEGMENT,
@@ -365,10 +365,11 @@ def key_grouped(df: DataFrame, key: str = "id", order: str = "seq", value: str =
     """Readings laid out so each key's rows share a partition, sorted by ``order``.
 
     This is the layout keyed processing wants. Copies are removed by the same
-    hash exchange on the key, so it costs one shuffle.
+    hash exchange on the key, so it costs one shuffle. The number of partitions is
+    given, so small ones are not merged into large ones that have to be sorted.
     """
     r = with_level(df, value).select(order, key, "ts", value)
-    d = r.repartition(key).sortWithinPartitions(key, order)
+    d = r.repartition(shuffle_partitions(r), key).sortWithinPartitions(key, order)
     w = Window.partitionBy(key).orderBy(order)
     marked = d.withColumn("_copy", F.coalesce(F.lag(order).over(w) == F.col(order), F.lit(False)))
     return marked.where(~F.col("_copy")).drop("_copy")
