@@ -69,7 +69,9 @@ def high_water(df: DataFrame, rise: int = 10, gap: int = 300, reach: int = 2) ->
     the sensor's normal level, each at most ``gap`` seconds after the one before."""
     in_time = segment_window(["id"], ["ts", "seq"])
     steady = steady_levels(df, reach)
-    d = steady.join(normal_levels(steady), "id")
+    # By sensor and segment, as the readings lie, so no task gets all readings of a busy sensor.
+    normal = steady.select("id", SEGMENT).distinct().join(normal_levels(steady), "id")
+    d = steady.join(normal, ["id", SEGMENT])
     d = d.withColumn("_high", F.col("steady").cast("bigint") > F.col("normal").cast("bigint") + F.lit(rise))
     follows = F.lag("_high").over(in_time) & (F.col("ts") - F.col("_previous.ts") <= gap)
     d = d.withColumns({
