@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidewater.functions.time import utc_hour_bucket
 from tidewater.operators import parse
+from tidewater.operators.readings import unique_deliveries
 from tidewater.operators.text import running_counts_from_totals, word_counts, words
 from tidewater.operators.segments import plan_segments, running_max_before
 from tidewater.operators.watermarks import tag_windows
@@ -294,7 +295,7 @@ def once_each(write: Callable[[DataFrame, int], None], seen_dir: str) -> Callabl
     ranges = Versions(seen_dir)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.dropDuplicates(["seq"])
+        fresh = unique_deliveries(batch)
         seen = ranges.before(batch.sparkSession, batch_id)
         mark = seen.agg(F.max("high")).first()[0] if seen is not None else None
         if mark is not None:
