@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.operators import keyed, silence
+from tidewater.operators.readings import unique_deliveries
 from tidewater.operators.segments import bounded_broadcast
 from tidewater.streaming.versions import Versions
 
@@ -87,7 +88,7 @@ def counted_sink(fold: str, out_dir: str) -> Callable[[DataFrame, int], None]:
     (run, keys), versions = COUNTED[fold], Versions(f"{out_dir}/carried")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        new = batch.where(F.col("vc").isNotNull()).select("seq", "id", "vc").dropDuplicates(["seq"])
+        new = unique_deliveries(batch.where(F.col("vc").isNotNull()).select("seq", "id", "vc"))
         carried = start = versions.before(batch.sparkSession, batch_id)
         if carried is not None:
             n_carried = carried.count()
@@ -113,7 +114,7 @@ def tumbling_sink(out_dir: str, size: int = 3) -> Callable[[DataFrame, int], Non
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = batch.where(F.col("vc").isNotNull()).select("seq", "id", F.col("vc").cast("bigint").alias("vc")).dropDuplicates(["seq"])
+        rows = unique_deliveries(batch.where(F.col("vc").isNotNull()).select("seq", "id", F.col("vc").cast("bigint").alias("vc")))
         carried = versions.before(spark, batch_id)
         if carried is None:
             carried = spark.createDataFrame([], "id string, seq bigint, done bigint, open array<struct<seq: bigint, vc: bigint>>")
