@@ -39,3 +39,7 @@ def test_allowed_lateness(readings):
 def test_sliding_time_windows_remove_copies_in_all_partitions(spark, readings):
     unique = windows.readings(readings)
     assert tasks(unique) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_late_rates(readings):
+    assert tasks(watermarks.with_prev_max(readings)) >= 50
