@@ -254,6 +254,30 @@ def test_counts_do_not_depend_on_how_often_a_task_passes_them_on(monkeypatch):
     assert totals() == at_once
 
 
+def test_scores_are_the_same_in_many_slices_that_are_each_sorted_once(monkeypatch):
+    texts = [" ".join(hashlib.sha256(f"{i} {k}".encode()).hexdigest()[:9] for k in range(50)) + "\n" for i in range(40)]
+    data = np.frombuffer("".join(texts).encode(), np.uint8)
+    docs = np.zeros(len(texts), dtype=suffix_tree._DOC)
+    docs["id"], docs["has_id"], docs["size"] = range(len(texts)), True, [len(t) for t in texts]
+    words = np.unique(suffix_tree._owned_words(data, np.append(0, np.cumsum(docs["size"])))[0])
+    strings = np.unique(suffix_tree._strings(data))
+    packed = pa.compress(data.tobytes(), "zstd", asbytes=True)
+    unit = suffix_tree._work([
+        (0, 0, suffix_tree._TEXTS, len(data), docs.tobytes(), packed),
+        (0, 0, suffix_tree._WORDS, len(words), None, suffix_tree._pack(np.arange(len(words), dtype=np.float64))),
+        (0, 0, suffix_tree._STRINGS, len(strings), None, suffix_tree._pack(-np.arange(len(strings), dtype=np.float32))),
+    ])
+    sizes, tally = [], suffix_tree._tally
+    monkeypatch.setattr(suffix_tree, "_tally", lambda keys: sizes.append(len(keys)) or tally(keys))
+    whole = [r for b in suffix_tree._finish(100, 10)(iter([unit])) for r in b.to_pylist()]
+    monkeypatch.setattr(suffix_tree, "_SLICE_BYTES", 1000)
+    sizes.clear()
+    sliced = [r for b in suffix_tree._finish(100, 10)(iter([unit])) for r in b.to_pylist()]
+    assert sliced == whole and len(sliced) == len(texts)
+    # What earlier slices had is not sorted again with each slice.
+    assert len(sizes) > 10 and sum(sizes) < 6 * len(data)
+
+
 def test_suffix_tree_predicts_unseen_texts_better_than_words(spark):
     docs = spark.read.parquet(f"{os.environ['TEST_DATA_DIR']}/sf0.1/documents.parquet")
     marked = docs.select("doc_id", "text", F.expr(suffix_tree.HELD_OUT).alias("held_out"))

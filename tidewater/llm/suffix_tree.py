@@ -76,25 +76,33 @@ def _tally(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return keys[heads], np.diff(np.append(heads, len(keys)))
 
 
+def _order(keys: np.ndarray) -> np.ndarray:
+    """Places of the keys, nearly in their order, which a search needs to be fast; one plain sort takes far less time than argsort."""
+    low = np.uint64((1 << len(keys).bit_length()) - 1)
+    return (np.sort((keys & ~low) | np.arange(len(keys), dtype=np.uint64)) & low).astype(np.int64)
+
+
 def histories(data: np.ndarray) -> np.ndarray:
     """Each byte with the DEPTH bytes before it as one number, the byte itself last.
 
     What stands before the end mark of the text before is left out, as zeros.
     """
-    stream = np.append(np.uint8(_END), np.maximum(data, 1)).astype(np.uint64)
-    code = stream.copy()
-    for back in range(1, DEPTH + 1):
-        code[back:] |= stream[:-back] << np.uint64(8 * back)
-    place = np.arange(len(stream))
-    last_end = np.append(0, np.maximum.accumulate(np.where(stream == _END, place, 0))[:-1])
-    length = np.minimum(place - last_end + 1, DEPTH + 1).astype(np.uint64)
-    return (code & ((np.uint64(1) << (length * np.uint64(8))) - np.uint64(1)))[1:]
+    stream = np.concatenate([np.zeros(DEPTH, np.uint8), np.array([_END], np.uint8), np.maximum(data, 1)])
+    # The eight bytes up to each one, read as a number.
+    code = np.ndarray(len(data) + 1, ">u8", stream, strides=(1,)).astype(np.uint64)
+    ends = np.flatnonzero(stream[DEPTH:] == _END)
+    for back in range(1, DEPTH):
+        code[ends[ends < len(code) - back] + back] &= np.uint64((1 << 8 * (back + 1)) - 1)
+    return code[1:]
 
 
 def nearest_first(codes: np.ndarray) -> np.ndarray:
     """Histories with the nearest byte before each byte in front, then those further back; the byte itself stays last."""
     turned = codes.byteswap()
-    return (turned << np.uint64(8)) | (turned >> np.uint64(56))
+    out = turned << np.uint64(8)
+    turned >>= np.uint64(56)
+    out |= turned
+    return out
 
 
 def _strings(data: np.ndarray) -> np.ndarray:
@@ -326,11 +334,19 @@ def _finish(n_tokens: int, n_distinct: int):
     """Scores of each unit's texts from the answers, which stand in the order of its words and strings."""
 
     def look_up(among: np.ndarray, values: np.ndarray, keys: np.ndarray) -> np.ndarray:
-        order = np.argsort(keys)
+        order = _order(keys)
         out = np.empty(len(keys))
         out[order] = values[np.searchsorted(among, keys[order])]
         return out
 
+    def distinct(parts: Iterator[np.ndarray]) -> np.ndarray:
+        held: list[np.ndarray] = []
+        for part in parts:
+            held.append(_tally(part)[0])
+            if len(held) > 8:
+                held = [_tally(np.concatenate(held))[0]]
+        return _tally(np.concatenate(held))[0]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         units: dict[int, list] = {}
         for batch in batches:
@@ -343,12 +359,9 @@ def _finish(n_tokens: int, n_distinct: int):
             bounds = np.append(0, np.cumsum(docs["size"]))
             cuts = np.unique(np.append(np.searchsorted(bounds, np.arange(0, len(data), _SLICE_BYTES)), len(docs)))
             slices = [(a, b, data[bounds[a] : bounds[b]], bounds[a : b + 1] - bounds[a]) for a, b in zip(cuts, cuts[1:])]
-            words = strings = np.zeros(0, np.uint64)
-            for _, _, text, ends in slices:
-                words = _tally(np.append(words, _owned_words(text, ends)[0]))[0]
-                strings = _tally(np.append(strings, _tally(_strings(text))[0]))[0]
-            for a, b, text, ends in slices:
-                said, owner = _owned_words(text, ends)
+            owned = [_owned_words(text, ends) for _, _, text, ends in slices]
+            words, strings = distinct(said for said, _ in owned), distinct(_strings(text) for _, _, text, _ in slices)
+            for (a, b, text, ends), (said, owner) in zip(slices, owned):
                 count, size = look_up(words, counts, said), np.bincount(owner, minlength=b - a)
                 some = docs[a:b]
                 yield pa.record_batch({
