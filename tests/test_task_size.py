@@ -32,6 +32,12 @@ def test_late_side_output(readings):
     assert tasks(watermarks.split_late(readings)[1]) >= 50
 
 
+def test_window_results(readings):
+    assert tasks(watermarks.window_results(watermarks.split_late(readings)[0])) >= 50
+    assert tasks(watermarks.event_window_counts(readings)) >= 50
+    assert tasks(watermarks.event_window_collect(readings)) >= 50
+
+
 def test_allowed_lateness(readings):
     assert tasks(watermarks.lateness_refires(readings)) >= 50
 

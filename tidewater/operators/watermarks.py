@@ -76,11 +76,24 @@ def tag_windows(df: DataFrame, size: int, delay: int, lateness: int = 0, ts: str
     )
 
 
+def windowed(df: DataFrame, size: int, delay: int, lateness: int = 0) -> tuple[DataFrame, Segments]:
+    """Unique readings with their windows, and the segments in which they lie."""
+    segments = plan_segments(with_level(df), "seq")
+    return tag_windows(with_prev_max(df, segments=segments), size, delay, lateness), segments
+
+
+def by_window(df: DataFrame, segments: Segments, start: str = "_ws") -> DataFrame:
+    """Bring each key's window to one partition, of which there are as many as segments.
+
+    Without a number, Spark would merge them by compressed size, and a task's windows would grow with the table."""
+    return df.repartition(segments.segments, "id", start)
+
+
 def event_window_counts(df: DataFrame, size: int = 5, delay: int = 0) -> DataFrame:
     """Readings per key and event-time window, without readings that came after
     their window closed. End of input closes every window."""
-    t = tag_windows(with_prev_max(df), size, delay).where(~F.col("late"))
-    return t.groupBy("id", "_ws").agg(F.count(F.lit(1)).alias("n")).select(
+    t, segments = windowed(df, size, delay)
+    return by_window(t.where(~F.col("late")), segments).groupBy("id", "_ws").agg(F.count(F.lit(1)).alias("n")).select(
         "id",
         F.timestamp_seconds("_ws").alias("window_start"),
         F.timestamp_seconds(F.col("_ws") + F.lit(size)).alias("window_end"),
@@ -90,8 +103,8 @@ def event_window_counts(df: DataFrame, size: int = 5, delay: int = 0) -> DataFra
 
 def event_window_collect(df: DataFrame, size: int = 10, delay: int = 3) -> DataFrame:
     """Each key's kept readings per event-time window, as (seq, ts, vc) by seq."""
-    t = tag_windows(with_prev_max(df), size, delay).where(~F.col("late"))
-    return t.groupBy("id", "_ws").agg(
+    t, segments = windowed(df, size, delay)
+    return by_window(t.where(~F.col("late")), segments).groupBy("id", "_ws").agg(
         F.count(F.lit(1)).alias("n"),
         F.sort_array(F.collect_list(F.struct("seq", "ts", "vc"))).alias("readings"),
     ).select(
@@ -108,10 +121,9 @@ def split_late(
 ) -> tuple[DataFrame, DataFrame]:
     """Readings kept for their window, and the side output of readings too late
     even with the allowed lateness. Both carry ``window_start`` as a timestamp."""
-    t = tag_windows(with_prev_max(df), size, delay, lateness).withColumn(
-        "window_start", F.timestamp_seconds("_ws")
-    )
-    kept = t.where(~F.col("late")).select("seq", "id", "ts", "vc", "window_start")
+    t, segments = windowed(df, size, delay, lateness)
+    t = t.withColumn("window_start", F.timestamp_seconds("_ws"))
+    kept = by_window(t.where(~F.col("late")).select("seq", "id", "ts", "vc", "window_start"), segments, "window_start")
     late = t.where(F.col("late")).select("seq", "id", "ts", "vc", "window_start")
     return kept, late
 
@@ -129,7 +141,8 @@ def window_corrections(df: DataFrame, out_dir: str, size: int = 10, delay: int =
     Writes the results as published to ``out_dir/results``, a table with a folder for each day,
     and then replaces the days that hold a corrected window; their other windows keep their values."""
     level, on_time = F.col("vc").cast("bigint"), ~F.col("late")
-    complete = tag_windows(with_prev_max(df), size, delay).groupBy("id", "_ws").agg(
+    t, segments = windowed(df, size, delay)
+    complete = by_window(t, segments).groupBy("id", "_ws").agg(
         F.count(F.when(on_time, 1)).alias("published_n"),
         F.sum(F.when(on_time, level)).alias("published_sum"),
         F.count(F.lit(1)).alias("full_n"),
