@@ -44,6 +44,22 @@ def test_late_rows_come_out_once_over_many_batches(spark):
     assert spark.read.parquet(f"{out}/seen/batch_id=5").count() == 1
 
 
+def test_numbers_with_gaps_are_not_written_again_by_every_batch(spark, monkeypatch):
+    monkeypatch.setattr("tidewater.streaming.versions.MOST_RANGES", 15, raising=False)
+    out = tempfile.mkdtemp(prefix="tidewater-test-")
+    got, written = [], []
+    for batch_id in (0, 1, 2, 3, 3, 4, 5, 6, 7):  # one batch runs again, each time after a restart
+        sink = jobs.once_each(lambda batch, i: got.extend((i, r.seq) for r in batch.collect()), f"{out}/seen")
+        own = [n * 1_000_000 for n in range(batch_id * 10, batch_id * 10 + 10)]
+        late = [n * 1_000_000 for n in range(0, batch_id * 10, 7)] + [batch_id * 1_000_000 - 5]
+        sink(spark.createDataFrame([(n, "w") for n in own + late], SCHEMA), batch_id)
+        written.append(spark.read.parquet(f"{out}/seen/batch_id={batch_id}").count())
+    want = [n * 1_000_000 for n in range(80)] + [n * 1_000_000 - 5 for n in range(8)]
+    assert sorted(n for _, n in set(got)) == sorted(want)
+    assert len(got) == len(want) + 11
+    assert max(written) <= 15 + 11
+
+
 def test_word_totals_keep_two_versions(spark):
     out = tempfile.mkdtemp(prefix="tidewater-test-")
     sink = jobs.running_words_sink(out, "word")

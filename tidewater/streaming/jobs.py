@@ -24,7 +24,7 @@ from tidewater.operators.watermarks import tag_windows
 from tidewater.session import use_rocksdb_state, use_utc
 from tidewater.sinks.files import move_folders
 from tidewater.streaming import keyed_state
-from tidewater.streaming.versions import Versions, outside, with_numbers
+from tidewater.streaming.versions import SeenNumbers, Versions, outside
 
 READINGS_SCHEMA = "seq bigint, id string, ts bigint, vc int, proc_time timestamp"
 
@@ -289,22 +289,25 @@ def ingest_topic_sink(out_dir: str) -> Callable[[DataFrame, int], None]:
 def once_each(write: Callable[[DataFrame, int], None], seen_dir: str) -> Callable[[DataFrame, int], None]:
     """``foreachBatch`` sink that passes every ``seq`` to ``write`` once, however late a row or its copy arrives.
 
-    The ``seq`` values passed on so far are kept as ranges, merged where they touch. Rows
-    above all of them are new; only the others are looked up. A batch reads the ranges that
-    the one before left, so a retried batch ignores its own."""
-    ranges = Versions(seen_dir)
+    The ``seq`` values passed on so far are kept as ranges. Rows above all of them are new; only
+    the others are looked up. A batch reads the ranges that earlier ones left, so a retried batch
+    ignores its own."""
+    numbers = SeenNumbers(seen_dir)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        fresh = unique_deliveries(batch)
-        seen = ranges.before(batch.sparkSession, batch_id)
-        mark = seen.agg(F.max("high")).first()[0] if seen is not None else None
-        if mark is not None:
-            behind = F.col("seq") <= mark
-            fresh = fresh.where(~behind).unionByName(outside(fresh.where(behind), seen))
-        fresh = fresh.persist()
+        unique = fresh = unique_deliveries(batch).persist()
+        seen = numbers.before(batch.sparkSession, batch_id)
+        if seen is not None:
+            # Files whose ranges all end before the batch's first number are not read.
+            seen = seen.where(F.col("high") >= F.lit(unique.agg(F.min("seq")).first()[0]))
+            mark = seen.agg(F.max("high")).first()[0]
+            if mark is not None:
+                behind = F.col("seq") <= mark
+                fresh = unique.where(~behind).unionByName(outside(unique.where(behind), seen)).persist()
         write(fresh, batch_id)
-        ranges.write(with_numbers(seen, fresh), batch_id)
+        numbers.add(fresh, batch_id)
         fresh.unpersist()
+        unique.unpersist()
 
     return sink
 
