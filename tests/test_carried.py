@@ -39,3 +39,24 @@ def test_batches_add_up_to_the_whole(spark, fold):
         spark.conf.unset("tidewater.segment.rows")
     got = spark.read.parquet(f"{out}/results").drop("batch_id")
     assert sorted(map(str, got.select(*want[0].asDict()).collect())) == sorted(map(str, want))
+
+
+def test_groups_of_three_over_thin_batches(spark):
+    """Batches may be empty, bring a sensor one reading at a time, or hold readings without a sensor, which form no group."""
+    batches = [
+        [(1, "a", 0, 1), (2, None, 0, 5), (3, None, 0, 5), (4, None, 0, 5)],
+        [],
+        [(5, "a", 0, 2), (6, "b", 0, 7)],
+        [(7, "a", 0, 4), (8, None, 0, 5), (1, "a", 0, 1), (9, "a", 0, None)],
+        [(10, "a", 0, 8), (11, "a", 0, 16), (12, "a", 0, 32), (13, "a", 0, 64), (14, "b", 0, 7)],
+    ]
+    out = tempfile.mkdtemp(prefix="tidewater-test-")
+    sink = tumbling_sink(out)
+    for batch_id, rows in enumerate(batches):
+        sink(spark.createDataFrame(rows, SCHEMA), batch_id)
+    got = spark.read.parquet(f"{out}/results").select("id", "group_no", "last_seq", "sum_vc")
+    assert sorted(map(tuple, got.collect())) == [("a", 1, 7, 7), ("a", 2, 12, 56)]
+    carried = spark.read.parquet(f"{out}/carried/batch_id=4").where("id IS NOT NULL")
+    assert sorted((r.id, r.seq, r.done, sorted(map(tuple, r.open))) for r in carried.collect()) == [
+        ("a", 13, 2, [(13, 64)]), ("b", 14, 0, [(6, 7), (14, 7)]),
+    ]

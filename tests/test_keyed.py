@@ -1,10 +1,14 @@
+import re
+
 import pyarrow as pa
 import pytest
 
 from compare import assert_same, duck
 from tidewater.operators import keyed
+from tidewater.operators.readings import readings
 from tidewater.plans import keyed as plans
 from tidewater.operators.segments import SEGMENT_ROWS_CONF
+from tidewater.sources.tables import water_readings
 
 CASES = [
     ("level_jump_alerts", plans.LEVEL_JUMP_ALERTS_SQL),
@@ -66,6 +70,17 @@ def test_readings_are_scanned_once(spark, sf001, job):
     assert plan.count("FileScan") == 1
 
 
+def test_cached_readings_are_shuffled_and_sorted_once(spark, sf001):
+    rows = readings(water_readings(spark, sf001)).persist()
+    result = keyed.count_window_tumbling(rows, unique=True)
+    found = result.collect()
+    plan = result._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan ==")[0]
+    assert len(re.findall(r"Exchange hashpartitioning\(id#\d+, _segment#\d+L, \d+\), REPARTITION_BY_NUM", plan)) == 1
+    assert plan.count("[row_number()") == 1
+    assert sorted(found) == sorted(keyed.count_window_tumbling(rows).collect())
+    rows.unpersist()
+
+
 def test_histograms_go_on_over_batches_and_start_anew_with_a_segment():
     """Neighbouring readings are folded and handed on together; levels stand in the order in which they came."""
     kinds = [pa.string(), pa.int64(), pa.int64(), pa.int32(), pa.map_(pa.int32(), pa.int64())]

count_tumbling_stream: shuffle and sort each batch's readings once

Symptom: every batch shuffled its cached readings four times, sorted them for two separate window passes, and read its stored results twice.
Evidence: Spark does not share a shuffle of cached rows, so the segment totals and the two halves of a union each ran their own; over 5.6 million readings 528 MB were shuffled.
Fix: totals of rows known to be unique are aggregated before the shuffle, one aggregate replaces the union, and only readings after a sensor's last complete group are gathered for the next batch.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1898 -> 1431 s, shuffle 6.55 -> 4.09 GB, spill 0.00 -> 0.00 GB, read 11.01 -> 9.51 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 122 -> 114 MB; at 6 GB of input CPU 12744 -> 7166 s, shuffle 43.86 -> 27.18 GB, spill 0.00 -> 0.00 GB, read 207.26 -> 195.79 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 178 -> 143 MB; with hot keys, at 1 GB of input CPU 1741 -> 1185 s, shuffle 6.50 -> 4.11 GB, spill 0.00 -> 0.00 GB, read 10.98 -> 9.50 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 170 -> 138 MB.

@@ -43,6 +43,7 @@ def keyed_prefix(
     in_segment: dict | None = None,
     counted: str | None = None,
     start: DataFrame | None = None,
+    unique: bool = False,
 ) -> DataFrame:
     """Unique rows of ``df`` with running values per key, in ``order``.
 
@@ -60,6 +61,9 @@ def keyed_prefix(
 
     ``start`` has one row for each key with the rows ``n`` and the sum ``total`` that came
     before ``df``; positions and sums go on from there.
+
+    ``unique`` says that ``df`` has no copies, so that the summary is aggregated before any shuffle.
+    Set it for cached rows, whose shuffle Spark would run once for the rows and once for the summary.
     """
     cols = list(dict.fromkeys([*keys, order, value, *([first] if first else []), *carry]))
     df = df.select(*cols)
@@ -81,8 +85,11 @@ def keyed_prefix(
     # no shuffle and no sort.
     row_cols = dict.fromkeys([value, *([first] if first else []), *[c for c in cols if c not in keys]])
     row = F.struct(*[c for c in row_cols if c != order])
-    unique = laid.groupBy(*keys, SEGMENT, order).agg(F.first(row).alias("_row"))
-    summary = unique.groupBy(*keys, SEGMENT).agg(
+    if unique:
+        rows = df.where(F.col(order).isNotNull()).withColumns({SEGMENT: segments.expr(), "_row": row})
+    else:
+        rows = laid.groupBy(*keys, SEGMENT, order).agg(F.first(row).alias("_row"))
+    summary = rows.groupBy(*keys, SEGMENT).agg(
         F.count(F.col("_row")[counted] if counted else F.lit(1)).alias("_n"),
         F.sum(F.col("_row")[value].cast("bigint")).alias("_s"),
         F.max_by("_row", order).alias("_last"),
@@ -195,43 +202,38 @@ def global_window(
 
 
 def count_window_tumbling(
-    df: DataFrame, key: str = "id", order: str = "seq", value: str = "vc", size: int = 3
+    df: DataFrame, key: str = "id", order: str = "seq", value: str = "vc", size: int = 3, unique: bool = False
 ) -> DataFrame:
     """Disjoint groups of ``size`` consecutive readings per key, each summed; an
     incomplete last group never fires.
 
     A group that lies inside one segment is summed by a window frame over its last
-    ``size`` rows. Only groups that straddle a segment boundary (at most two per
-    segment) are gathered by a small aggregate.
+    ``size`` rows and handed on as one row. Groups that straddle a segment boundary (at
+    most two per segment) are handed on row by row, and one aggregate puts them together.
+    ``unique`` is that of :func:`keyed_prefix`.
     """
+    r = with_level(df, value)
+    segments = plan_segments(r, order)
     frame = segment_window([key], [order]).rowsBetween(-(size - 1), CURRENT)
-    frame_sum = F.sum(F.col(value).cast("bigint")).over(frame)
-    p = keyed_prefix(with_level(df, value), [key], order, value, in_segment={"_frame_sum": frame_sum}, counted=value)
-    pos = F.col("position")
+    level = F.col(value).cast("bigint")
+    p = keyed_prefix(
+        r, [key], order, value, segments=segments, in_segment={"_frame_sum": F.sum(level).over(frame)}, counted=value, unique=unique
+    )
     group_no = F.expr(f"(position - 1) div {size}") + 1
     first_pos = (group_no - 1) * size + 1
     last_pos = group_no * size
     seg_first = F.col("_n_before") + 1
     seg_last = F.col("_n_before") + F.col("_segment_rows")
-    p = (
-        p.withColumn("group_no", group_no)
-        .withColumn("_straddles", (first_pos < seg_first) | (last_pos > seg_last))
-    )
-    inside = p.where(~F.col("_straddles") & (pos % size == 0)).select(
-        key, "group_no", F.col(order).alias("last_seq"), F.col("_frame_sum").alias("sum_vc")
-    )
-    straddling = (
-        p.where(F.col("_straddles"))
-        .groupBy(key, "group_no")
-        .agg(
-            F.count(F.lit(1)).alias("_k"),
-            F.max(order).alias("last_seq"),
-            F.sum(F.col(value).cast("bigint")).alias("sum_vc"),
-        )
-        .where(F.col("_k") == size)
-        .drop("_k")
+    straddles = (first_pos < seg_first) | (last_pos > seg_last)
+    parts = p.where(straddles | (F.col("position") % size == 0)).select(
+        key, group_no.alias("group_no"), order,
+        F.when(straddles, 1).otherwise(size).alias("_k"),
+        F.when(straddles, level).otherwise(F.col("_frame_sum")).alias("_sum"),
     )
-    return inside.unionByName(straddling)
+    # Shuffled first: there is next to nothing to combine, and the segments' sorted rows are still in memory here.
+    groups = parts.repartition(segments.segments, key, "group_no").groupBy(key, "group_no")
+    groups = groups.agg(F.sum("_k").alias("_k"), F.max(order).alias("last_seq"), F.sum("_sum").alias("sum_vc"))
+    return groups.where(F.col("_k") == size).drop("_k")
 
 
 def _largest_so_far(df: DataFrame, value: str, in_order: WindowSpec, k: int) -> DataFrame:

@@ -122,23 +122,23 @@ def tumbling_sink(out_dir: str, size: int = 3) -> Callable[[DataFrame, int], Non
         last = bounded_broadcast(carried.select("id", F.col("seq").alias("_last"), F.col("done").alias("_done")), n_carried)
         rows = rows.join(last, "id", "left").where("_last IS NULL OR seq > _last").select("seq", "id", "vc")
         rows = rows.unionByName(carried.select("id", F.inline("open"))).persist()
-        groups = keyed.count_window_tumbling(rows, size=size).join(last, "id", "left")
+        groups = keyed.count_window_tumbling(rows, size=size, unique=True).join(last, "id", "left")
         groups = groups.withColumn("group_no", F.col("group_no") + F.coalesce("_done", F.lit(0))).drop("_last", "_done")
         path = f"{out_dir}/results/batch_id={batch_id}"
         groups.write.mode("overwrite").parquet(path)
 
-        complete = spark.read.parquet(path).groupBy("id").agg(F.max("group_no").alias("done"), F.max("last_seq").alias("_end"))
-        after = rows.join(bounded_broadcast(complete, complete.count()), "id", "left")
-        left = F.when(F.col("_end").isNull() | (F.col("seq") > F.col("_end")), F.struct("seq", "vc"))
-        own = after.groupBy("id").agg(F.max("seq").alias("seq"), F.max("done").alias("done"), F.collect_list(left).alias("open"))
+        complete = spark.read.parquet(path).groupBy("id").agg(F.max("last_seq").alias("seq"), F.max("group_no").alias("done")).persist()
+        ends = bounded_broadcast(complete.select("id", F.col("seq").alias("_end")), complete.count())
         # The open groups of earlier batches are among the rows.
-        both = own.unionByName(carried.withColumn("open", F.array().cast(carried.schema["open"].dataType)))
+        left = rows.join(ends, "id", "left").where("_end IS NULL OR seq > _end").select("id", "seq", F.struct("seq", "vc").alias("_open"))
+        both = left.unionByName(complete, allowMissingColumns=True).unionByName(carried.drop("open"), allowMissingColumns=True)
         versions.write(
             both.groupBy("id").agg(
-                F.max("seq").alias("seq"), F.coalesce(F.max("done"), F.lit(0)).alias("done"), F.flatten(F.collect_list("open")).alias("open")
+                F.max("seq").alias("seq"), F.coalesce(F.max("done"), F.lit(0)).alias("done"), F.collect_list("_open").alias("open")
             ),
             batch_id,
         )
+        complete.unpersist()
         rows.unpersist()
 
     return write
