@@ -70,14 +70,17 @@ def test_readings_are_scanned_once(spark, sf001, job):
     assert plan.count("FileScan") == 1
 
 
-def test_cached_readings_are_shuffled_and_sorted_once(spark, sf001):
+@pytest.mark.parametrize(
+    "run", [keyed.count_window_tumbling, keyed.histogram_changes, keyed.count_window_sliding, keyed.global_window]
+)
+def test_cached_readings_are_shuffled_and_sorted_once(spark, sf001, run):
     rows = readings(water_readings(spark, sf001)).persist()
-    result = keyed.count_window_tumbling(rows, unique=True)
+    result = run(rows, unique=True)
     found = result.collect()
     plan = result._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan ==")[0]
-    assert len(re.findall(r"Exchange hashpartitioning\(id#\d+, _segment#\d+L, \d+\), REPARTITION_BY_NUM", plan)) == 1
+    assert len(re.findall(r"Exchange hashpartitioning\(.*_segment#\d+L, \d+\), REPARTITION_BY_NUM", plan)) == 1
     assert plan.count("[row_number()") == 1
-    assert sorted(found) == sorted(keyed.count_window_tumbling(rows).collect())
+    assert sorted(found) == sorted(run(rows).collect())
     rows.unpersist()
 
 

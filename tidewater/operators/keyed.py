@@ -160,11 +160,12 @@ def jump_alerts(
 
 
 def histogram_changes(
-    df: DataFrame, key: str = "id", order: str = "seq", value: str = "vc", start: DataFrame | None = None
+    df: DataFrame, key: str = "id", order: str = "seq", value: str = "vc",
+    start: DataFrame | None = None, unique: bool = False,
 ) -> DataFrame:
     """Per reading: how often its key has shown this level so far (the one entry of
     the key's level histogram that the reading changes)."""
-    p = keyed_prefix(with_level(df, value), [key, value], order, value, start=start)
+    p = keyed_prefix(with_level(df, value), [key, value], order, value, start=start, unique=unique)
     return p.select(order, key, value, F.col("position").alias("n"))
 
 
@@ -179,11 +180,11 @@ def final_histogram(df: DataFrame, key: str = "id", order: str = "seq", value: s
 
 def count_window_sliding(
     df: DataFrame, key: str = "id", order: str = "seq", value: str = "vc", size: int = 5, slide: int = 2,
-    start: DataFrame | None = None,
+    start: DataFrame | None = None, unique: bool = False,
 ) -> DataFrame:
     """Count windows of ``size`` readings sliding by ``slide`` per key: at every
     ``slide``-th reading, the number of readings among the key's last ``size``."""
-    p = keyed_prefix(with_level(df, value), [key], order, value, start=start)
+    p = keyed_prefix(with_level(df, value), [key], order, value, start=start, unique=unique)
     return p.where(F.col("position") % slide == 0).select(
         key, order, F.least(F.col("position"), F.lit(size)).cast("bigint").alias("n")
     )
@@ -191,11 +192,11 @@ def count_window_sliding(
 
 def global_window(
     df: DataFrame, key: str = "id", order: str = "seq", value: str = "vc", every: int = 4,
-    start: DataFrame | None = None,
+    start: DataFrame | None = None, unique: bool = False,
 ) -> DataFrame:
     """One endless window per key, never purged, firing at every ``every``-th
     reading with the number of readings and the sum of all levels so far."""
-    p = keyed_prefix(with_level(df, value), [key], order, value, start=start)
+    p = keyed_prefix(with_level(df, value), [key], order, value, start=start, unique=unique)
     return p.where(F.col("position") % every == 0).select(
         key, order, F.col("position").cast("bigint").alias("n"), F.col("running_sum").alias("sum_vc")
     )

@@ -96,7 +96,7 @@ def counted_sink(fold: str, out_dir: str) -> Callable[[DataFrame, int], None]:
             new = new.join(last, "id", "left").where("_last IS NULL OR seq > _last").drop("_last")
             start = bounded_broadcast(carried, n_carried)
         new = new.persist()
-        run(new, start=start).write.mode("overwrite").parquet(f"{out_dir}/results/batch_id={batch_id}")
+        run(new, start=start, unique=True).write.mode("overwrite").parquet(f"{out_dir}/results/batch_id={batch_id}")
 
         own = new.groupBy(*keys).agg(F.count("*").alias("n"), F.sum(F.col("vc").cast("bigint")).alias("total"), F.max("seq").alias("seq"))
         both = own if carried is None else own.unionByName(carried)
