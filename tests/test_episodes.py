@@ -1,3 +1,6 @@
+import random
+import re
+
 import pytest
 
 from compare import assert_same, duck
@@ -34,6 +37,30 @@ def test_a_long_silence_ends_a_flood(spark, segment_rows):
     assert episodes.high_water(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+@pytest.mark.parametrize("reach", [1, 2, 3])
+def test_steady_levels_across_segments(spark, segment_rows, reach):
+    """Each reading's neighbours are found wherever segments end; copies, and rows without a level or a sensor, do not count."""
+    rng = random.Random(3)
+    rows = [(i, rng.choice("aab"), rng.randint(0, 40), rng.choice([None, -9, 4, 4, 30, 2**31 - 1])) for i in range(60)] + [(60, "c", 5, 7)]
+    df = spark.createDataFrame(rows + rows[:9] + [(70, None, 3, 1), (71, None, 4, 1)], SCHEMA)
+    want = []
+    for sensor in "abc":
+        own = sorted((ts, seq, vc) for seq, of, ts, vc in rows if of == sensor and vc is not None)
+        for i, (ts, seq, _) in enumerate(own):
+            near = sorted(vc for _, _, vc in own[max(0, i - reach) : i + reach + 1])
+            want.append((sensor, ts, seq, near[(len(near) - 1) // 2], own[i - 1] if i else None))
+    got = episodes.steady_levels(df, reach).select("id", "ts", "seq", "steady", "_previous").collect()
+    assert sorted((*r[:4], r[4] and tuple(r[4])) for r in got) == sorted(want)
+
+
+def test_floods_shuffle_the_readings_once(spark, sf001):
+    floods = series.high_water_episodes(spark, sf001)
+    floods.collect()
+    plan = floods._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan ==")[0]
+    shuffles = re.findall(r"(?<!Reused)Exchange hashpartitioning\(id#\d+, _segment#\d+L, \d+\), REPARTITION_BY_NUM, \[plan_id=(\d+)\]", plan)
+    assert len(set(shuffles)) == 1
+
+
 def test_loss_by_delay_of_readings_in_order_is_nothing(spark):
     for rows in ([], [(i, "a", 5 * i, 1) for i in range(9)]):
         assert [tuple(r) for r in watermarks.loss_by_delay(spark.createDataFrame(rows, SCHEMA)).collect()] == [(0, 0, 0)]

high_water_episodes: find steady levels with plain columns

Symptom: finding floods took 1839 CPU seconds per GB of readings, most of it in two passes that work out steady levels.
Evidence: for every reading these passes built, joined and sorted arrays of whole neighbouring readings, 143 of 214 CPU seconds in a local run; a second shuffle and sort of all readings (31 seconds) only listed each sensor's segments.
Fix: neighbours' levels are read by lag and lead and sorted as plain integers; arrays remain only for the few readings at a segment's edge. The list of segments is combined before it is shuffled.
Effect: at 1 GB of input CPU 1679 -> 751 s, shuffle 1.79 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 1.17 -> 0.80 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 319 -> 315 MB; at 6 GB of input CPU 7995 -> 2962 s, shuffle 11.70 -> 7.53 GB, spill 0.00 -> 0.00 GB, read 7.04 -> 4.82 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 1605 -> 776 s, shuffle 1.90 -> 1.21 GB, spill 0.00 -> 0.00 GB, read 1.17 -> 0.80 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 337 -> 352 MB.

@@ -13,29 +13,33 @@ from pyspark.sql import functions as F
 
 from tidewater.operators.readings import with_level
 from tidewater.operators.segments import (
-    CURRENT, SEGMENT, UNBOUNDED, across_segments, drop_copies, layout, plan_segments, segment_window,
+    CURRENT, SEGMENT, UNBOUNDED, Segments, across_segments, drop_copies, layout, plan_segments, segment_window,
 )
 
 
-def _middle(levels: Column) -> Column:
-    """The level at rank ceil(k / 2) of k."""
-    return F.array_sort(levels)[F.floor((F.size(levels) - 1) / 2).cast("int")]
+def _middle(levels: list[Column]) -> Column:
+    """The level at rank ceil(k / 2) of the k levels that are not null."""
+    missing = sum((level.isNull().cast("int") for level in levels), F.lit(0))
+    # Nulls are sorted first.
+    return F.sort_array(F.array(*levels))[F.floor((missing + (len(levels) - 1)) / 2).cast("int")]
 
 
-def steady_levels(df: DataFrame, reach: int = 2) -> DataFrame:
+def steady_levels(df: DataFrame, reach: int = 2, segments: Segments | None = None) -> DataFrame:
     """Unique readings with ``steady``, the middle level among the reading and up to ``reach``
     readings of its sensor before and after it, and ``_previous``, the reading before it."""
     in_time = segment_window(["id"], ["ts", "seq"])
     r = with_level(df).select("seq", "id", "ts", "vc")
-    row, none = F.struct("ts", "seq", "vc"), F.expr("cast(array() as array<struct<ts:bigint,seq:bigint,vc:int>>)")
-    d = drop_copies(layout(r, ["id"], plan_segments(r, "ts")), ["id"], ["ts", "seq"])
+    row, steps = F.struct("ts", "seq", "vc"), range(1, reach + 1)
+    d = drop_copies(layout(r, ["id"], segments or plan_segments(r, "ts")), ["id"], ["ts", "seq"])
     d = d.withColumns({
-        "_before": F.collect_list(row).over(in_time.rowsBetween(-reach, -1)),
-        "_after": F.collect_list(row).over(in_time.rowsBetween(1, reach)),
+        "_previous": F.lag(row).over(in_time),
+        **{f"_before{i}": F.lag("vc", i).over(in_time) for i in steps},
+        **{f"_after{i}": F.lead("vc", i).over(in_time) for i in steps},
     })
-    edges = d.groupBy("id", SEGMENT).agg(
-        F.array_sort(F.collect_list(F.when(F.size("_before") < reach, row))).alias("_head"),
-        F.array_sort(F.collect_list(F.when(F.size("_after") < reach, row))).alias("_tail"),
+    first, last = F.col(f"_before{reach}").isNull(), F.col(f"_after{reach}").isNull()
+    edges = d.where(first | last).groupBy("id", SEGMENT).agg(
+        F.array_sort(F.collect_list(F.when(first, row))).alias("_head"),
+        F.array_sort(F.collect_list(F.when(last, row))).alias("_tail"),
     )
     # A segment may have a single reading, so the readings around one come from up to ``reach`` segments.
     near = across_segments(["id"])
@@ -45,13 +49,14 @@ def steady_levels(df: DataFrame, reach: int = 2) -> DataFrame:
         F.flatten(F.collect_list("_head").over(near.rowsBetween(1, reach))).alias("_later"),
     )
     d = d.join(around, ["id", SEGMENT])
-    before = F.concat(F.coalesce("_earlier", none), "_before")
-    before = F.slice(before, F.greatest(F.size(before) - (reach - 1), F.lit(1)), reach)
-    after = F.slice(F.concat("_after", F.coalesce("_later", none)), 1, reach)
+    # Readings that the segment lacks are counted on from its edge: the last of the earlier ones, the first of the later ones.
+    n_before, n_after = (sum((F.col(f"{side}{i}").isNotNull().cast("int") for i in steps), F.lit(0)) for side in ("_before", "_after"))
+    before = [F.coalesce(f"_before{i}", F.try_element_at("_earlier", n_before - i)["vc"]) for i in steps]
+    after = [F.coalesce(f"_after{i}", F.try_element_at("_later", i - n_after)["vc"]) for i in steps]
     return d.select(
         "id", SEGMENT, "ts", "seq",
-        _middle(F.concat(before["vc"], F.array("vc"), after["vc"])).alias("steady"),
-        F.try_element_at(before, F.lit(-1)).alias("_previous"),
+        _middle([*before, F.col("vc"), *after]).alias("steady"),
+        F.coalesce("_previous", F.try_element_at("_earlier", F.lit(-1))).alias("_previous"),
     )
 
 
@@ -68,9 +73,11 @@ def high_water(df: DataFrame, rise: int = 10, gap: int = 300, reach: int = 2) ->
     """One row per flood: the longest run of readings whose steady level is more than ``rise`` above
     the sensor's normal level, each at most ``gap`` seconds after the one before."""
     in_time = segment_window(["id"], ["ts", "seq"])
-    steady = steady_levels(df, reach)
+    r = with_level(df)
+    segments = plan_segments(r, "ts")
+    steady = steady_levels(r, reach, segments)
     # By sensor and segment, as the readings lie, so no task gets all readings of a busy sensor.
-    normal = steady.select("id", SEGMENT).distinct().join(normal_levels(steady), "id")
+    normal = r.select("id", segments.expr().alias(SEGMENT)).distinct().join(normal_levels(steady), "id")
     d = steady.join(normal, ["id", SEGMENT])
     d = d.withColumn("_high", F.col("steady").cast("bigint") > F.col("normal").cast("bigint") + F.lit(rise))
     follows = F.lag("_high").over(in_time) & (F.col("ts") - F.col("_previous.ts") <= gap)
